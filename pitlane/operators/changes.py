@@ -94,7 +94,8 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
-    """One row per key: the row with the smallest ``order_cols`` (then the smallest remaining values).
+    """One row per key: the row with the smallest ``order_cols``; among rows tied on those, the
+    one with the fewest NULL fields (then the smallest values), so the pick is deterministic.
 
     Expressed as ``min(struct(...))`` so the aggregate combines map-side before the shuffle; a key
     holding a third of all rows costs one partial row per task, not one giant group. NULL key
@@ -102,7 +103,8 @@ def first_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
     """
     keys, order_cols = list(keys), list(order_cols)
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
-    packed = F.struct(*[F.col(c) for c in order_cols + rest]).alias("__row")
+    nulls = sum((F.col(c).isNull().cast("int") for c in df.columns), F.lit(0)).alias("__nulls")
+    packed = F.struct(*[F.col(c) for c in order_cols], nulls, *[F.col(c) for c in rest]).alias("__row")
     return df.groupBy(*keys).agg(F.min(packed).alias("__row")).select(*keys, "__row.*").select(*df.columns)
 
 
