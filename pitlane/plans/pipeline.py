@@ -49,23 +49,39 @@ def load_dimension(spark: SparkSession, root: str, wh: Warehouse, dataset: str,
     wh.overwrite(df, "processed", dataset, spec.partition)
 
 
+# Facts are stored in partitions of consecutive race ids: one folder per race would mean a few
+# kilobytes per file however large the archive grows, since rows per race do not grow with it.
+RACE_RANGE = 100
+STORAGE_PARTITION = "race_range"
+
+
+def with_race_range(df: DataFrame) -> DataFrame:
+    return df.withColumn(STORAGE_PARTITION, (F.floor(F.col("race_id") / RACE_RANGE) * RACE_RANGE).cast("long"))
+
+
+def _stored_schema(spark: SparkSession, dataset: str) -> T.StructType:
+    return T.StructType(processed_schema(spark, dataset).fields + [T.StructField(STORAGE_PARTITION, T.LongType())])
+
+
 def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: DataFrame) -> None:
     """Merge cleaned, lineage-stamped delivery rows into a stored fact table.
 
-    The first load creates the table. Later loads read only the partitions the batch touches,
-    let the batch win per key (the newest delivery within it), and overwrite those partitions.
+    The first load creates the table. Later loads read only the race ranges the batch touches
+    (partition pruning through the semi join), let the batch win per key (the newest delivery
+    within it), and overwrite those partitions only.
     """
     spec = DATASETS[dataset]
+    schema = processed_schema(spark, dataset)
     if not wh.exists("processed", dataset):
-        wh.overwrite(latest_per_key(batch, spec.keys, ["file_date"]), "processed", dataset, spec.partition)
+        latest = latest_per_key(batch.select(*schema.fieldNames()), spec.keys, ["file_date"])
+        wh.overwrite(with_race_range(latest), "processed", dataset, STORAGE_PARTITION)
         return
-    schema = processed_schema(spark, dataset)
-    target = wh.read("processed", dataset, schema)
-    touched = batch.select(spec.partition).distinct()
-    old = target.join(touched, spec.partition, "left_semi").withColumn("__src", F.lit(0))
+    target = wh.read("processed", dataset, _stored_schema(spark, dataset))
+    touched = with_race_range(batch).select(STORAGE_PARTITION).distinct()
+    old = target.join(touched, STORAGE_PARTITION, "left_semi").drop(STORAGE_PARTITION).withColumn("__src", F.lit(0))
     new = batch.select(*schema.fieldNames()).withColumn("__src", F.lit(1))
     merged = latest_per_key(old.unionByName(new), spec.keys, ["__src", "file_date"]).drop("__src")
-    wh.overwrite_partitions(merged, "processed", dataset, spec.partition)
+    wh.overwrite_partitions(with_race_range(merged), "processed", dataset, STORAGE_PARTITION)
 
 
 def fact_batch(spark: SparkSession, root: str, dataset: str, file_dates: list[str],
@@ -91,7 +107,11 @@ def load_group(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[s
 
 
 def stored(spark: SparkSession, wh: Warehouse, dataset: str) -> DataFrame:
-    return wh.read("processed", dataset, processed_schema(spark, dataset))
+    """A stored processed table with its declared columns (the storage partition column dropped)."""
+    schema = processed_schema(spark, dataset)
+    if DATASETS[dataset].fact:
+        return wh.read("processed", dataset, _stored_schema(spark, dataset)).select(*schema.fieldNames())
+    return wh.read("processed", dataset, schema)
 
 
 def _delivery_counts(spark: SparkSession, root: str, file_date: str) -> dict[str, int]:

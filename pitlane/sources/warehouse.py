@@ -51,6 +51,8 @@ class Warehouse:
             stage = self._staging(table)
             df.write.mode("overwrite").parquet(stage)
             df = self.spark.read.schema(df.schema).parquet(stage)
+        if partition:
+            df = df.repartition(partition)
         writer = df.write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(partition)
@@ -63,8 +65,9 @@ class Warehouse:
             stage = self._staging(table)
             df.write.mode("overwrite").parquet(stage)
             df = self.spark.read.schema(df.schema).parquet(stage)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
-         .parquet(self.path(layer, table)))
+        # One task per partition value, so each partition gets one file rather than one per task.
+        (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(self.path(layer, table)))
 
     def append(self, df: DataFrame, layer: str, table: str, partition: str | None = None) -> None:
         writer = df.write.mode("append")
