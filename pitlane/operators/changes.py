@@ -111,14 +111,15 @@ def first_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
 def latest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
     """One row per key: the row with the largest ``order_cols`` — the last delivery wins.
 
-    Rows with a NULL key never match anything, so each is kept as its own row.
+    Rows with a NULL key never match anything, so each is kept as its own row: it groups on a
+    row-unique tag instead, which keeps the whole merge in one aggregation over one scan.
     """
     keys, order_cols = list(keys), list(order_cols)
     rest = [c for c in df.columns if c not in keys and c not in order_cols]
     packed = F.struct(*[F.col(c) for c in order_cols + rest])
-    nonnull = df.filter(_all_not_null(keys))
-    latest = nonnull.groupBy(*keys).agg(F.max(packed).alias("__row")).select(*keys, "__row.*").select(*df.columns)
-    return latest.unionByName(df.filter(~_all_not_null(keys)))
+    tag = F.when(~_all_not_null(keys), F.monotonically_increasing_id())
+    return (df.withColumn("__solo", tag).groupBy(*keys, "__solo").agg(F.max(packed).alias("__row"))
+            .select(*keys, "__row.*").select(*df.columns))
 
 
 def fail_on_conflicts(df: DataFrame, group_cols, keys, what: str) -> DataFrame:

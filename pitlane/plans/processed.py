@@ -61,7 +61,9 @@ def delivery_rows(spec: DatasetSpec, shaped: DataFrame) -> DataFrame:
     """
     if spec.name == "results":
         return first_per_key(shaped, ["file_date", "race_id", "driver_id"], ["result_id"])
-    return fail_on_conflicts(shaped, ["file_date"], spec.keys, f"{spec.name} delivery")
+    # Clustering on the merge key alone satisfies both this per-delivery aggregation and the
+    # newest-delivery aggregation that follows, so the rows are shuffled once, not twice.
+    return fail_on_conflicts(shaped.repartition(*spec.keys), ["file_date"], spec.keys, f"{spec.name} delivery")
 
 
 def fact_delivery_rows(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
