@@ -237,3 +237,221 @@ REFERENCE_SQL = {
     "youngest_by_nationality": YOUNGEST_BY_NATIONALITY_SQL,
     "qualifying_vs_finish": QUALIFYING_VS_FINISH_SQL,
 }
+
+# ---------------------------------------------------------------- further statements
+
+_DIM_CTES = """
+races_p AS (SELECT raceId AS race_id, year AS race_year, name AS race_name, circuitId AS circuit_id FROM raw_races),
+drivers_p AS (SELECT driverId AS driver_id, name.forename || ' ' || name.surname AS driver_name, nationality, dob,
+                     driverRef AS driver_ref, code FROM raw_drivers)
+"""
+
+RACE_WINNERS_SQL = "WITH " + _RESULTS_CTES + "," + _DIM_CTES + """
+SELECT r.raceId AS race_id, ra.race_year, ra.race_name, r.driverId AS driver_id, d.driver_name, co.name AS team,
+       r.time AS winning_time
+FROM results r LEFT JOIN races_p ra ON r.raceId = ra.race_id LEFT JOIN drivers_p d ON r.driverId = d.driver_id
+LEFT JOIN raw_constructors co ON r.constructorId = co.constructorId
+WHERE r.position = 1"""
+
+CONSTRUCTOR_RELIABILITY_SQL = "WITH " + _RESULTS_CTES + "," + _DIM_CTES + """
+SELECT ra.race_year, r.constructorId AS constructor_id, any_value(co.name) AS team, count(*) AS entries,
+       count(*) FILTER (WHERE r.position IS NULL) AS dnfs,
+       CAST(count(*) FILTER (WHERE r.position IS NULL) AS DOUBLE) / count(*) AS dnf_rate
+FROM results r JOIN races_p ra ON r.raceId = ra.race_id
+LEFT JOIN raw_constructors co ON r.constructorId = co.constructorId
+GROUP BY ra.race_year, r.constructorId"""
+
+NATIONALITY_POINTS_BY_SEASON_SQL = "WITH " + _MART_CTES + """
+SELECT race_year, driver_nationality, sum(CAST(points AS DOUBLE)) AS points,
+       count(DISTINCT driver_name) AS drivers, count(*) FILTER (WHERE position = 1) AS wins
+FROM race_results GROUP BY ALL"""
+
+SEASON_TOTALS_SQL = "WITH " + _MART_CTES + """
+SELECT CAST(2020 AS INTEGER) AS season, count(*) AS rows, count(race_name) AS named_rows,
+       count(DISTINCT race_name) AS distinct_races, sum(CAST(points AS DOUBLE)) AS total_points,
+       max(race_date) AS latest_race_date
+FROM race_results WHERE race_year = 2020"""
+
+ORPHAN_RESULTS_SQL = "WITH " + _RESULTS_CTES + """,
+flags AS (
+  SELECT r.resultId AS result_id, r.raceId AS race_id,
+         ra.raceId IS NULL AS unknown_race, d.driverId IS NULL AS unknown_driver,
+         co.constructorId IS NULL AS unknown_constructor,
+         ra.raceId IS NOT NULL AND c.circuitId IS NULL AS race_without_circuit
+  FROM results r LEFT JOIN raw_races ra ON r.raceId = ra.raceId
+  LEFT JOIN raw_circuits c ON ra.circuitId = c.circuitId
+  LEFT JOIN raw_drivers d ON r.driverId = d.driverId
+  LEFT JOIN raw_constructors co ON r.constructorId = co.constructorId)
+SELECT * FROM flags WHERE unknown_race OR unknown_driver OR unknown_constructor OR race_without_circuit"""
+
+RESULTS_CORRECTIONS_LOG_SQL = "WITH " + _RESULTS_CTES + """,
+winners AS (
+  SELECT * FROM kept_results
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId, file_date ORDER BY driverId DESC NULLS LAST,
+    constructorId DESC NULLS LAST, number DESC NULLS LAST, grid DESC NULLS LAST, position DESC NULLS LAST) = 1),
+seq AS (
+  SELECT resultId AS result_id, raceId AS race_id, file_date, points, position, grid,
+         lag(file_date) OVER w AS prev_file_date, lag(points) OVER w AS prev_points,
+         lag(position) OVER w AS prev_position, lag(grid) OVER w AS prev_grid,
+         row(driverId, constructorId, number, grid, position, positionText, positionOrder, points, laps, time,
+             milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed) AS v,
+         lag(row(driverId, constructorId, number, grid, position, positionText, positionOrder, points, laps, time,
+                 milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed)) OVER w AS pv
+  FROM winners WINDOW w AS (PARTITION BY resultId, raceId ORDER BY file_date))
+SELECT result_id, race_id, file_date, prev_file_date, prev_points, points, prev_position, position, prev_grid, grid
+FROM seq WHERE prev_file_date IS NOT NULL AND v IS DISTINCT FROM pv"""
+
+CIRCUIT_LAP_RECORDS_SQL = "WITH " + _LAP_CTES + """,
+j AS (SELECT l.*, r.circuitId AS circuit_id, r.year AS race_year FROM laps l JOIN raw_races r ON l.race_id = r.raceId
+      WHERE l.milliseconds IS NOT NULL)
+SELECT circuit_id, race_id, race_year, driver_id, lap, milliseconds AS record_ms FROM j
+QUALIFY milliseconds = min(milliseconds) OVER (PARTITION BY circuit_id)"""
+
+LAP_RESULTS_CONSISTENCY_SQL = "WITH " + _RESULTS_CTES + "," + _LAP_CTES + """,
+per AS (SELECT race_id, driver_id, count(*) AS lap_rows, count(milliseconds) AS timed, sum(milliseconds) AS ms
+        FROM laps GROUP BY ALL)
+SELECT r.resultId AS result_id, r.raceId AS race_id, r.driverId AS driver_id, r.laps,
+       coalesce(p.lap_rows, 0) AS lap_rows, r.milliseconds,
+       CASE WHEN p.timed = p.lap_rows THEN CAST(p.ms AS BIGINT) END AS lap_ms,
+       r.laps = coalesce(p.lap_rows, 0) AS laps_match,
+       r.milliseconds = CASE WHEN p.timed = p.lap_rows THEN CAST(p.ms AS BIGINT) END AS time_match
+FROM results r JOIN raw_races ra ON r.raceId = ra.raceId
+LEFT JOIN per p ON r.raceId = p.race_id AND r.driverId = p.driver_id
+WHERE ra.year >= 1996 AND r.driverId IS NOT NULL"""
+
+UPDATE_WHERE_SQL = "WITH " + _RESULTS_CTES + """
+SELECT resultId AS result_id, raceId AS race_id, position,
+       CASE WHEN position <= 10 THEN CAST(21 - position AS FLOAT) ELSE points END AS points
+FROM results"""
+
+DELETE_WHERE_SQL = "WITH " + _RESULTS_CTES + """
+SELECT resultId AS result_id, raceId AS race_id, position, points FROM results WHERE position IS NULL OR position <= 10"""
+
+DRIVERS_BY_NATIONALITY_SQL = """
+SELECT nationality, count(*) AS drivers FROM raw_drivers GROUP BY nationality HAVING count(*) > 0
+ORDER BY nationality NULLS FIRST"""
+
+CIRCUITS_WITHOUT_RACES_SQL = """
+SELECT c.circuitId AS circuit_id, c.name,
+       EXISTS (SELECT 1 FROM raw_races r WHERE r.year = 2019 AND r.circuitId = c.circuitId) AS hosted
+FROM raw_circuits c"""
+
+CIRCUITS_RACES_JOIN_SQL = """
+WITH r AS (SELECT raceId, name, circuitId FROM raw_races WHERE year = 2019)
+SELECT c.circuitId AS circuit_id, c.name AS circuit_name, c.location, r.raceId AS race_id, r.name AS race_name,
+       r.circuitId AS race_circuit_id,
+       CASE WHEN c.circuitId IS NOT NULL AND r.raceId IS NOT NULL THEN 'both'
+            WHEN c.circuitId IS NOT NULL THEN 'circuit_only' ELSE 'race_only' END AS join_side
+FROM raw_circuits c FULL JOIN r ON c.circuitId = r.circuitId"""
+
+DRIVER_PROFILE_TEXT_SQL = """
+WITH d AS (SELECT driverId, driverRef, code, name.forename || ' ' || name.surname AS name, dob FROM raw_drivers)
+SELECT driverId AS driver_id, driverRef || '-' || code AS ref_code,
+       string_split(name, ' ')[1] AS first_token,
+       CASE WHEN len(string_split(name, ' ')) >= 2 THEN string_split(name, ' ')[2] END AS second_token,
+       strftime(dob, '%d-%m-%Y') AS dob_text, (SELECT max(dob) FROM raw_drivers) AS latest_dob
+FROM d"""
+
+DOMINANT_TEAMS_RANKED_SQL = "WITH " + _MART_CTES + """,
+dom AS (
+  SELECT team_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+         avg(calculated_points) AS avg_points
+  FROM calc GROUP BY team_name HAVING count(*) >= 100)
+SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS team_rank FROM dom"""
+
+TOP_TEAMS_BY_SEASON_SQL = "WITH " + _MART_CTES + """,
+dom AS (
+  SELECT team_name, rank() OVER (ORDER BY avg(calculated_points) DESC) AS team_rank
+  FROM calc GROUP BY team_name HAVING count(*) >= 100)
+SELECT race_year, team_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM calc WHERE team_name IN (SELECT team_name FROM dom WHERE team_rank <= 5)
+GROUP BY race_year, team_name"""
+
+DOMINANT_DRIVERS_BY_ERA_SQL = "WITH " + _MART_CTES + """
+SELECT '2011-2020' AS era, driver_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM calc WHERE race_year BETWEEN 2011 AND 2020 GROUP BY driver_name HAVING count(*) >= 50
+UNION ALL
+SELECT '2001-2010', driver_name, count(*), CAST(sum(calculated_points) AS BIGINT), avg(calculated_points)
+FROM calc WHERE race_year BETWEEN 2001 AND 2010 GROUP BY driver_name HAVING count(*) >= 50"""
+
+DOMINANT_TEAMS_BY_ERA_SQL = "WITH " + _MART_CTES + """
+SELECT '2011-2020' AS era, team_name, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM calc WHERE race_year BETWEEN 2011 AND 2020 GROUP BY team_name HAVING count(*) >= 100
+UNION ALL
+SELECT '2001-2011', team_name, count(*), CAST(sum(calculated_points) AS BIGINT), avg(calculated_points)
+FROM calc WHERE race_year BETWEEN 2001 AND 2011 GROUP BY team_name HAVING count(*) >= 100"""
+
+SEASON_COMPARISON_SQL = "WITH " + _MART_CTES + """,
+agg AS (
+  SELECT race_year, driver_name, driver_nationality, sum(CAST(points AS DOUBLE)) AS total_points,
+         count(*) FILTER (WHERE position = 1) AS wins
+  FROM race_results GROUP BY ALL),
+st AS (SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rnk
+       FROM agg),
+a AS (SELECT driver_name, sum(total_points) AS points_a, min(rnk) AS rank_a FROM st
+      WHERE race_year = 2018 AND driver_name IS NOT NULL GROUP BY driver_name),
+b AS (SELECT driver_name, sum(total_points) AS points_b, min(rnk) AS rank_b FROM st
+      WHERE race_year = 2020 AND driver_name IS NOT NULL GROUP BY driver_name)
+SELECT coalesce(a.driver_name, b.driver_name) AS driver_name,
+       CASE WHEN a.driver_name IS NOT NULL AND b.driver_name IS NOT NULL THEN 'stayed'
+            WHEN a.driver_name IS NOT NULL THEN 'left' ELSE 'joined' END AS status,
+       points_a, rank_a, points_b, rank_b
+FROM a FULL JOIN b ON a.driver_name = b.driver_name"""
+
+CALCULATED_RACE_RESULTS_SQL = "WITH " + _MART_CTES + """
+SELECT race_year, team_name, driver_id, driver_name, race_id, position, points, calculated_points
+FROM calc_batch WHERE file_date = '2021-03-21'"""
+
+OVERWRITE_PARTITIONS_SQL = """
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, position,
+       points, file_date
+FROM raw_results QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId)"""
+
+CIRCUITS_INGEST_SQL = """
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country, lat AS latitude,
+       lng AS longitude, alt AS altitude, '2021-03-21' AS file_date
+FROM raw_circuits"""
+
+RACES_INGEST_SQL = """
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+       try_strptime(strftime(date, '%Y-%m-%d') || ' ' || time, '%Y-%m-%d %H:%M:%S') AS race_timestamp,
+       '2021-03-21' AS file_date
+FROM raw_races"""
+
+DRIVERS_INGEST_SQL = """
+SELECT driverId AS driver_id, driverRef AS driver_ref, number, code, name.forename || ' ' || name.surname AS name,
+       dob, nationality, '2021-03-21' AS file_date
+FROM raw_drivers"""
+
+LAP_TIMES_INGEST_SQL = "WITH " + _LAP_CTES + "SELECT * FROM laps"
+
+REFERENCE_SQL.update({
+    "race_winners": RACE_WINNERS_SQL,
+    "constructor_reliability": CONSTRUCTOR_RELIABILITY_SQL,
+    "nationality_points_by_season": NATIONALITY_POINTS_BY_SEASON_SQL,
+    "season_totals": SEASON_TOTALS_SQL,
+    "orphan_results": ORPHAN_RESULTS_SQL,
+    "results_corrections_log": RESULTS_CORRECTIONS_LOG_SQL,
+    "circuit_lap_records": CIRCUIT_LAP_RECORDS_SQL,
+    "lap_results_consistency": LAP_RESULTS_CONSISTENCY_SQL,
+    "update_where": UPDATE_WHERE_SQL,
+    "delete_where": DELETE_WHERE_SQL,
+    "drivers_by_nationality": DRIVERS_BY_NATIONALITY_SQL,
+    "circuits_without_races": CIRCUITS_WITHOUT_RACES_SQL,
+    "circuits_races_join": CIRCUITS_RACES_JOIN_SQL,
+    "driver_profile_text": DRIVER_PROFILE_TEXT_SQL,
+    "dominant_teams_ranked": DOMINANT_TEAMS_RANKED_SQL,
+    "top_teams_by_season": TOP_TEAMS_BY_SEASON_SQL,
+    "dominant_drivers_by_era": DOMINANT_DRIVERS_BY_ERA_SQL,
+    "dominant_teams_by_era": DOMINANT_TEAMS_BY_ERA_SQL,
+    "season_comparison": SEASON_COMPARISON_SQL,
+    "calculated_race_results": CALCULATED_RACE_RESULTS_SQL,
+    "overwrite_partitions": OVERWRITE_PARTITIONS_SQL,
+    "ingest_circuits": CIRCUITS_INGEST_SQL,
+    "ingest_races": RACES_INGEST_SQL,
+    "ingest_drivers": DRIVERS_INGEST_SQL,
+    "ingest_lap_times": LAP_TIMES_INGEST_SQL,
+})

@@ -3,7 +3,7 @@ raw tables, on the regular data and on the odd data (nulls, repeated rows, repea
 
 import pytest
 
-from pitlane.plans import analysis, laps, marts, pipeline, quality
+from pitlane.plans import analysis, laps, maintenance, marts, pipeline, quality, tables
 from pitlane.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same, duck
 
@@ -30,12 +30,37 @@ QUERIES = {
     "pit_stop_summary": laps.pit_stop_summary,
     "youngest_by_nationality": analysis.youngest_by_nationality,
     "qualifying_vs_finish": laps.qualifying_vs_finish,
+    "race_winners": analysis.race_winners,
+    "constructor_reliability": analysis.constructor_reliability,
+    "nationality_points_by_season": analysis.nationality_points_by_season,
+    "season_totals": analysis.season_totals,
+    "orphan_results": quality.orphan_results,
+    "results_corrections_log": quality.results_corrections_log,
+    "circuit_lap_records": laps.circuit_lap_records,
+    "lap_results_consistency": laps.lap_results_consistency,
+    "update_where": maintenance.update_where,
+    "delete_where": maintenance.delete_where,
+    "drivers_by_nationality": analysis.drivers_by_nationality,
+    "circuits_without_races": tables.circuits_without_races,
+    "circuits_races_join": tables.circuits_races_join,
+    "driver_profile_text": analysis.driver_profile_text,
+    "dominant_teams_ranked": analysis.dominant_teams_ranked,
+    "top_teams_by_season": analysis.top_teams_by_season,
+    "dominant_drivers_by_era": analysis.dominant_drivers_by_era,
+    "dominant_teams_by_era": analysis.dominant_teams_by_era,
+    "season_comparison": analysis.season_comparison,
+    "calculated_race_results": marts.calculated_race_results,
+    "overwrite_partitions": pipeline.overwrite_partitions,
+    "ingest_circuits": pipeline.ingest_circuits,
+    "ingest_races": pipeline.ingest_races,
+    "ingest_drivers": pipeline.ingest_drivers,
+    "ingest_lap_times": pipeline.ingest_lap_times,
 }
 
 
 # Over the odd data these read lap times, pit stops or qualifying, whose deliveries hold
 # differing rows for one key: loading such a delivery must fail rather than pick a row.
-FAILS_ON_CONFLICTS = {"fastest_lap_per_race", "driver_race_pace", "race_position_changes", "gap_to_leader",
+FAILS_ON_CONFLICTS = {"fastest_lap_per_race", "circuit_lap_records", "lap_results_consistency", "ingest_lap_times", "driver_race_pace", "race_position_changes", "gap_to_leader",
                       "pit_stop_summary", "qualifying_vs_finish"}
 
 
@@ -43,9 +68,8 @@ FAILS_ON_CONFLICTS = {"fastest_lap_per_race", "driver_race_pace", "race_position
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, data_dir, scale, name):
     root = f"{data_dir}/{scale}"
-    df = QUERIES[name](spark, root)
     if scale == "odd" and name in FAILS_ON_CONFLICTS:
         with pytest.raises(Exception, match="differing rows for key"):
-            df.collect()
+            QUERIES[name](spark, root).collect()
         return
-    assert_same(df, duck(root), REFERENCE_SQL[name])
+    assert_same(QUERIES[name](spark, root), duck(root), REFERENCE_SQL[name])
