@@ -30,6 +30,10 @@ from pitlane.sources.warehouse import Warehouse
 LEDGER = "_ledger"
 
 
+class LoadFailed(RuntimeError):
+    """A load in a delivery's fixed sequence failed; earlier loads stay, later ones did not run."""
+
+
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, label))
 
@@ -133,7 +137,11 @@ def ingest_batch_into(spark: SparkSession, root: str, wh: Warehouse, file_date:
         if DATASETS[dataset].fact and delivered[dataset] == 0 and wh.exists("processed", dataset):
             pass  # a delivery without rows leaves the table unchanged
         else:
-            load_group(spark, root, wh, [file_date], data_source, clock, datasets=(dataset,))
+            try:
+                load_group(spark, root, wh, [file_date], data_source, clock, datasets=(dataset,))
+            except Exception as err:
+                done = ", ".join(f"{d}: {n} read, {h} held" for d, n, h in rows)
+                raise LoadFailed(f"delivery {file_date}: loading {dataset} failed after [{done}]") from err
         held = stored(spark, wh, dataset).count() if wh.exists("processed", dataset) else 0
         rows.append((dataset, delivered[dataset], held))
     return spark.createDataFrame(rows, "dataset string, delivery_rows bigint, table_rows bigint")
@@ -168,19 +176,41 @@ def completed_deliveries(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return wh.read("processed", LEDGER, schema)
 
 
+def failing_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery dates whose load would fail: a fact dataset holds differing rows for one merge key."""
+    out = None
+    for dataset in ("pit_stops", "lap_times", "qualifying"):
+        spec = DATASETS[dataset]
+        shaped = shape(spec, read_raw(spark, root, dataset))
+        rest = [c for c in shaped.columns if c not in ("file_date",) + spec.keys]
+        bad = shaped.groupBy("file_date", *spec.keys).agg(F.min(F.struct(*rest)).alias("lo"),
+                                                          F.max(F.struct(*rest)).alias("hi")) \
+            .filter(~F.col("lo").eqNullSafe(F.col("hi"))).select("file_date")
+        out = bad if out is None else out.unionByName(bad)
+    return out.distinct()
+
+
 def catch_up(spark: SparkSession, root: str, wh: Warehouse, group_size: int | None = None,
              max_deliveries: int | None = None, refresh_marts: bool = True,
-             data_source: str = DEFAULT_DATA_SOURCE) -> list[str]:
+             data_source: str = DEFAULT_DATA_SOURCE, skip_failing: bool = True) -> list[str]:
     """Load every delivery not yet in the ledger, oldest first, ``group_size`` deliveries per commit.
 
     ``max_deliveries`` stops early (as a crash would); the next call resumes where this stopped.
-    Returns the delivery dates loaded by this call.
+    With ``skip_failing``, a delivery whose load would fail (differing rows for one key) is
+    recorded as skipped and loads nothing. Returns the delivery dates loaded by this call.
     """
     done = completed_deliveries(spark, wh)
     pending = [r.file_date for r in all_delivery_dates(spark, root).join(done, "file_date", "left_anti")
                .orderBy("file_date").collect()]
     if max_deliveries is not None:
         pending = pending[:max_deliveries]
+    if skip_failing and pending:
+        failing = {r.file_date for r in failing_deliveries(spark, root).collect()}
+        skipped = [d for d in pending if d in failing]
+        if skipped:
+            ledger = spark.createDataFrame([(d, None) for d in skipped], "file_date string, completed_at timestamp")
+            wh.append(ledger, "processed", LEDGER)
+        pending = [d for d in pending if d not in failing]
     size = group_size or max(1, len(pending))
     loaded = []
     for i in range(0, len(pending), size):

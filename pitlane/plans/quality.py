@@ -145,3 +145,33 @@ def passing_rows(spark: SparkSession, root: str, file_date: str, dataset: str) -
     bad = validation_failures(spark, root, file_date, dataset).filter(F.col("rule") != "repeated_row") \
         .drop("rule").distinct()
     return rows.distinct().subtract(bad)
+
+
+def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data_source: str | None = None,
+                        clock=None) -> DataFrame:
+    """Validate one delivery's facts, store the failing rows with their rule in a quarantine table,
+    load only the passing rows, and return counts per (dataset, rule).
+
+    The quarantine table is partitioned by delivery date; a row keeps its full raw content as JSON
+    text next to the dataset, the merge-key text and the failed rule.
+    """
+    from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage
+    from pitlane.plans.pipeline import merge_fact_batch
+    from pitlane.plans.processed import _lineage_order, delivery_rows, shape
+    from pitlane.sources.schemas import DATASETS
+
+    parts = []
+    for name in FACTS:
+        failed = validation_failures(spark, root, file_date, name)
+        raw_cols = [c for c in failed.columns if c not in ("rule", "file_date")]
+        parts.append(failed.select(F.lit(name).alias("dataset"), key_text(MERGE_KEY_COLUMNS[name]).alias("row_key"),
+                                   "rule", F.to_json(F.struct(*raw_cols)).alias("row"), F.lit(file_date).alias("file_date")))
+    quarantine = reduce(lambda a, b: a.unionByName(b), parts)
+    wh.overwrite_partitions(quarantine, "processed", "_quarantine", "file_date", staged=False)
+    for name in FACTS:
+        spec = DATASETS[name]
+        good = passing_rows(spark, root, file_date, name)
+        rows = delivery_rows(spec, shape(spec, good))
+        merge_fact_batch(spark, wh, name, _lineage_order(add_lineage(rows, data_source or DEFAULT_DATA_SOURCE, None, clock)))
+    stored = wh.read("processed", "_quarantine").filter(F.col("file_date") == file_date)
+    return stored.groupBy("dataset", "rule").agg(F.count(F.lit(1)).alias("rows"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitlane.plans import laps, pipeline, ratings, tables
+from pitlane.plans import laps, pipeline, quality, ratings, tables
 from pitlane.plans.processed import processed
 
 
@@ -150,3 +150,24 @@ def test_top_ten_model_auc(spark, data_dir):
     neg = np.array([p for p, y in pairs if y == 0])
     auc = (np.sum(pos[:, None] > neg[None, :]) + 0.5 * np.sum(pos[:, None] == neg[None, :])) / (len(pos) * len(neg))
     assert auc >= 0.70
+
+
+def test_quarantine_then_load_passing_rows(spark, data_dir):
+    root = f"{data_dir}/odd"
+    wh = pipeline.new_warehouse(spark, "test-quarantine")
+    counts = {(r.dataset, r.rule): r.rows for r in quality.quarantine_and_load(spark, root, wh, "2021-03-21").collect()}
+    report = quality.validate_delivery(spark, root, "2021-03-21").groupBy("dataset", "rule").count().collect()
+    assert counts == {(r.dataset, r.rule): r["count"] for r in report}
+    assert counts.get(("lap_times", "conflicting_key"), 0) > 0
+    laps_held = pipeline.stored(spark, wh, "lap_times")
+    assert laps_held.groupBy("race_id", "driver_id", "lap").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_catch_up_skips_failing_deliveries(spark, data_dir):
+    root = f"{data_dir}/odd"
+    wh = pipeline.new_warehouse(spark, "test-skip")
+    loaded = pipeline.catch_up(spark, root, wh, refresh_marts=False)
+    failing = {r.file_date for r in pipeline.failing_deliveries(spark, root).collect()}
+    assert failing and not failing & set(loaded)
+    ledger = pipeline.completed_deliveries(spark, wh)
+    assert {r.file_date for r in ledger.filter(F.col("completed_at").isNull()).collect()} == failing
