@@ -19,30 +19,24 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "
                 num_partitions: int | None = None) -> DataFrame:
     """SQL ``RANK()`` over ``PARTITION BY by ORDER BY order``: ties share a rank, the next skips.
 
-    With ``by`` empty this is a global rank that still runs on every task.
+    Rows are range-partitioned on (by, order): equal sort keys land in one task, and one group
+    may span many tasks. Each task ranks its slice; the count of a group's rows in earlier tasks
+    is the offset. The per-(task, group) count table is small, and it is the only side that
+    moves for the final join. With ``by`` empty this is a global rank that still uses every task.
     """
     n = num_partitions or _num_partitions(df)
-    pid = "__rank_pid"
+    pid, grp = "__rank_pid", "__rank_group"
+    group_key = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("")
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order) \
-        .withColumn(pid, F.spark_partition_id())
-    local = ranged.withColumn("__local_rank", F.rank().over(Window.partitionBy(pid, *by).orderBy(*order)))
-    counts = ranged.groupBy(pid, *by).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*by).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1) if by else \
-        Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    keys = [pid, *by]
-    joined = local.join(offsets, _null_safe_on(local, offsets, keys), "inner").drop(*[offsets[c] for c in keys])
+        .withColumns({pid: F.spark_partition_id(), grp: group_key})
+    local = ranged.withColumn("__local_rank", F.rank().over(Window.partitionBy(pid, grp).orderBy(*order)))
+    counts = local.groupBy(pid, grp).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(grp).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(pid, grp, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    joined = local.join(offsets, [pid, grp])
     return joined.select(*df.columns, (F.col("__offset") + F.col("__local_rank")).cast("int").alias(name))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def top_k_with_ties(df: DataFrame, order_col: str, k: int, descending: bool = True) -> DataFrame:
     """Rows whose ``RANK()`` by ``order_col`` is at most ``k`` (more than k rows when tied).
 

@@ -55,17 +55,14 @@ def race_results_batches(spark: SparkSession, root: str, file_date: str | None =
 
 def merge_by_latest_batch(batches: DataFrame, keys: list[str], batch_col: str = "file_date") -> DataFrame:
     """Mart merge over many batches: for each non-NULL key, all rows of the newest batch holding it;
-    rows with a NULL key never match and all stay."""
-    nonnull = batches
-    for k in keys:
-        nonnull = nonnull.filter(F.col(k).isNotNull())
-    newest = F.max(batch_col).over(Window.partitionBy(*keys))
-    kept = nonnull.withColumn("__newest", newest).filter(F.col(batch_col) == F.col("__newest")).drop("__newest")
-    null_cond = None
+    rows with a NULL key never match and all stay. One window pass over one scan."""
+    any_null = None
     for k in keys:
         term = F.col(k).isNull()
-        null_cond = term if null_cond is None else null_cond | term
-    return kept.unionByName(batches.filter(null_cond))
+        any_null = term if any_null is None else any_null | term
+    newest = F.max(batch_col).over(Window.partitionBy(*keys))
+    return batches.withColumn("__newest", newest) \
+        .filter(any_null | (F.col(batch_col) == F.col("__newest"))).drop("__newest")
 
 
 def race_results(spark: SparkSession, root: str, up_to: str | None = None, clock: datetime | None = None) -> DataFrame:
