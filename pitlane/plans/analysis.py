@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import day_first_date, split_token
@@ -221,3 +221,33 @@ def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
         F.min("a.position").alias("pa"), F.min("b.position").alias("pb"))
     return per_race.groupBy("race_year", "constructor_id", "driver_id", "teammate_id").agg(
         F.count(F.lit(1)).alias("races"), F.count_if(F.col("pa") < F.col("pb")).alias("ahead"))
+
+
+def season_wins_by_grid_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and starting grid slot: starts, wins, podiums and win rate — what a slot is worth.
+
+    Grid 0 (pit-lane start) and NULL grid are their own slots.
+    """
+    r = _results_with_year(spark, root)
+    agg = r.groupBy("race_year", "grid").agg(
+        F.count(F.lit(1)).alias("starts"), F.count_if(F.col("position") == 1).alias("wins"),
+        F.count_if(F.col("position").between(1, 3)).alias("podiums"))
+    return agg.withColumn("win_rate", (F.col("wins") / F.col("starts")).cast("double"))
+
+
+def constructor_points_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's share of a season's points beside its share of the season's entries.
+
+    Season totals are a window over the per-team rows; a season has at most one row per
+    constructor, and constructors are a fixed, small set, so each window group is bounded.
+    """
+    r = _results_with_year(spark, root)
+    per_team = r.groupBy("race_year", "constructor_id").agg(
+        F.coalesce(F.sum(F.col("points").cast("double")), F.lit(0.0)).alias("points"),
+        F.count(F.lit(1)).alias("entries"))
+    season = Window.partitionBy("race_year")
+    season_points = F.sum("points").over(season)
+    return per_team.select(
+        "race_year", "constructor_id", "points", "entries",
+        F.when(season_points > 0, F.col("points") / season_points).alias("points_share"),
+        (F.col("entries") / F.sum("entries").over(season)).cast("double").alias("entry_share"))

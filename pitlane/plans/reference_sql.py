@@ -455,3 +455,24 @@ REFERENCE_SQL.update({
     "ingest_drivers": DRIVERS_INGEST_SQL,
     "ingest_lap_times": LAP_TIMES_INGEST_SQL,
 })
+
+SEASON_WINS_BY_GRID_SLOT_SQL = "WITH " + _RESULTS_CTES + """
+SELECT ra.race_year, r.grid, count(*) AS starts, count(*) FILTER (WHERE r.position = 1) AS wins,
+       count(*) FILTER (WHERE r.position BETWEEN 1 AND 3) AS podiums,
+       CAST(count(*) FILTER (WHERE r.position = 1) AS DOUBLE) / count(*) AS win_rate
+FROM results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ra.race_year, r.grid"""
+
+CONSTRUCTOR_POINTS_SHARE_SQL = "WITH " + _RESULTS_CTES + """,
+t AS (SELECT ra.race_year, r.constructorId AS constructor_id, coalesce(sum(CAST(r.points AS DOUBLE)), 0) AS points,
+             count(*) AS entries
+      FROM results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ALL)
+SELECT race_year, constructor_id, points, entries,
+       CASE WHEN sum(points) OVER (PARTITION BY race_year) > 0 THEN points / sum(points) OVER (PARTITION BY race_year) END
+         AS points_share,
+       CAST(entries AS DOUBLE) / sum(entries) OVER (PARTITION BY race_year) AS entry_share
+FROM t"""
+
+REFERENCE_SQL.update({
+    "season_wins_by_grid_slot": SEASON_WINS_BY_GRID_SLOT_SQL,
+    "constructor_points_share": CONSTRUCTOR_POINTS_SHARE_SQL,
+})

@@ -55,6 +55,8 @@ QUERIES = {
     "ingest_races": pipeline.ingest_races,
     "ingest_drivers": pipeline.ingest_drivers,
     "ingest_lap_times": pipeline.ingest_lap_times,
+    "season_wins_by_grid_slot": analysis.season_wins_by_grid_slot,
+    "constructor_points_share": analysis.constructor_points_share,
 }
 
 
