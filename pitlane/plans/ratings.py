@@ -35,11 +35,16 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     return labelled.join(sizes, "component").select("driver_id", "component", "size")
 
 
-def approx_drivers_per_season(spark: SparkSession, root: str, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct drivers per season, beside the exact number of starts."""
-    return _results_with_year(spark, root).groupBy("race_year").agg(
-        F.approx_count_distinct("driver_id", relative_error).alias("drivers_est"),
-        F.count(F.lit(1)).alias("starts"))
+def approx_drivers_per_season(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct drivers per season from mergeable HLL sketches, beside exact starts.
+
+    The sketch keeps exact coupon lists while a season's distinct count is small (so small counts
+    come out exact) and has about 0.8% relative standard error at ``lg_config_k`` 14 beyond that.
+    Sketches merge, so per-delivery sketches could be combined without rescanning.
+    """
+    agg = _results_with_year(spark, root).groupBy("race_year").agg(
+        F.hll_sketch_agg("driver_id", lg_config_k).alias("sketch"), F.count(F.lit(1)).alias("starts"))
+    return agg.select("race_year", F.hll_sketch_estimate("sketch").cast("bigint").alias("drivers_est"), "starts")
 
 
 def lap_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:

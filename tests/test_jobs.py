@@ -116,16 +116,17 @@ def test_head_to_head_rank_matches_dense_power_iteration(spark, data_dir):
 
 
 def test_sketches_within_stated_error(spark, data_dir):
-    root = f"{data_dir}/sf0.1"
-    est = ratings.approx_drivers_per_season(spark, root)
-    exact = processed(spark, root, "results").join(processed(spark, root, "races").select("race_id", "race_year"),
-                                                  "race_id").groupBy("race_year") \
-        .agg(F.count_distinct("driver_id").alias("exact"))
-    for r in est.join(exact, "race_year").collect():
-        if r.exact < 100:
-            assert r.drivers_est == r.exact, r
-        else:
-            assert abs(r.drivers_est - r.exact) <= 0.05 * r.exact, r
+    for scale in ("sf0.01", "sf0.1", "odd"):
+        root = f"{data_dir}/{scale}"
+        est = ratings.approx_drivers_per_season(spark, root)
+        exact = processed(spark, root, "results").join(processed(spark, root, "races").select("race_id", "race_year"),
+                                                      "race_id").groupBy("race_year") \
+            .agg(F.count_distinct("driver_id").alias("exact"))
+        for r in est.join(exact, "race_year").collect():
+            if r.exact < 100:
+                assert r.drivers_est == r.exact, r
+            else:
+                assert abs(r.drivers_est - r.exact) <= 0.05 * r.exact, r
     q = ratings.lap_time_quantiles(spark, f"{data_dir}/sf0.01")
     lap_rows = processed(spark, f"{data_dir}/sf0.01", "lap_times").filter(F.col("milliseconds").isNotNull()) \
         .join(processed(spark, f"{data_dir}/sf0.01", "races").select("race_id", "circuit_id"), "race_id") \
