@@ -94,19 +94,6 @@ def season_comparison(spark: SparkSession, root: str, season_a: int = 2018, seas
     return both.select("driver_name", status.alias("status"), "points_a", "rank_a", "points_b", "rank_b")
 
 
-def season_pairings(spark: SparkSession, root: str, season_a: int = 2018, season_b: int = 2020) -> DataFrame:
-    """Every pairing of a season-a standing with a season-b standing (the Cartesian product).
-
-    Its size is |A| x |B| by definition; both sides are one season's standings.
-    """
-    st = driver_standings(spark, root)
-    a = st.filter(F.col("race_year") == season_a).select(F.col("driver_name").alias("driver_a"),
-                                                         F.col("total_points").alias("points_a"))
-    b = st.filter(F.col("race_year") == season_b).select(F.col("driver_name").alias("driver_b"),
-                                                         F.col("total_points").alias("points_b"))
-    return a.crossJoin(b)
-
-
 def drivers_by_nationality(spark: SparkSession, root: str, min_drivers: int = 0) -> DataFrame:
     """Drivers per nationality, kept above ``min_drivers``, by nationality."""
     return (processed(spark, root, "drivers").groupBy("nationality").agg(F.count(F.lit(1)).alias("drivers"))

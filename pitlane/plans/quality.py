@@ -66,13 +66,17 @@ def results_corrections_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Per fact dataset and delivery, rows of races whose facts first arrived in an earlier delivery."""
+    """Per fact dataset and delivery, rows of races whose facts first arrived in an earlier delivery.
+
+    Rows are first counted per (race, delivery) with map-side combining; everything after works
+    on that small table, so the marathon race's many lap rows never meet in one task.
+    """
     out = None
     for name in FACTS:
-        raw = read_raw(spark, root, name).select("raceId", "file_date")
-        first = raw.groupBy("raceId").agg(F.min("file_date").alias("first_date"))
-        late = raw.join(first, "raceId").filter(F.col("file_date") > F.col("first_date")) \
-            .groupBy("file_date").agg(F.count(F.lit(1)).alias("late_rows"),
+        per = read_raw(spark, root, name).groupBy("raceId", "file_date").agg(F.count(F.lit(1)).alias("n"))
+        first = F.min("file_date").over(Window.partitionBy("raceId"))
+        late = per.withColumn("first_date", first).filter(F.col("file_date") > F.col("first_date")) \
+            .groupBy("file_date").agg(F.sum("n").cast("bigint").alias("late_rows"),
                                       F.count_distinct("raceId").alias("late_races")) \
             .select(F.lit(name).alias("dataset"), "file_date", "late_rows", "late_races")
         out = late if out is None else out.unionByName(late)
