@@ -79,3 +79,8 @@ def day_first_date(col: Column) -> Column:
 def key_text(cols: list[str]) -> Column:
     """Merge-key values joined by '|', with NULL written as 'NULL'."""
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
+
+
+def partition_column_last(df: DataFrame, column: str) -> DataFrame:
+    """Move the partition column to the end, the column order a positional insert expects."""
+    return df.select(*[c for c in df.columns if c != column], column)

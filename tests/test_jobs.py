@@ -172,3 +172,33 @@ def test_catch_up_skips_failing_deliveries(spark, data_dir):
     assert failing and not failing & set(loaded)
     ledger = pipeline.completed_deliveries(spark, wh)
     assert {r.file_date for r in ledger.filter(F.col("completed_at").isNull()).collect()} == failing
+
+
+def test_raw_tables_count_every_delivery(spark, data_dir):
+    from pitlane.sources.archive import read_raw
+    root = f"{data_dir}/sf0.001"
+    counts = {r.table_name: r.rows for r in tables.register_raw_tables(spark, root).collect()}
+    for dataset, n in counts.items():
+        assert n == read_raw(spark, root, dataset).count(), dataset
+
+
+def test_insert_values_and_partition_replacement(spark):
+    from pitlane.functions.columns import partition_column_last
+    from pitlane.session import new_work_dir
+    from pitlane.sources import catalog
+    catalog.ensure_database(spark, "pitlane_scratch", new_work_dir(spark, "scratch-db"))
+    spark.sql("DROP TABLE IF EXISTS pitlane_scratch.people")
+    spark.sql("CREATE TABLE pitlane_scratch.people (id INT, name STRING, dob DATE) USING parquet")
+    catalog.insert_values(spark, "pitlane_scratch.people", ["id", "name"], [(1, "Ann O'Hara"), (2, None)])
+    assert sorted((r.id, r.name, r.dob) for r in spark.table("pitlane_scratch.people").collect()) == \
+        [(1, "Ann O'Hara", None), (2, None, None)]
+    spark.sql("DROP TABLE IF EXISTS pitlane_scratch.parts")
+    spark.sql("CREATE TABLE pitlane_scratch.parts (k INT, v STRING, p INT) USING parquet PARTITIONED BY (p)")
+    first = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3)], "k int, v string, p int")
+    first.write.insertInto("pitlane_scratch.parts")
+    change = partition_column_last(spark.createDataFrame([(2, "x", 9)], "p int, v string, k int"), "p")
+    assert change.columns == ["v", "k", "p"]
+    change = change.select("k", "v", "p")
+    catalog.drop_partitions_append(change, "pitlane_scratch.parts", "p")
+    assert sorted(tuple(r) for r in spark.table("pitlane_scratch.parts").collect()) == \
+        [(1, "a", 1), (3, "c", 3), (9, "x", 2)]
