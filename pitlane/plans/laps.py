@@ -92,8 +92,8 @@ def gap_to_leader(spark: SparkSession, root: str, chunk_laps: int = 256) -> Data
         "race_id", "driver_id", "lap",
         F.when(F.col("good_before") + F.col("good_run") == F.col("lap"),
                (F.col("ms_before") + F.col("ms_run")).cast("bigint")).alias("elapsed_ms"))
-    leader = elapsed.groupBy("race_id", "lap").agg(F.min("elapsed_ms").alias("leader_ms"))
-    return elapsed.join(leader, ["race_id", "lap"]).select(
+    leader = F.min("elapsed_ms").over(Window.partitionBy("race_id", "lap"))
+    return elapsed.withColumn("leader_ms", leader).select(
         "race_id", "driver_id", "lap", "elapsed_ms", "leader_ms",
         (F.col("elapsed_ms") - F.col("leader_ms")).alias("gap_ms"))
 
