@@ -189,6 +189,7 @@ def test_insert_values_and_partition_replacement(spark):
     catalog.ensure_database(spark, "pitlane_scratch", new_work_dir(spark, "scratch-db"))
     spark.sql("DROP TABLE IF EXISTS pitlane_scratch.people")
     spark.sql("CREATE TABLE pitlane_scratch.people (id INT, name STRING, dob DATE) USING parquet")
+    # A made-up name with a quote, to show values are bound rather than spliced into the text.
     catalog.insert_values(spark, "pitlane_scratch.people", ["id", "name"], [(1, "Ann O'Hara"), (2, None)])
     assert sorted((r.id, r.name, r.dob) for r in spark.table("pitlane_scratch.people").collect()) == \
         [(1, "Ann O'Hara", None), (2, None, None)]
