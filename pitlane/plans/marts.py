@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.columns import clock_literal, position_score, truncate_to_int
 from pitlane.operators.ranking import standings
 from pitlane.plans.processed import fact_delivery_rows, processed_dimension
+from pitlane.sources.warehouse import stored_layer_table
 
 RACE_RESULTS_COLUMNS = ["race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
                         "driver_number", "driver_nationality", "team", "grid", "fastest_lap", "race_time",
@@ -66,7 +67,13 @@ def merge_by_latest_batch(batches: DataFrame, keys: list[str], batch_col: str =
 
 
 def race_results(spark: SparkSession, root: str, up_to: str | None = None, clock: datetime | None = None) -> DataFrame:
-    """The race results mart after every delivery up to ``up_to``, merged on (driver_name, race_id)."""
+    """The race results mart after every delivery up to ``up_to``, merged on (driver_name, race_id).
+
+    Read as stored when ``root`` is a warehouse holding the mart.
+    """
+    stored = stored_layer_table(spark, root, "presentation", "race_results") if up_to is None else None
+    if stored is not None:
+        return stored.select(*RACE_RESULTS_COLUMNS)
     return merge_by_latest_batch(race_results_batches(spark, root, up_to=up_to, clock=clock),
                                  ["driver_name", "race_id"]).select(*RACE_RESULTS_COLUMNS)
 
@@ -117,6 +124,9 @@ def calculated_results_merge(spark: SparkSession, root: str, up_to: str | None =
     A later delivery updates only position, points and score and stamps ``updated_date``; year,
     team and driver name keep the values of the first delivery; rows are never deleted.
     """
+    stored = stored_layer_table(spark, root, "presentation", "calculated_race_results") if up_to is None else None
+    if stored is not None:
+        return stored.select(*CALCULATED_COLUMNS, "created_date", "updated_date")
     b = calculated_batches(spark, root, up_to=up_to)
     now = clock_literal(clock)
     agg = b.groupBy("driver_id", "race_id").agg(

@@ -20,6 +20,7 @@ from pitlane.functions.columns import (DEFAULT_DATA_SOURCE, add_lineage, full_na
 from pitlane.operators.changes import fail_on_conflicts, first_per_key, latest_per_key
 from pitlane.sources.archive import read_raw
 from pitlane.sources.schemas import DATASETS, DatasetSpec
+from pitlane.sources.warehouse import stored_layer_table
 
 DEFAULT_FILE_DATE = "2021-03-21"
 LINEAGE = ("data_source", "file_date", "ingestion_date")
@@ -86,7 +87,15 @@ def processed_fact(spark: SparkSession, root: str, dataset: str, up_to: str | No
 
 def processed(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
               clock: datetime | None = None, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
-    """Any processed table, dimension or fact, as of delivery ``up_to`` (all deliveries when None)."""
+    """Any processed table, dimension or fact, as of delivery ``up_to`` (all deliveries when None).
+
+    When ``root`` is a warehouse that stores the table (and no ``up_to`` is asked), the stored
+    table is read; otherwise it is derived from the raw deliveries under ``root``.
+    """
+    if up_to is None:
+        stored = stored_layer_table(spark, root, "processed", dataset)
+        if stored is not None:
+            return stored.select(*processed_schema(spark, dataset).fieldNames())
     if DATASETS[dataset].fact:
         return processed_fact(spark, root, dataset, up_to, data_source, clock)
     return processed_dimension(spark, root, dataset, up_to or DEFAULT_FILE_DATE, data_source, clock)

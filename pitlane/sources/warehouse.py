@@ -74,3 +74,16 @@ class Warehouse:
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(self.path(layer, table))
+
+
+def stored_layer_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
+    """The stored table ``<root>/<layer>/<table>`` when ``root`` is a warehouse holding it, else None.
+
+    Queries pointed at a warehouse read the layers it already holds instead of deriving them
+    again from raw deliveries.
+    """
+    path = f"{root.rstrip('/')}/{layer}/{table}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -203,3 +203,14 @@ def test_insert_values_and_partition_replacement(spark):
     catalog.drop_partitions_append(change, "pitlane_scratch.parts", "p")
     assert sorted(tuple(r) for r in spark.table("pitlane_scratch.parts").collect()) == \
         [(1, "a", 1), (3, "c", 3), (9, "x", 2)]
+
+
+def test_queries_over_a_warehouse_read_stored_layers(spark, data_dir):
+    from pitlane.plans import analysis, marts
+    root = f"{data_dir}/sf0.001"
+    wh = pipeline.new_warehouse(spark, "test-stored")
+    pipeline.catch_up(spark, root, wh)
+    for fn in (analysis.dominant_drivers, analysis.driver_career_summary, marts.driver_standings,
+               laps.race_position_changes, analysis.season_points_by_driver):
+        from_raw, from_stored = fn(spark, root), fn(spark, wh.root)
+        assert _same(from_raw, from_stored), fn.__name__
