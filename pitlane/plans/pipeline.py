@@ -55,12 +55,20 @@ def load_dimension(spark: SparkSession, root: str, wh: Warehouse, dataset: str,
 
 # Facts are stored in partitions of consecutive race ids: one folder per race would mean a few
 # kilobytes per file however large the archive grows, since rows per race do not grow with it.
-RACE_RANGE = 100
+# The range width is a session setting so a deployment can size partitions (about 1 GB each) to
+# its archive: roughly 100 races per partition for every 10 MB of lap rows per race range.
+RACE_RANGE_CONF = "pitlane.storage.raceRange"
+DEFAULT_RACE_RANGE = 100
 STORAGE_PARTITION = "race_range"
 
 
+def race_range_width(spark: SparkSession) -> int:
+    return int(spark.conf.get(RACE_RANGE_CONF, str(DEFAULT_RACE_RANGE)))
+
+
 def with_race_range(df: DataFrame) -> DataFrame:
-    return df.withColumn(STORAGE_PARTITION, (F.floor(F.col("race_id") / RACE_RANGE) * RACE_RANGE).cast("long"))
+    width = race_range_width(df.sparkSession)
+    return df.withColumn(STORAGE_PARTITION, (F.floor(F.col("race_id") / width) * width).cast("long"))
 
 
 def _stored_schema(spark: SparkSession, dataset: str) -> T.StructType:
