@@ -35,9 +35,10 @@ def circuit_lap_records(spark: SparkSession, root: str) -> DataFrame:
     race_best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("race_ms")).join(races, "race_id")
     record = F.min("race_ms").over(Window.partitionBy("circuit_id"))
     holders = race_best.withColumn("record_ms", record).filter(F.col("race_ms") == F.col("record_ms")) \
-        .select("race_id", "race_year", "circuit_id", "record_ms")
-    return laps.join(holders, "race_id").filter(F.col("milliseconds") == F.col("record_ms")) \
-        .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "record_ms")
+        .select("race_id", "race_year", "circuit_id", F.col("record_ms").alias("milliseconds"))
+    # Joining on (race, time) rather than race alone spreads a long race's laps over many keys.
+    return laps.join(holders, ["race_id", "milliseconds"]).select(
+        "circuit_id", "race_id", "race_year", "driver_id", "lap", F.col("milliseconds").alias("record_ms"))
 
 
 def driver_race_pace(spark: SparkSession, root: str) -> DataFrame:
