@@ -37,7 +37,6 @@ def raw_stream(spark: SparkSession, landing: str, dataset: str, files_per_batch:
 
 def upsert_partitions(wh: Warehouse, layer: str, table: str, batch: DataFrame, keys, partition: str) -> None:
     """Batch rows replace stored rows with the same key inside the partitions the batch touches."""
-    spark = batch.sparkSession
     if not wh.exists(layer, table):
         wh.overwrite(batch, layer, table, partition)
         return
@@ -45,7 +44,6 @@ def upsert_partitions(wh: Warehouse, layer: str, table: str, batch: DataFrame, k
     old = target.join(batch.select(partition).distinct(), partition, "left_semi").withColumn("__src", F.lit(0))
     merged = latest_per_key(old.unionByName(batch.withColumn("__src", F.lit(1))), keys, ["__src"]).drop("__src")
     wh.overwrite_partitions(merged, layer, table, partition)
-    del spark
 
 
 def stream_results_into(stream: DataFrame, wh: Warehouse, checkpoint: str,
