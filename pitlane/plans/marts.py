@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.columns import clock_literal, position_score, truncate_to_int
 from pitlane.operators.ranking import standings
-from pitlane.plans.processed import fact_delivery_rows, processed_dimension
+from pitlane.plans.processed import delivery_writes, processed_dimension
 from pitlane.sources.warehouse import stored_layer_table
 
 RACE_RESULTS_COLUMNS = ["race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -41,7 +41,7 @@ def _dims(spark: SparkSession, root: str):
 def race_results_batches(spark: SparkSession, root: str, file_date: str | None = None, up_to: str | None = None,
                          clock: datetime | None = None) -> DataFrame:
     """Rows each delivery contributes to the race results mart (one delivery when ``file_date`` is set)."""
-    rows = fact_delivery_rows(spark, root, "results", up_to=up_to)
+    rows = delivery_writes(spark, root, "results", up_to=up_to)
     if file_date is not None:
         rows = rows.filter(F.col("file_date") == file_date)
     races, circuits, drivers, constructors = _dims(spark, root)
@@ -100,7 +100,7 @@ def calculated_batches(spark: SparkSession, root: str, file_date: str | None = N
 
     NULL positions drop out; the awarded points are stored truncated to an integer.
     """
-    rows = fact_delivery_rows(spark, root, "results", up_to=up_to).filter(F.col("position") <= 10)
+    rows = delivery_writes(spark, root, "results", up_to=up_to).filter(F.col("position") <= 10)
     if file_date is not None:
         rows = rows.filter(F.col("file_date") == file_date)
     races, _, drivers, constructors = _dims(spark, root)

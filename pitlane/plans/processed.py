@@ -75,6 +75,16 @@ def fact_delivery_rows(spark: SparkSession, root: str, dataset: str, up_to: str
     return delivery_rows(spec, shape(spec, raw))
 
 
+def delivery_writes(spark: SparkSession, root: str, dataset: str, up_to: str | None = None) -> DataFrame:
+    """Rows each delivery writes into the fact table: its cleaned rows, one per merge key.
+
+    When a delivery still holds two rows for one key after cleaning, the merge stores one of
+    them (the largest row, as in the newest-wins merge), and only that one counts as written.
+    """
+    spec = DATASETS[dataset]
+    return latest_per_key(fact_delivery_rows(spark, root, dataset, up_to), [*spec.keys, "file_date"], [])
+
+
 def processed_fact(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
                    data_source: str = DEFAULT_DATA_SOURCE, clock: datetime | None = None,
                    raw: DataFrame | None = None) -> DataFrame:

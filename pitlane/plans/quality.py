@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import key_text
-from pitlane.operators.changes import latest_per_key
-from pitlane.plans.processed import LINEAGE, fact_delivery_rows, processed
+from pitlane.plans.processed import LINEAGE, delivery_writes, processed
 from pitlane.sources.archive import read_raw
 from pitlane.sources.schemas import FACTS
 
@@ -52,7 +51,7 @@ def results_corrections_log(spark: SparkSession, root: str) -> DataFrame:
     Each delivery is compared with the row the previous delivery stored for the key; when one
     delivery carries two rows for a key, the one the merge stores is the one compared.
     """
-    rows = latest_per_key(fact_delivery_rows(spark, root, "results"), ["result_id", "race_id", "file_date"], [])
+    rows = delivery_writes(spark, root, "results")
     value_cols = [c for c in rows.columns if c not in ("file_date",) + LINEAGE]
     w = Window.partitionBy("result_id", "race_id").orderBy("file_date")
     prev = rows.select("result_id", "race_id", "file_date", "points", "position", "grid",

@@ -15,6 +15,10 @@ kept_results AS (
       (resultId IS NULL)::INT + (raceId IS NULL)::INT + (driverId IS NULL)::INT + (constructorId IS NULL)::INT + (number IS NULL)::INT + (grid IS NULL)::INT + (position IS NULL)::INT + (positionText IS NULL)::INT + (positionOrder IS NULL)::INT + (points IS NULL)::INT + (laps IS NULL)::INT + (time IS NULL)::INT + (milliseconds IS NULL)::INT + (fastestLap IS NULL)::INT + (rank IS NULL)::INT + (fastestLapTime IS NULL)::INT + (fastestLapSpeed IS NULL)::INT + (statusId IS NULL)::INT
     ) AS rn
     FROM raw_results r) WHERE rn = 1),
+written AS (
+  SELECT * FROM kept_results
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId, file_date ORDER BY driverId DESC NULLS LAST,
+    constructorId DESC NULLS LAST, number DESC NULLS LAST, grid DESC NULLS LAST, position DESC NULLS LAST) = 1),
 results AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT k.*, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC, driverId DESC NULLS LAST,
@@ -34,7 +38,7 @@ batch AS (
   SELECT k.raceId AS race_id, r.race_year, r.race_name, r.race_ts AS race_date, c.location AS circuit_location,
          d.driver_name, d.number AS driver_number, d.nationality AS driver_nationality, co.name AS team,
          k.grid, k.fastestLap AS fastest_lap, k.time AS race_time, k.points, k.position, k.file_date
-  FROM kept_results k
+  FROM written k
   JOIN races r ON k.raceId = r.raceId
   JOIN raw_circuits c ON r.circuitId = c.circuitId
   JOIN drivers d ON k.driverId = d.driverId
@@ -46,7 +50,7 @@ calc_batch AS (
   SELECT r.race_year, co.name AS team_name, k.driverId AS driver_id, d.driver_name, k.raceId AS race_id,
          k.position, CAST(trunc(k.points) AS INTEGER) AS points, CAST(11 - k.position AS INTEGER) AS calculated_points,
          k.file_date
-  FROM kept_results k
+  FROM written k
   JOIN drivers d ON k.driverId = d.driverId
   JOIN raw_constructors co ON k.constructorId = co.constructorId
   JOIN races r ON k.raceId = r.raceId
@@ -285,10 +289,6 @@ flags AS (
 SELECT * FROM flags WHERE unknown_race OR unknown_driver OR unknown_constructor OR race_without_circuit"""
 
 RESULTS_CORRECTIONS_LOG_SQL = "WITH " + _RESULTS_CTES + """,
-winners AS (
-  SELECT * FROM kept_results
-  QUALIFY row_number() OVER (PARTITION BY resultId, raceId, file_date ORDER BY driverId DESC NULLS LAST,
-    constructorId DESC NULLS LAST, number DESC NULLS LAST, grid DESC NULLS LAST, position DESC NULLS LAST) = 1),
 seq AS (
   SELECT resultId AS result_id, raceId AS race_id, file_date, points, position, grid,
          lag(file_date) OVER w AS prev_file_date, lag(points) OVER w AS prev_points,
@@ -297,7 +297,7 @@ seq AS (
              milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed) AS v,
          lag(row(driverId, constructorId, number, grid, position, positionText, positionOrder, points, laps, time,
                  milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed)) OVER w AS pv
-  FROM winners WINDOW w AS (PARTITION BY resultId, raceId ORDER BY file_date))
+  FROM written WINDOW w AS (PARTITION BY resultId, raceId ORDER BY file_date))
 SELECT result_id, race_id, file_date, prev_file_date, prev_points, points, prev_position, position, prev_grid, grid
 FROM seq WHERE prev_file_date IS NOT NULL AND v IS DISTINCT FROM pv"""
 
