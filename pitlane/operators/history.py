@@ -50,12 +50,17 @@ def history_seed(df: DataFrame, keys, ts: datetime, version: int = 0) -> DataFra
                        nt.alias("valid_to"))
 
 
-def history_record(history: DataFrame, new_state: DataFrame, keys, version: int, ts: datetime) -> DataFrame:
+def history_record(history: DataFrame, new_state: DataFrame, keys, version: int, ts: datetime,
+                   check: bool = True) -> DataFrame:
     """Record ``new_state`` as ``version`` at ``ts``: close rows whose key changed (null-safe) or
-    disappeared, open rows for changed or new keys, keep everything else."""
+    disappeared, open rows for changed or new keys, keep everything else.
+
+    ``check`` verifies first that the new state has unique keys (skip it when the state was
+    built from a keyed merge, which guarantees that)."""
     keys = list(keys)
     values = [c for c in history.columns if c not in keys and c not in HISTORY_COLUMNS]
-    assert_unique_keys(new_state, keys, "new state")
+    if check:
+        assert_unique_keys(new_state, keys, "new state")
     v, t = _stamp(version, ts)
     closed_before = history.filter(F.col("to_version").isNotNull())
     current = history.filter(F.col("to_version").isNull())

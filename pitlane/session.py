@@ -32,9 +32,12 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a remote (Spark Connect) session exposes no SparkContext
+            root = None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         # A single-machine session: its own disk is the shared folder.
         root = tempfile.mkdtemp(prefix="pitlane-")
@@ -55,6 +58,9 @@ def run_clock() -> datetime:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the shared work root, and return that root."""
     root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:  # a remote (Spark Connect) session checkpoints through its server's setting
+        pass
     return root

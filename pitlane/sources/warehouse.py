@@ -28,6 +28,12 @@ class Warehouse:
     def _staging(self, table: str) -> str:
         return f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` once to a fresh staging folder and read it back, cutting its lineage."""
+        path = self._staging(label)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def exists(self, layer: str, table: str) -> bool:
         try:
             self.spark.read.parquet(self.path(layer, table)).schema
@@ -48,9 +54,7 @@ class Warehouse:
         """Replace the whole table. ``staged`` first writes to a staging folder, for plans that
         read the table they replace."""
         if staged:
-            stage = self._staging(table)
-            df.write.mode("overwrite").parquet(stage)
-            df = self.spark.read.schema(df.schema).parquet(stage)
+            df = self.stage(df, table)
         if partition:
             df = df.repartition(partition)
         writer = df.write.mode("overwrite")
@@ -62,9 +66,7 @@ class Warehouse:
                              staged: bool = True) -> None:
         """Replace only the partitions present in ``df``; create the table when missing."""
         if staged:
-            stage = self._staging(table)
-            df.write.mode("overwrite").parquet(stage)
-            df = self.spark.read.schema(df.schema).parquet(stage)
+            df = self.stage(df, table)
         # One task per partition value, so each partition gets one file rather than one per task.
         (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(layer, table)))

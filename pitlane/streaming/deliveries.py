@@ -8,6 +8,7 @@ rewrites the same rows.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage
 from pitlane.operators.changes import latest_per_key
-from pitlane.plans.pipeline import merge_fact_batch
+from pitlane.plans.pipeline import STORAGE_PARTITION, merge_fact_batch, with_race_range
 from pitlane.plans.processed import _lineage_order, delivery_rows, shape
 from pitlane.sources.schemas import DATASETS
 from pitlane.sources.warehouse import Warehouse
@@ -57,7 +58,7 @@ def stream_results_into(stream: DataFrame, wh: Warehouse, checkpoint: str,
     spec = DATASETS["results"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = delivery_rows(spec, shape(spec, batch))
+        rows = delivery_rows(spec, shape(spec, wh.stage(batch, "results-batch")))
         stamped = _lineage_order(add_lineage(rows, data_source, None, None))
         merge_fact_batch(batch.sparkSession, wh, "results", stamped)
 
@@ -70,25 +71,34 @@ RACE_ORDER_SCHEMA = "race_id long, driver_id long, laps long, latest_lap int, po
 RACE_ORDER_STATE = "laps array<int>, positions array<int>, ms array<long>"
 
 
+def _nullable(values) -> np.ndarray:
+    """Integers with NULLs as float64 with NaN, for vectorised last-value selection."""
+    return np.array([np.nan if v is None else v for v in values], dtype="float64")
+
+
 def _race_order_update(key, batches, state):
+    frames = [b[["lap", "position", "milliseconds", "file_date"]] for b in batches]
+    new = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    order = np.argsort(new["file_date"].to_numpy(dtype=object), kind="stable")
+    lap = new["lap"].to_numpy(dtype="int64")[order]
+    pos = new["position"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    ms = new["milliseconds"].to_numpy(dtype="float64", na_value=np.nan)[order]
     if state.exists:
-        laps, positions, ms = state.get
-        held = pd.DataFrame({"lap": list(laps), "position": list(positions), "milliseconds": list(ms), "file_date": ""})
-    else:
-        held = pd.DataFrame({"lap": [], "position": [], "milliseconds": [], "file_date": []})
-    new = pd.concat([b[["lap", "position", "milliseconds", "file_date"]] for b in batches], ignore_index=True)
-    allrows = pd.concat([held, new.sort_values("file_date", kind="stable")], ignore_index=True)
-    current = allrows.drop_duplicates("lap", keep="last").sort_values("lap")
-    pos = current["position"].astype("Int64")
-    msv = current["milliseconds"].astype("Int64")
-    state.update((current["lap"].astype(int).tolist(),
-                  [None if pd.isna(p) else int(p) for p in pos],
-                  [None if pd.isna(m) else int(m) for m in msv]))
-    last = current.iloc[-1]
-    yield pd.DataFrame({"race_id": [key[0]], "driver_id": [key[1]], "laps": [len(current)],
-                        "latest_lap": [int(last["lap"])],
-                        "position": [None if pd.isna(last["position"]) else int(last["position"])],
-                        "elapsed_ms": [int(msv.sum(skipna=True))]})
+        held_lap, held_pos, held_ms = state.get
+        lap = np.concatenate([np.asarray(held_lap, dtype="int64"), lap])
+        pos = np.concatenate([_nullable(held_pos), pos])
+        ms = np.concatenate([_nullable(held_ms), ms])
+    # The last occurrence of each lap wins: a resent lap replaces the value held before it.
+    laps_sorted, first_in_reversed = np.unique(lap[::-1], return_index=True)
+    keep = len(lap) - 1 - first_in_reversed
+    pos, ms = pos[keep], ms[keep]
+    state.update((laps_sorted.tolist(), [None if np.isnan(p) else int(p) for p in pos],
+                  [None if np.isnan(m) else int(m) for m in ms]))
+    last_pos = pos[-1]
+    yield pd.DataFrame({"race_id": [key[0]], "driver_id": [key[1]], "laps": [len(laps_sorted)],
+                        "latest_lap": [int(laps_sorted[-1])],
+                        "position": [None if np.isnan(last_pos) else int(last_pos)],
+                        "elapsed_ms": [int(np.nansum(ms))]})
 
 
 def race_order_updates(stream: DataFrame) -> DataFrame:
@@ -132,11 +142,14 @@ def pit_activity_updates(stream: DataFrame) -> DataFrame:
         _pit_update, PIT_SCHEMA, PIT_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
-def keep_latest_into(updates: DataFrame, wh: Warehouse, table: str, keys, partition: str, checkpoint: str,
+def keep_latest_into(updates: DataFrame, wh: Warehouse, table: str, keys, checkpoint: str,
                      available_now: bool = True):
-    """Sink for update-mode output: each micro-batch's rows replace the stored rows of their keys."""
+    """Sink for update-mode output keyed by race: each micro-batch's rows replace the stored rows
+    of their keys, rewriting only the race-id ranges the batch touches."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(wh, "presentation", table, batch, keys, partition)
+        # Materialise the micro-batch once: every action on it would otherwise rerun the
+        # stateful step that produced it.
+        upsert_partitions(wh, "presentation", table, with_race_range(wh.stage(batch, table)), keys, STORAGE_PARTITION)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
