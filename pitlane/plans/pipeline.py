@@ -21,7 +21,7 @@ from pitlane.operators.changes import align_to, latest_per_key
 from pitlane.operators.ranking import standings
 from pitlane.plans.marts import (CALCULATED_COLUMNS, RACE_RESULTS_COLUMNS, calculated_batches,
                                  race_results_batches)
-from pitlane.plans.processed import (_lineage_order, delivery_rows, processed_dimension, processed_schema, shape)
+from pitlane.plans.processed import (lineage_last, delivery_rows, processed_dimension, processed_schema, shape)
 from pitlane.session import new_work_dir, run_clock
 from pitlane.sources.archive import read_raw
 from pitlane.sources.schemas import DATASETS, FACTS, LOAD_ORDER
@@ -55,8 +55,8 @@ def load_dimension(spark: SparkSession, root: str, wh: Warehouse, dataset: str,
 
 # Facts are stored in partitions of consecutive race ids: one folder per race would mean a few
 # kilobytes per file however large the archive grows, since rows per race do not grow with it.
-# The range width is a session setting so a deployment can size partitions (about 1 GB each) to
-# its archive: roughly 100 races per partition for every 10 MB of lap rows per race range.
+# Because rows per race stay roughly constant, the range width alone sets the partition size; it
+# is a session setting so a deployment can choose it to give partitions of about 1 GB.
 RACE_RANGE_CONF = "pitlane.storage.raceRange"
 DEFAULT_RACE_RANGE = 100
 STORAGE_PARTITION = "race_range"
@@ -102,7 +102,7 @@ def fact_batch(spark: SparkSession, root: str, dataset: str, file_dates: list[st
     spec = DATASETS[dataset]
     raw = read_raw(spark, root, dataset).filter(_in_group(file_dates))
     rows = delivery_rows(spec, shape(spec, raw))
-    return _lineage_order(add_lineage(rows, data_source, None, clock))
+    return lineage_last(add_lineage(rows, data_source, None, clock))
 
 
 def load_group(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[str],

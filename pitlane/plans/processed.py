@@ -40,7 +40,8 @@ def shape(spec: DatasetSpec, raw: DataFrame) -> DataFrame:
     return rename_snake(df, spec.renames)
 
 
-def _lineage_order(df: DataFrame) -> DataFrame:
+def lineage_last(df: DataFrame) -> DataFrame:
+    """Put the lineage columns after the data columns, the stored column order."""
     body = [c for c in df.columns if c not in LINEAGE]
     return df.select(*body, *LINEAGE)
 
@@ -51,7 +52,7 @@ def processed_dimension(spark: SparkSession, root: str, dataset: str, file_date:
     """A dimension snapshot as the processed table holds it after loading delivery ``file_date``."""
     spec = DATASETS[dataset]
     raw = read_raw(spark, root, dataset) if raw is None else raw
-    return _lineage_order(add_lineage(shape(spec, raw), data_source, file_date, clock))
+    return lineage_last(add_lineage(shape(spec, raw), data_source, file_date, clock))
 
 
 def delivery_rows(spec: DatasetSpec, shaped: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def processed_fact(spark: SparkSession, root: str, dataset: str, up_to: str | No
     spec = DATASETS[dataset]
     rows = fact_delivery_rows(spark, root, dataset, up_to, raw)
     final = latest_per_key(rows, spec.keys, ["file_date"])
-    return _lineage_order(add_lineage(final, data_source, None, clock))
+    return lineage_last(add_lineage(final, data_source, None, clock))
 
 
 def processed(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
@@ -120,5 +121,5 @@ def processed_schema(spark: SparkSession, dataset: str):
         raw_schema = T.StructType(raw_schema.fields + [T.StructField("file_date", T.StringType())])
     empty = spark.createDataFrame([], raw_schema)
     if spec.fact:
-        return _lineage_order(add_lineage(shape(spec, empty), "", None, None)).schema
-    return _lineage_order(add_lineage(shape(spec, empty), "", "", None)).schema
+        return lineage_last(add_lineage(shape(spec, empty), "", None, None)).schema
+    return lineage_last(add_lineage(shape(spec, empty), "", "", None)).schema

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage
 from pitlane.operators.changes import latest_per_key
 from pitlane.plans.pipeline import STORAGE_PARTITION, merge_fact_batch, with_race_range
-from pitlane.plans.processed import _lineage_order, delivery_rows, shape
+from pitlane.plans.processed import lineage_last, delivery_rows, shape
 from pitlane.sources.schemas import DATASETS
 from pitlane.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def stream_results_into(stream: DataFrame, wh: Warehouse, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = delivery_rows(spec, shape(spec, wh.stage(batch, "results-batch")))
-        stamped = _lineage_order(add_lineage(rows, data_source, None, None))
+        stamped = lineage_last(add_lineage(rows, data_source, None, None))
         merge_fact_batch(batch.sparkSession, wh, "results", stamped)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
