@@ -62,7 +62,10 @@ def delivery_rows(spec: DatasetSpec, shaped: DataFrame) -> DataFrame:
     the other facts collapse identical repeats and fail on differing rows for one key.
     """
     if spec.name == "results":
-        return first_per_key(shaped, ["file_date", "race_id", "driver_id"], ["result_id"])
+        # Every later step groups by keys that include race_id (per delivery and driver, per result
+        # key and delivery, per result key), so clustering on it once serves them all; a race holds
+        # only its entry list times the deliveries that resend it.
+        return first_per_key(shaped.repartition("race_id"), ["file_date", "race_id", "driver_id"], ["result_id"])
     # Clustering on the merge key alone satisfies both this per-delivery aggregation and the
     # newest-delivery aggregation that follows, so the rows are shuffled once, not twice.
     return fail_on_conflicts(shaped.repartition(*spec.keys), ["file_date"], spec.keys, f"{spec.name} delivery")
