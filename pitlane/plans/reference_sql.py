@@ -476,3 +476,48 @@ REFERENCE_SQL.update({
     "season_wins_by_grid_slot": SEASON_WINS_BY_GRID_SLOT_SQL,
     "constructor_points_share": CONSTRUCTOR_POINTS_SHARE_SQL,
 })
+
+# Delivery validation: one statement per fact dataset, one row per (row, failed rule).
+_VALIDATION = {
+    # dataset: (raw table, columns, key columns that must be present, merge key, checked references)
+    "results": ("raw_results", ["resultId", "raceId", "driverId", "constructorId", "number", "grid", "position",
+                                "positionText", "positionOrder", "points", "laps", "time", "milliseconds",
+                                "fastestLap", "rank", "fastestLapTime", "fastestLapSpeed", "statusId", "file_date"],
+                ["resultId", "raceId", "driverId"], ["resultId", "raceId"], ["raceId", "driverId", "constructorId"]),
+    "pit_stops": ("raw_pit_stops", ["raceId", "driverId", "stop", "lap", "time", "duration", "milliseconds",
+                                    "file_date"],
+                  ["raceId", "driverId", "stop"], ["raceId", "driverId", "stop"], ["raceId", "driverId"]),
+    "lap_times": ("raw_lap_times", ["raceId", "driverId", "lap", "position", "time", "milliseconds", "file_date"],
+                  ["raceId", "driverId", "lap"], ["raceId", "driverId", "lap"], ["raceId", "driverId"]),
+    "qualifying": ("raw_qualifying", ["qualifyId", "raceId", "driverId", "constructorId", "number", "position",
+                                      "q1", "q2", "q3", "file_date"],
+                   ["qualifyId", "raceId", "driverId"], ["qualifyId", "raceId"],
+                   ["raceId", "driverId", "constructorId"]),
+}
+_DIMENSION_OF = {"raceId": ("raw_races", "unknown_race"), "driverId": ("raw_drivers", "unknown_driver"),
+                 "constructorId": ("raw_constructors", "unknown_constructor")}
+
+
+def _validation_sql(dataset: str, file_date: str) -> str:
+    table, cols, required, key, refs = _VALIDATION[dataset]
+    key_text = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), 'NULL')" for c in key)
+    pick = f"SELECT '{file_date}' AS file_date, '{dataset}' AS dataset, {key_text} AS row_key"
+    parts = [f"{pick}, 'null_key' AS rule FROM d WHERE " + " OR ".join(f"{c} IS NULL" for c in required)]
+    for c in refs:
+        dim, rule = _DIMENSION_OF[c]
+        parts.append(f"{pick}, '{rule}' FROM d WHERE {c} IS NOT NULL "
+                     f"AND NOT EXISTS (SELECT 1 FROM {dim} x WHERE x.{c} = d.{c})")
+    all_cols = ", ".join(cols)
+    parts.append(f"{pick}, 'repeated_row' FROM (SELECT *, row_number() OVER (PARTITION BY {all_cols}) AS copy FROM d) d "
+                 "WHERE copy > 1")
+    key_cols = ", ".join(key)
+    match = " AND ".join(f"d.{c} IS NOT DISTINCT FROM k.{c}" for c in key)
+    parts.append(f"{pick}, 'conflicting_key' FROM d WHERE EXISTS (SELECT 1 FROM (SELECT {key_cols} FROM d "
+                 f"GROUP BY {key_cols} HAVING count(DISTINCT row({all_cols})) > 1) k WHERE {match})")
+    return f"(WITH d AS (SELECT * FROM {table} WHERE file_date = '{file_date}')\n" + "\nUNION ALL\n".join(parts) + ")"
+
+
+VALIDATE_DELIVERY_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM {_validation_sql(d, '2021-03-21')}" for d in ("results", "pit_stops", "lap_times", "qualifying"))
+
+REFERENCE_SQL["validate_delivery"] = VALIDATE_DELIVERY_SQL
