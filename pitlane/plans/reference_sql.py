@@ -521,3 +521,60 @@ VALIDATE_DELIVERY_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM {_validation_sql(d, '2021-03-21')}" for d in ("results", "pit_stops", "lap_times", "qualifying"))
 
 REFERENCE_SQL["validate_delivery"] = VALIDATE_DELIVERY_SQL
+
+CATCH_UP_DELIVERIES_SQL = """
+WITH dates AS (
+  SELECT file_date FROM raw_results UNION SELECT file_date FROM raw_lap_times
+  UNION SELECT file_date FROM raw_pit_stops UNION SELECT file_date FROM raw_qualifying),
+r AS (SELECT file_date, count(*) AS n FROM raw_results GROUP BY ALL),
+l AS (SELECT file_date, count(*) AS n FROM raw_lap_times GROUP BY ALL),
+p AS (SELECT file_date, count(*) AS n FROM raw_pit_stops GROUP BY ALL),
+q AS (SELECT file_date, count(*) AS n FROM raw_qualifying GROUP BY ALL)
+SELECT d.file_date, coalesce(r.n, 0) AS results_rows, coalesce(l.n, 0) AS lap_rows, coalesce(p.n, 0) AS pit_stop_rows,
+       coalesce(q.n, 0) AS qualifying_rows
+FROM dates d LEFT JOIN r USING (file_date) LEFT JOIN l USING (file_date) LEFT JOIN p USING (file_date)
+LEFT JOIN q USING (file_date)"""
+
+STANDINGS_INCREMENTAL_SQL = "WITH " + _MART_CTES + """,
+agg AS (
+  SELECT race_year, driver_name, driver_nationality, sum(CAST(points AS DOUBLE)) AS total_points,
+         CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins
+  FROM race_results GROUP BY ALL),
+touched AS (SELECT race_year, max(file_date) AS season_file_date FROM batch GROUP BY race_year)
+SELECT agg.*, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER)
+       AS rank, touched.season_file_date
+FROM agg JOIN touched USING (race_year)"""
+
+RACE_RESULTS_ARCHIVE_APPEND_SQL = "WITH " + _MART_CTES + "SELECT * FROM batch"
+
+LAYER_VIEWS_SQL = "SELECT * FROM (" + DRIVER_STANDINGS_SQL + ") WHERE race_year = 2020"
+
+SNAPSHOT_TABLE_AS_SELECT_SQL = "WITH " + _MART_CTES + """
+SELECT race_id, race_year, race_name, driver_name, team, points, position, file_date
+FROM race_results WHERE race_year = 2020"""
+
+PIT_STOPS_INGEST_SQL = """
+SELECT DISTINCT ON (raceId, driverId, stop) raceId AS race_id, driverId AS driver_id, stop, lap, time, duration,
+       milliseconds, file_date
+FROM raw_pit_stops ORDER BY raceId, driverId, stop, file_date DESC"""
+
+QUALIFYING_INGEST_SQL = """
+SELECT DISTINCT ON (qualifyId, raceId) qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+       constructorId AS constructor_id, number, position, q1, q2, q3, file_date
+FROM raw_qualifying ORDER BY qualifyId, raceId, file_date DESC"""
+
+CONSTRUCTORS_INGEST_SQL = """
+SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name, nationality,
+       '2021-03-21' AS file_date
+FROM raw_constructors"""
+
+REFERENCE_SQL.update({
+    "catch_up_deliveries": CATCH_UP_DELIVERIES_SQL,
+    "standings_incremental": STANDINGS_INCREMENTAL_SQL,
+    "race_results_archive_append": RACE_RESULTS_ARCHIVE_APPEND_SQL,
+    "layer_views": LAYER_VIEWS_SQL,
+    "snapshot_table_as_select": SNAPSHOT_TABLE_AS_SELECT_SQL,
+    "ingest_pit_stops": PIT_STOPS_INGEST_SQL,
+    "ingest_qualifying": QUALIFYING_INGEST_SQL,
+    "ingest_constructors": CONSTRUCTORS_INGEST_SQL,
+})
