@@ -578,3 +578,11 @@ REFERENCE_SQL.update({
     "ingest_qualifying": QUALIFYING_INGEST_SQL,
     "ingest_constructors": CONSTRUCTORS_INGEST_SQL,
 })
+
+HISTORY_SEED_SQL = """
+SELECT DISTINCT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country, lat AS latitude,
+       lng AS longitude, alt AS altitude, 0 AS from_version, CAST(NULL AS INTEGER) AS to_version,
+       TIMESTAMP '2021-03-21' AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM raw_circuits"""
+
+REFERENCE_SQL["history_seed"] = HISTORY_SEED_SQL
