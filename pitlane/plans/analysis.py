@@ -149,7 +149,7 @@ def race_winners(spark: SparkSession, root: str) -> DataFrame:
     res = processed(spark, root, "results").filter(F.col("position") == 1)
     races = processed(spark, root, "races").select("race_id", "race_year", F.col("name").alias("race_name"))
     drivers = processed(spark, root, "drivers").select("driver_id", F.col("name").alias("driver_name"))
-    teams = F.broadcast(processed(spark, root, "constructors").select("constructor_id", F.col("name").alias("team")))
+    teams = processed(spark, root, "constructors").select("constructor_id", F.col("name").alias("team"))
     return (res.join(races, "race_id", "left").join(drivers, "driver_id", "left").join(teams, "constructor_id", "left")
             .select("race_id", "race_year", "race_name", "driver_id", "driver_name", "team",
                     F.col("time").alias("winning_time")))
@@ -184,7 +184,7 @@ def constructor_reliability(spark: SparkSession, root: str) -> DataFrame:
     r = _results_with_year(spark, root)
     agg = r.groupBy("race_year", "constructor_id").agg(
         F.count(F.lit(1)).alias("entries"), F.count_if(F.col("position").isNull()).alias("dnfs"))
-    teams = F.broadcast(processed(spark, root, "constructors").select("constructor_id", F.col("name").alias("team")))
+    teams = processed(spark, root, "constructors").select("constructor_id", F.col("name").alias("team"))
     return agg.join(teams, "constructor_id", "left").select(
         "race_year", "constructor_id", "team", "entries", "dnfs",
         (F.col("dnfs") / F.col("entries")).cast("double").alias("dnf_rate"))

@@ -2,9 +2,9 @@
 
 Each delivery's freshly written results are joined to the dimensions and merged into the mart.
 Over many deliveries the merges collapse into one pass: for a merge key, the rows of the newest
-delivery that carries the key are the ones the mart holds. Circuits and constructors are fixed,
-small snapshots and are broadcast; races and drivers grow with the archive, so their joins are
-left to adaptive execution, which broadcasts them only when their runtime size is small.
+delivery that carries the key are the ones the mart holds. No join carries a broadcast hint: the
+planner broadcasts a side only when its file statistics, or adaptive execution's measured shuffle
+size, are under the broadcast threshold, and falls back to a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ def _dims(spark: SparkSession, root: str):
     races = processed_dimension(spark, root, "races").select(
         "race_id", "race_year", F.col("name").alias("race_name"), F.col("race_timestamp").alias("race_date"),
         "circuit_id")
-    circuits = F.broadcast(processed_dimension(spark, root, "circuits").select(
-        "circuit_id", F.col("location").alias("circuit_location")))
+    circuits = processed_dimension(spark, root, "circuits").select(
+        "circuit_id", F.col("location").alias("circuit_location"))
     drivers = processed_dimension(spark, root, "drivers").select(
         "driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
         F.col("nationality").alias("driver_nationality"))
-    constructors = F.broadcast(processed_dimension(spark, root, "constructors").select(
-        "constructor_id", F.col("name").alias("team")))
+    constructors = processed_dimension(spark, root, "constructors").select(
+        "constructor_id", F.col("name").alias("team"))
     return races, circuits, drivers, constructors
 
 

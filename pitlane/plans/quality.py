@@ -30,9 +30,9 @@ def orphan_results(spark: SparkSession, root: str) -> DataFrame:
     """Processed results whose race, driver or constructor (or the race's circuit) is unknown."""
     res = processed(spark, root, "results").select("result_id", "race_id", "driver_id", "constructor_id")
     races = processed(spark, root, "races").select("race_id", "circuit_id", F.lit(True).alias("__race"))
-    circuits = F.broadcast(processed(spark, root, "circuits").select("circuit_id", F.lit(True).alias("__circuit")))
+    circuits = processed(spark, root, "circuits").select("circuit_id", F.lit(True).alias("__circuit"))
     drivers = processed(spark, root, "drivers").select("driver_id", F.lit(True).alias("__driver"))
-    teams = F.broadcast(processed(spark, root, "constructors").select("constructor_id", F.lit(True).alias("__team")))
+    teams = processed(spark, root, "constructors").select("constructor_id", F.lit(True).alias("__team"))
     j = (res.join(races.join(circuits, "circuit_id", "left"), "race_id", "left")
          .join(drivers, "driver_id", "left").join(teams, "constructor_id", "left"))
     flags = j.select(
