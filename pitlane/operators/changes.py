@@ -134,3 +134,10 @@ def fail_on_conflicts(df: DataFrame, group_cols, keys, what: str) -> DataFrame:
     message = F.concat(F.lit(f"{what}: differing rows for key "), key_text(by))
     checked = agg.filter(F.when(conflict, F.raise_error(message)).otherwise(F.lit(True)))
     return checked.select(*by, "__lo.*").select(*df.columns)
+
+
+def in_partitions(df: DataFrame, touched: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` value occurs in ``touched`` (NULL matches NULL, as a NULL
+    partition value is a partition of its own)."""
+    keys = touched.select(F.col(column).alias("__touched")).distinct()
+    return df.join(keys, df[column].eqNullSafe(keys["__touched"]), "left_semi")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.session import ensure_checkpoint_dir
+
 
 def _num_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -27,8 +29,12 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "
     n = num_partitions or _num_partitions(df)
     pid, grp = "__rank_pid", "__rank_group"
     group_key = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("")
+    # The range bounds come from a sample whose outcome depends on row order, so the partitioned
+    # rows are checkpointed once: the local ranks and the counts behind the offsets must both see
+    # the same split, also when a task is retried.
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order) \
-        .withColumns({pid: F.spark_partition_id(), grp: group_key})
+        .withColumns({pid: F.spark_partition_id(), grp: group_key}).checkpoint()
     local = ranged.withColumn("__local_rank", F.rank().over(Window.partitionBy(pid, grp).orderBy(*order)))
     counts = local.groupBy(pid, grp).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(grp).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)

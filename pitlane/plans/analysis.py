@@ -238,3 +238,57 @@ def constructor_points_share(spark: SparkSession, root: str) -> DataFrame:
         "race_year", "constructor_id", "points", "entries",
         F.when(season_points > 0, F.col("points") / season_points).alias("points_share"),
         (F.col("entries") / F.sum("entries").over(season)).cast("double").alias("entry_share"))
+
+
+# Points awarded to positions 1-10 by the single scale the backtest applies to every season.
+BACKTEST_SCALE = [25, 18, 15, 12, 10, 8, 6, 4, 2, 1]
+
+
+def points_system_backtest(spark: SparkSession, root: str, scale: list[int] | None = None) -> DataFrame:
+    """Season champions had every season used one points scale, beside their official points.
+
+    Positions 1..len(scale) score the scale's points, others and NULL score 0. Per season, every
+    driver with the highest rescored total is returned (ties give several rows). The season
+    maximum is an aggregate joined back on (season, total), so no season is ranked in one task.
+    """
+    points = scale or BACKTEST_SCALE
+    table = F.array(*[F.lit(float(p)) for p in points])
+    pos = F.col("position")
+    scored = F.when(pos.between(1, len(points)), F.element_at(table, pos)).otherwise(F.lit(0.0))
+    per_driver = _results_with_year(spark, root).filter(F.col("driver_id").isNotNull()) \
+        .groupBy("race_year", "driver_id").agg(
+            F.sum(scored).alias("rescored"),
+            F.coalesce(F.sum(F.col("points").cast("double")), F.lit(0.0)).alias("official"))
+    best = per_driver.groupBy("race_year").agg(F.max("rescored").alias("best"))
+    on = per_driver["race_year"].eqNullSafe(best["race_year"]) & (per_driver["rescored"] == best["best"])
+    return per_driver.join(best, on, "left_semi").select("race_year", "driver_id", "rescored", "official")
+
+
+def championship_progression(spark: SparkSession, root: str) -> DataFrame:
+    """After each race of a season, every driver's running points total and running rank.
+
+    Races of a season are numbered by date (unknown dates last), then race id. Each driver gets
+    one row per race from their first race of the season on: the rows are generated by exploding
+    the driver's range of race numbers and joined to the races by (season, number), so nothing
+    pairs drivers with races they could not appear after.
+    """
+    rr = race_results(spark, root)
+    races = rr.select("race_year", "race_id", "race_date").distinct()
+    numbered = rank_within(races, ["race_year"], [F.col("race_date").asc_nulls_last(), F.col("race_id").asc()],
+                           "race_no").select("race_year", "race_id", "race_no")
+    season_size = numbered.groupBy("race_year").agg(F.max("race_no").alias("races"))
+    raced = rr.filter(F.col("driver_name").isNotNull()).groupBy("race_year", "race_id", "driver_name") \
+        .agg(F.coalesce(F.sum(F.col("points").cast("double")), F.lit(0.0)).alias("race_points")) \
+        .join(numbered, ["race_year", "race_id"])
+    first = raced.groupBy("race_year", "driver_name").agg(F.min("race_no").alias("first_no")) \
+        .join(season_size, "race_year")
+    slots = first.select("race_year", "driver_name",
+                         F.explode(F.sequence(F.col("first_no"), F.col("races"))).alias("race_no")) \
+        .join(numbered, ["race_year", "race_no"])
+    running = Window.partitionBy("race_year", "driver_name").orderBy("race_no") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = slots.join(raced.select("race_year", "race_id", "driver_name", "race_points"),
+                        ["race_year", "race_id", "driver_name"], "left") \
+        .withColumn("cumulative_points", F.sum(F.coalesce("race_points", F.lit(0.0))).over(running)) \
+        .select("race_year", "race_id", "driver_name", "cumulative_points")
+    return rank_within(totals, ["race_year", "race_id"], [F.col("cumulative_points").desc()], "cumulative_rank")

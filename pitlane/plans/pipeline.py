@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage, clock_literal
-from pitlane.operators.changes import align_to, latest_per_key
+from pitlane.operators.changes import align_to, in_partitions, latest_per_key
 from pitlane.operators.ranking import standings
 from pitlane.plans.marts import (CALCULATED_COLUMNS, RACE_RESULTS_COLUMNS, calculated_batches,
                                  race_results_batches)
@@ -90,7 +90,7 @@ def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: Da
         return
     target = wh.read("processed", dataset, _stored_schema(spark, dataset))
     touched = with_race_range(batch).select(STORAGE_PARTITION).distinct()
-    old = target.join(touched, STORAGE_PARTITION, "left_semi").drop(STORAGE_PARTITION).withColumn("__src", F.lit(0))
+    old = in_partitions(target, touched, STORAGE_PARTITION).drop(STORAGE_PARTITION).withColumn("__src", F.lit(0))
     new = batch.select(*schema.fieldNames()).withColumn("__src", F.lit(1))
     merged = latest_per_key(old.unionByName(new), spec.keys, ["__src", "file_date"]).drop("__src")
     wh.overwrite_partitions(with_race_range(merged), "processed", dataset, STORAGE_PARTITION)
@@ -270,7 +270,7 @@ def merge_race_results(spark: SparkSession, wh: Warehouse, batch: DataFrame) ->
                      "race_year")
         return
     target = wh.read("presentation", "race_results", batch.schema)
-    old = target.join(batch.select("race_year").distinct(), "race_year", "left_semi")
+    old = in_partitions(target, batch, "race_year")
     merged = merge_by_latest_batch(old.unionByName(batch), ["driver_name", "race_id"])
     wh.overwrite_partitions(merged, "presentation", "race_results", "race_year")
 
@@ -278,10 +278,15 @@ def merge_race_results(spark: SparkSession, wh: Warehouse, batch: DataFrame) ->
 def refresh_standings(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
     """Replace the standings of every season the batch touches, computed from all its mart rows."""
     touched = batch.groupBy("race_year").agg(F.max("file_date").alias("season_file_date"))
-    mart = wh.read("presentation", "race_results").join(touched.select("race_year"), "race_year", "left_semi")
-    drivers = standings(mart, ["driver_name", "driver_nationality"]).join(touched, "race_year") \
+    mart = in_partitions(wh.read("presentation", "race_results"), touched, "race_year")
+
+    def with_touch_date(df: DataFrame) -> DataFrame:
+        t = touched.withColumnRenamed("race_year", "__year")
+        return df.join(t, df["race_year"].eqNullSafe(t["__year"])).drop("__year")
+
+    drivers = with_touch_date(standings(mart, ["driver_name", "driver_nationality"])) \
         .select("race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank", "season_file_date")
-    teams = standings(mart, ["team"]).join(touched, "race_year") \
+    teams = with_touch_date(standings(mart, ["team"])) \
         .select("race_year", "team", "total_points", "wins", "rank", "season_file_date")
     wh.overwrite_partitions(drivers, "presentation", "driver_standings", "race_year")
     wh.overwrite_partitions(teams, "presentation", "constructor_standings", "race_year")

@@ -586,3 +586,38 @@ SELECT DISTINCT circuitId AS circuit_id, circuitRef AS circuit_ref, name, locati
 FROM raw_circuits"""
 
 REFERENCE_SQL["history_seed"] = HISTORY_SEED_SQL
+
+POINTS_SYSTEM_BACKTEST_SQL = "WITH " + _RESULTS_CTES + """,
+per AS (
+  SELECT ra.race_year, r.driverId AS driver_id,
+         sum(CASE WHEN r.position BETWEEN 1 AND 10
+                  THEN CAST([25, 18, 15, 12, 10, 8, 6, 4, 2, 1][r.position] AS DOUBLE) ELSE 0.0 END) AS rescored,
+         coalesce(sum(CAST(r.points AS DOUBLE)), 0.0) AS official
+  FROM results r JOIN races ra ON r.raceId = ra.raceId WHERE r.driverId IS NOT NULL GROUP BY ALL)
+SELECT race_year, driver_id, rescored, official FROM per
+QUALIFY rescored = max(rescored) OVER (PARTITION BY race_year)"""
+
+CHAMPIONSHIP_PROGRESSION_SQL = "WITH " + _MART_CTES + """,
+rs AS (SELECT DISTINCT race_year, race_id, race_date FROM race_results),
+num AS (SELECT race_year, race_id,
+               row_number() OVER (PARTITION BY race_year ORDER BY race_date NULLS LAST, race_id) AS race_no FROM rs),
+raced AS (
+  SELECT rr.race_year, rr.race_id, rr.driver_name, coalesce(sum(CAST(rr.points AS DOUBLE)), 0.0) AS race_points
+  FROM race_results rr WHERE rr.driver_name IS NOT NULL GROUP BY ALL),
+firsts AS (SELECT r.race_year, r.driver_name, min(n.race_no) AS first_no
+           FROM raced r JOIN num n USING (race_year, race_id) GROUP BY ALL),
+slots AS (SELECT f.race_year, f.driver_name, n.race_id, n.race_no
+          FROM firsts f JOIN num n ON n.race_year = f.race_year AND n.race_no >= f.first_no),
+tot AS (
+  SELECT s.race_year, s.race_id, s.driver_name,
+         sum(coalesce(r.race_points, 0.0)) OVER (PARTITION BY s.race_year, s.driver_name ORDER BY s.race_no
+                                                ROWS UNBOUNDED PRECEDING) AS cumulative_points
+  FROM slots s LEFT JOIN raced r USING (race_year, race_id, driver_name))
+SELECT *, CAST(rank() OVER (PARTITION BY race_year, race_id ORDER BY cumulative_points DESC) AS INTEGER)
+       AS cumulative_rank
+FROM tot"""
+
+REFERENCE_SQL.update({
+    "points_system_backtest": POINTS_SYSTEM_BACKTEST_SQL,
+    "championship_progression": CHAMPIONSHIP_PROGRESSION_SQL,
+})

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage
-from pitlane.operators.changes import latest_per_key
+from pitlane.operators.changes import in_partitions, latest_per_key
 from pitlane.plans.pipeline import STORAGE_PARTITION, merge_fact_batch, with_race_range
 from pitlane.plans.processed import lineage_last, delivery_rows, shape
 from pitlane.sources.schemas import DATASETS
@@ -42,7 +42,7 @@ def upsert_partitions(wh: Warehouse, layer: str, table: str, batch: DataFrame, k
         wh.overwrite(batch, layer, table, partition)
         return
     target = wh.read(layer, table, batch.schema)
-    old = target.join(batch.select(partition).distinct(), partition, "left_semi").withColumn("__src", F.lit(0))
+    old = in_partitions(target, batch, partition).withColumn("__src", F.lit(0))
     merged = latest_per_key(old.unionByName(batch.withColumn("__src", F.lit(1))), keys, ["__src"]).drop("__src")
     wh.overwrite_partitions(merged, layer, table, partition)
 

@@ -67,6 +67,8 @@ QUERIES = {
     "ingest_qualifying": pipeline.ingest_qualifying,
     "ingest_constructors": pipeline.ingest_constructors,
     "history_seed": maintenance.history_seed,
+    "points_system_backtest": analysis.points_system_backtest,
+    "championship_progression": analysis.championship_progression,
 }
 
 
