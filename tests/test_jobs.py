@@ -214,3 +214,12 @@ def test_queries_over_a_warehouse_read_stored_layers(spark, data_dir):
                laps.race_position_changes, analysis.season_points_by_driver):
         from_raw, from_stored = fn(spark, root), fn(spark, wh.root)
         assert _same(from_raw, from_stored), fn.__name__
+
+
+def test_ingest_batch_stops_at_the_failing_load(spark, data_dir):
+    import pytest
+    root = f"{data_dir}/odd"
+    wh = pipeline.new_warehouse(spark, "test-stop")
+    with pytest.raises(pipeline.LoadFailed, match="loading pit_stops failed"):
+        pipeline.ingest_batch_into(spark, root, wh, "2021-03-21")
+    assert wh.exists("processed", "results") and not wh.exists("processed", "lap_times")

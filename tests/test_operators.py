@@ -108,3 +108,16 @@ def test_history_versions(spark):
     with pytest.raises(changes.DuplicateKeyError):
         history.history_seed(spark.createDataFrame([(1, "a"), (1, "b")], s), ["k"], times[0])
     assert history.history_seed(spark.createDataFrame([(1, "a"), (1, "a")], s), ["k"], times[0]).count() == 1
+
+
+def test_rank_within_after_a_shuffle(spark):
+    # Rows arriving from a shuffle come in no fixed order, so range bounds drawn from a sample can
+    # differ between executions; the ranks must still match the window rank every time.
+    rnd = random.Random(3)
+    rows = [(rnd.choice([1970, 1971, None]), rnd.choice([None, 1, 2, 3, 4]), i) for i in range(300)]
+    base = spark.createDataFrame(rows, "g int, d int, id int").repartition(5).distinct()
+    order = [F.col("d").asc_nulls_last(), F.col("id").asc()]
+    want = {r.id: r.r for r in base.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    for _ in range(3):
+        ranked = rank_within(base, ["g"], order, "r", num_partitions=6)
+        assert {r.id: r.r for r in ranked.collect()} == want
