@@ -56,18 +56,21 @@ def finishing_order_rank(rows: DataFrame, race_col: str, node_col: str, position
     out_weight = cls.groupBy(node_col).agg(F.sum("ahead").cast("double").alias("w")).checkpoint()
     n = out_weight.count()
     scores = out_weight.select(node_col, F.lit(1.0 / n).alias("score")).checkpoint()
+    dangling = scores.join(out_weight, node_col).filter(F.col("w") == 0) \
+        .agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     behind = Window.partitionBy(race_col).orderBy("pos").rangeBetween(1, Window.unboundedFollowing)
     for _ in range(max_iterations):
-        sw = scores.join(out_weight, node_col)
-        dangling = sw.filter(F.col("w") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-        send = sw.select(node_col, F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(0.0).alias("x"))
+        send = scores.join(out_weight, node_col).select(
+            node_col, F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(0.0).alias("x"))
         received = cls.join(send, node_col).withColumn("recv", F.coalesce(F.sum("x").over(behind), F.lit(0.0))) \
             .groupBy(node_col).agg(F.sum("recv").alias("recv"))
         base = (1.0 - damping) / n + damping * dangling / n
         new = scores.select(node_col).join(received, node_col, "left").select(
             node_col, (F.lit(base) + F.lit(damping) * F.coalesce("recv", F.lit(0.0))).alias("score")).checkpoint()
-        delta = new.join(scores.withColumnRenamed("score", "old"), node_col) \
-            .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        # One pass gives both the change since the last round and the next round's dangling mass.
+        delta, dangling = new.join(scores.withColumnRenamed("score", "old"), node_col).join(out_weight, node_col) \
+            .agg(F.sum(F.abs(F.col("score") - F.col("old"))),
+                 F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("score"))), F.lit(0.0))).first()
         scores = new
         if delta < tol:
             break
