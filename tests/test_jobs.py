@@ -223,3 +223,34 @@ def test_ingest_batch_stops_at_the_failing_load(spark, data_dir):
     with pytest.raises(pipeline.LoadFailed, match="loading pit_stops failed"):
         pipeline.ingest_batch_into(spark, root, wh, "2021-03-21")
     assert wh.exists("processed", "results") and not wh.exists("processed", "lap_times")
+
+
+def test_replaying_a_delivery_changes_only_audit_stamps(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    wh = pipeline.new_warehouse(spark, "test-replay")
+    dates = pipeline.catch_up(spark, root, wh, refresh_marts=False)
+    before = {d: pipeline.stored(spark, wh, d).drop("ingestion_date").collect()
+              for d in ("results", "lap_times", "pit_stops", "qualifying")}
+    pipeline.load_group(spark, root, wh, [dates[len(dates) // 2]])
+    for d, rows in before.items():
+        after = pipeline.stored(spark, wh, d).drop("ingestion_date").collect()
+        assert sorted(map(tuple, after), key=repr) == sorted(map(tuple, rows), key=repr), d
+
+
+def test_rebuild_counts_equal_one_pass(spark, data_dir):
+    from pitlane.plans import marts
+    root = f"{data_dir}/sf0.001"
+    counts = {r.table_name: r.rows for r in pipeline.rebuild_from_scratch(spark, root).collect()}
+    for dataset in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying"):
+        assert counts[dataset] == processed(spark, root, dataset).count(), dataset
+    assert counts["race_results"] == marts.race_results(spark, root).count()
+    assert counts["driver_standings"] == marts.driver_standings(spark, root).count()
+    assert counts["constructor_standings"] == marts.constructor_standings(spark, root).count()
+    assert counts["calculated_race_results"] == marts.calculated_results_merge(spark, root).count()
+
+
+def test_ingest_batch_holds_every_delivery_up_to_it(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    report = {r.dataset: (r.delivery_rows, r.table_rows) for r in pipeline.ingest_batch(spark, root, "2021-03-28").collect()}
+    for dataset in ("results", "pit_stops", "lap_times", "qualifying"):
+        assert report[dataset][1] == processed(spark, root, dataset, up_to="2021-03-28").count(), dataset
