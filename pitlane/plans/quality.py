@@ -106,29 +106,31 @@ def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols) -> object:
 def validation_failures(spark: SparkSession, root: str, file_date: str, dataset: str) -> DataFrame:
     """One row per (fact row of delivery ``file_date``, failed rule) for one dataset.
 
-    Columns: the raw row's columns plus ``rule``; a row may fail several rules.
+    Columns: the raw row's columns plus ``rule``; a row may fail several rules. All rules are
+    evaluated in one pass over the delivery: reference checks are left joins to the dimension
+    ids, repeats number each copy of an identical row, and conflicts compare the smallest and
+    largest row of each merge key; the failed rules of a row are then exploded into rows.
     """
     rows = read_raw(spark, root, dataset, file_date=file_date)
     cols = rows.columns
-    parts = []
-    null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NULL_KEY_COLUMNS[dataset]])
-    parts.append(rows.filter(null_key).withColumn("rule", F.lit("null_key")))
+    keys = MERGE_KEY_COLUMNS[dataset]
+    rest = [c for c in cols if c not in keys]
+    flagged = rows
+    checks = [(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NULL_KEY_COLUMNS[dataset]]), "null_key")]
     for col, (dim, rule) in REFERENCES.items():
         if col not in cols:
             continue
-        ids = read_raw(spark, root, dim).select(F.col(col))
-        parts.append(rows.filter(F.col(col).isNotNull()).join(ids, col, "left_anti").select(*cols)
-                     .withColumn("rule", F.lit(rule)))
-    copies = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-    parts.append(copies.withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__n")))).select(*cols)
-                 .withColumn("rule", F.lit("repeated_row")))
-    keys = MERGE_KEY_COLUMNS[dataset]
-    rest = [c for c in cols if c not in keys]
-    spread = rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("__lo"), F.max(F.struct(*rest)).alias("__hi")) \
-        .filter(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(*keys)
-    parts.append(rows.join(spread, _null_safe_join_cond(rows, spread, keys), "left_semi")
-                 .withColumn("rule", F.lit("conflicting_key")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+        known = read_raw(spark, root, dim).select(F.col(col).alias(f"__known_{col}")).distinct()
+        flagged = flagged.join(known, flagged[col] == known[f"__known_{col}"], "left")
+        checks.append((F.col(col).isNotNull() & F.col(f"__known_{col}").isNull(), rule))
+    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
+    by_key = Window.partitionBy(*keys)
+    row = F.struct(*rest)
+    flagged = flagged.withColumns({"__copy": copy_no, "__lo": F.min(row).over(by_key), "__hi": F.max(row).over(by_key)})
+    checks.append((F.col("__copy") > 1, "repeated_row"))
+    checks.append((~F.col("__lo").eqNullSafe(F.col("__hi")), "conflicting_key"))
+    rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
+    return flagged.select(*cols, F.explode(rules).alias("rule"))
 
 
 def validate_delivery(spark: SparkSession, root: str, file_date: str = "2021-03-21") -> DataFrame:
