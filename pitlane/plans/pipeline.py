@@ -157,9 +157,15 @@ def ingest_batch_into(spark: SparkSession, root: str, wh: Warehouse, file_date:
 
 def ingest_batch(spark: SparkSession, root: str, file_date: str = "2021-03-28",
                  data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
-    """Load delivery ``file_date`` on top of tables that already hold every earlier delivery."""
+    """Load delivery ``file_date`` on top of tables that already hold every earlier delivery.
+
+    Earlier deliveries whose loads would fail are left out of the starting tables, as a catch-up
+    would have skipped them.
+    """
     wh = new_warehouse(spark, "ingest-batch")
-    earlier = [r.file_date for r in all_delivery_dates(spark, root).filter(F.col("file_date") < file_date).collect()]
+    failing = {r.file_date for r in failing_deliveries(spark, root).collect()}
+    earlier = [r.file_date for r in all_delivery_dates(spark, root).filter(F.col("file_date") < file_date).collect()
+               if r.file_date not in failing]
     clock = run_clock()
     if earlier:
         load_group(spark, root, wh, earlier, data_source, clock)
