@@ -124,3 +124,27 @@ def lap_results_consistency(spark: SparkSession, root: str, from_season: int = 1
         "milliseconds", lap_ms.alias("lap_ms"))
     return out.withColumns({"laps_match": F.col("laps") == F.col("lap_rows"),
                             "time_match": F.col("milliseconds") == F.col("lap_ms")})
+
+
+def stint_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and driver, each stint between pit stops: its number, first and last lap and length.
+
+    Stint 1 starts on lap 1; a stop on lap k ends a stint on lap k and the next starts on k + 1;
+    the last stint ends on the driver's last recorded lap. Stops are ordered by lap within a
+    (race, driver), a group bounded by that driver's stops; last laps come from a per-driver
+    aggregate of the lap times. Drivers with stops but no lap rows end their last stint at the
+    last stop.
+    """
+    stops = processed(spark, root, "pit_stops").filter(F.col("lap").isNotNull()) \
+        .groupBy("race_id", "driver_id", "lap").agg(F.count(F.lit(1)).alias("n")).select("race_id", "driver_id", "lap")
+    last = _laps(spark, root).groupBy("race_id", "driver_id").agg(F.max("lap").alias("last_lap"))
+    w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    ends = stops.withColumns({"stint": F.row_number().over(w), "start_lap": F.coalesce(F.lag("lap").over(w) + 1, F.lit(1))}) \
+        .select("race_id", "driver_id", "stint", "start_lap", F.col("lap").alias("end_lap"))
+    final = stops.groupBy("race_id", "driver_id").agg(F.max("lap").alias("stop_lap"), F.count(F.lit(1)).alias("stops")) \
+        .join(last, ["race_id", "driver_id"], "left") \
+        .filter(F.col("last_lap") > F.col("stop_lap")) \
+        .select("race_id", "driver_id", (F.col("stops") + 1).cast("int").alias("stint"),
+                (F.col("stop_lap") + 1).alias("start_lap"), F.col("last_lap").alias("end_lap"))
+    out = ends.unionByName(final)
+    return out.withColumn("laps", F.col("end_lap") - F.col("start_lap") + 1)

@@ -621,3 +621,22 @@ REFERENCE_SQL.update({
     "points_system_backtest": POINTS_SYSTEM_BACKTEST_SQL,
     "championship_progression": CHAMPIONSHIP_PROGRESSION_SQL,
 })
+
+STINT_LENGTHS_SQL = "WITH " + _LAP_CTES + """,
+stops AS (
+  SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap FROM (
+    SELECT DISTINCT ON (raceId, driverId, stop) raceId, driverId, stop, lap
+    FROM raw_pit_stops ORDER BY raceId, driverId, stop, file_date DESC) WHERE lap IS NOT NULL),
+ends AS (
+  SELECT race_id, driver_id, CAST(row_number() OVER w AS INTEGER) AS stint,
+         coalesce(lag(lap) OVER w + 1, 1) AS start_lap, lap AS end_lap
+  FROM stops WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY lap)),
+fin AS (
+  SELECT s.race_id, s.driver_id, CAST(count(*) + 1 AS INTEGER) AS stint, max(s.lap) + 1 AS start_lap,
+         any_value(l.last_lap) AS end_lap
+  FROM stops s LEFT JOIN (SELECT race_id, driver_id, max(lap) AS last_lap FROM laps GROUP BY ALL) l
+    USING (race_id, driver_id)
+  GROUP BY s.race_id, s.driver_id HAVING any_value(l.last_lap) > max(s.lap))
+SELECT *, end_lap - start_lap + 1 AS laps FROM (SELECT * FROM ends UNION ALL SELECT * FROM fin)"""
+
+REFERENCE_SQL["stint_lengths"] = STINT_LENGTHS_SQL
