@@ -8,7 +8,7 @@ chunk-total table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import first_per_key
@@ -148,3 +148,28 @@ def stint_lengths(spark: SparkSession, root: str) -> DataFrame:
                 (F.col("stop_lap") + 1).alias("start_lap"), F.col("last_lap").alias("end_lap"))
     out = ends.unionByName(final)
     return out.withColumn("laps", F.col("end_lap") - F.col("start_lap") + 1)
+
+
+# Qualifying times are text such as 1:31.553 (minutes, seconds, thousandths).
+LAP_TEXT = r"^(\d+):(\d{1,2})\.(\d{3})$"
+
+
+def lap_text_ms(text: Column) -> Column:
+    """Milliseconds of an ``m:ss.fff`` time text; NULL for empty, missing or malformed text."""
+    t = F.trim(text)
+    ms = (F.regexp_extract(t, LAP_TEXT, 1).cast("long") * 60000 + F.regexp_extract(t, LAP_TEXT, 2).cast("long") * 1000
+          + F.regexp_extract(t, LAP_TEXT, 3).cast("long"))
+    return F.when(t.rlike(LAP_TEXT), ms)
+
+
+def qualifying_gap_to_pole(spark: SparkSession, root: str) -> DataFrame:
+    """Per qualifying row: the best of its session times and the gap to the race's fastest.
+
+    The pole time is a window minimum over one race's qualifying rows, a group bounded by the
+    entry list. Rows without any readable time get NULL best and gap.
+    """
+    q = processed(spark, root, "qualifying")
+    best = F.least(lap_text_ms(F.col("q1")), lap_text_ms(F.col("q2")), lap_text_ms(F.col("q3")))
+    timed = q.select("qualify_id", "race_id", "driver_id", best.alias("best_ms"))
+    pole = F.min("best_ms").over(Window.partitionBy("race_id"))
+    return timed.withColumn("pole_ms", pole).withColumn("gap_ms", F.col("best_ms") - F.col("pole_ms"))

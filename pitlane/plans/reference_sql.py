@@ -640,3 +640,29 @@ fin AS (
 SELECT *, end_lap - start_lap + 1 AS laps FROM (SELECT * FROM ends UNION ALL SELECT * FROM fin)"""
 
 REFERENCE_SQL["stint_lengths"] = STINT_LENGTHS_SQL
+
+QUALIFYING_GAP_TO_POLE_SQL = """
+WITH q AS (
+  SELECT DISTINCT ON (qualifyId, raceId) qualifyId, raceId, driverId, q1, q2, q3
+  FROM raw_qualifying ORDER BY qualifyId, raceId, file_date DESC),
+t AS (
+  SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+         least(
+           CASE WHEN regexp_full_match(trim(q1), '(\\d+):(\\d{1,2})\\.(\\d{3})')
+                THEN CAST(regexp_extract(trim(q1), '(\\d+):', 1) AS BIGINT) * 60000
+                   + CAST(regexp_extract(trim(q1), ':(\\d{1,2})\\.', 1) AS BIGINT) * 1000
+                   + CAST(regexp_extract(trim(q1), '\\.(\\d{3})', 1) AS BIGINT) END,
+           CASE WHEN regexp_full_match(trim(q2), '(\\d+):(\\d{1,2})\\.(\\d{3})')
+                THEN CAST(regexp_extract(trim(q2), '(\\d+):', 1) AS BIGINT) * 60000
+                   + CAST(regexp_extract(trim(q2), ':(\\d{1,2})\\.', 1) AS BIGINT) * 1000
+                   + CAST(regexp_extract(trim(q2), '\\.(\\d{3})', 1) AS BIGINT) END,
+           CASE WHEN regexp_full_match(trim(q3), '(\\d+):(\\d{1,2})\\.(\\d{3})')
+                THEN CAST(regexp_extract(trim(q3), '(\\d+):', 1) AS BIGINT) * 60000
+                   + CAST(regexp_extract(trim(q3), ':(\\d{1,2})\\.', 1) AS BIGINT) * 1000
+                   + CAST(regexp_extract(trim(q3), '\\.(\\d{3})', 1) AS BIGINT) END) AS best_ms
+  FROM q)
+SELECT *, min(best_ms) OVER (PARTITION BY race_id) AS pole_ms,
+       best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms
+FROM t"""
+
+REFERENCE_SQL["qualifying_gap_to_pole"] = QUALIFYING_GAP_TO_POLE_SQL

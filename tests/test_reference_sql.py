@@ -70,12 +70,13 @@ QUERIES = {
     "points_system_backtest": analysis.points_system_backtest,
     "championship_progression": analysis.championship_progression,
     "stint_lengths": laps.stint_lengths,
+    "qualifying_gap_to_pole": laps.qualifying_gap_to_pole,
 }
 
 
 # Over the odd data these read lap times, pit stops or qualifying, whose deliveries hold
 # differing rows for one key: loading such a delivery must fail rather than pick a row.
-FAILS_ON_CONFLICTS = {"stint_lengths", "ingest_pit_stops", "ingest_qualifying", "fastest_lap_per_race", "circuit_lap_records", "lap_results_consistency", "ingest_lap_times", "driver_race_pace", "race_position_changes", "gap_to_leader",
+FAILS_ON_CONFLICTS = {"qualifying_gap_to_pole", "stint_lengths", "ingest_pit_stops", "ingest_qualifying", "fastest_lap_per_race", "circuit_lap_records", "lap_results_consistency", "ingest_lap_times", "driver_race_pace", "race_position_changes", "gap_to_leader",
                       "pit_stop_summary", "qualifying_vs_finish"}
 
 
