@@ -8,7 +8,8 @@ the rest, decides whether the remaining block is multiplied at all.
 
 Columns that thousands of near copies share would give millions of products with one outcome.
 Each such column is therefore first compared with a single document, the one most like the rest;
-pairs already in one group are skipped, and all pairs still in different groups are then compared.
+pairs already in one group are skipped, and members still in different groups are then compared in
+tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitlane.llm.components import components
 from pitlane.llm.shingles import shingle_sets
@@ -36,6 +38,9 @@ FREQUENT_TIMES, FREQUENT_LEAST = 3, 12
 #: Set on frequent shingles, which moves them to the end of the order.
 LATE = 1 << 62
 CHUNK = 1 << 14
+#: Members that a comparison tile takes from each of two parts of a crowd, on average, and columns
+#: of the incidence matrix that are multiplied at a time.
+TILE_ROWS, COLUMNS = 256, 4096
 ROWS = 256
 
 
@@ -162,6 +167,61 @@ def _links(pairs: DataFrame, block: DataFrame, source: DataFrame) -> DataFrame:
     return keep(joined.mapInArrow(run, "a bigint, b bigint"), "links")
 
 
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Shared shingles of every two sets: the product of their incidence matrix, in blocks of columns."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    kept = times[column] > 1
+    owner, column = owner[kept], (np.cumsum(times > 1) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        incidence = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        incidence[owner[first:last], column[first:last] - start] = 1
+        out += incidence @ incidence.T
+    return out.astype(np.int64)
+
+
+def _tiles(crowds: DataFrame) -> DataFrame:
+    """Crowd members dealt to tiles of bounded size, every two members meeting in at least one."""
+    parts = crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts"))
+    dealt = crowds.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.select("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "row", "label")
+
+
+def _links_in_crowds(crowds: DataFrame, block: DataFrame, source: DataFrame) -> DataFrame:
+    """Links that connect the members of each ``crowd`` across groups, by comparing all of them in tiles."""
+    tile = ["crowd", "low", "high"]
+
+    def reach(table: pa.Table) -> pa.Table:
+        n, label, last = (table.column(c).to_numpy() for c in ("n", "label", "last"))
+        firsts = [np.asarray(s) for s in table.column("first").to_pylist()]
+        rest = n - np.array([len(s) for s in firsts])
+        # Past the end of the first block that ends earlier, only its own rest can be shared.
+        most = np.minimum(_overlaps(firsts) + np.where(last[:, None] <= last, rest[:, None], rest), np.minimum(n[:, None], n))
+        near = (most >= _least_overlap(n.astype(np.int64)[:, None] + n)) & (label[:, None] != label)
+        return table.select([*tile, "row", "label", "key", "set_id"]).filter(pa.array(near.any(axis=1)))
+
+    def link(table: pa.Table) -> pa.Table:
+        row, label = (table.column(c).to_numpy() for c in ("row", "label"))
+        sets = [np.frombuffer(s, np.int64) for s in table.column("shingles").to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        near = (_overlaps(sets) >= _least_overlap(sizes[:, None] + sizes)) & (label[:, None] != label)
+        # One link for each two groups is enough.
+        i, j = np.nonzero(np.triu(near))
+        _, first = np.unique(np.stack([np.minimum(label[i], label[j]), np.maximum(label[i], label[j])]), axis=1, return_index=True)
+        return pa.table({"a": row[i[first]], "b": row[j[first]]})
+
+    members = _tiles(crowds).join(block.select("row", "key", "n", "set_id", "first", F.element_at("first", -1).alias("last")), "row")
+    fields = {f.name: f for f in members.schema}
+    near = keep(members.groupBy(*tile).applyInArrow(reach, T.StructType([fields[c] for c in (*tile, "row", "label", "key", "set_id")])), "members-in-reach")
+    sets = _full_sets(source, near.select("key"))
+    return keep(near.drop("key").join(sets, "set_id").groupBy(*tile).applyInArrow(link, "a bigint, b bigint").distinct(), "crowd-links")
+
+
 def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Labels after merging the groups that ``links`` connects."""
     ends = links
@@ -201,16 +261,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Of documents with equal sets one is compared.
     labels = _relabel(labels, _links(stars.groupBy("label", "b").agg(F.min("a").alias("a")).select("a", "b"), block, source))
 
+    # Whoever shares an open column shares its centre, so comparing within these crowds misses nobody.
     entries, several = open_columns()
-    left = keep(entries.join(several.select("shingle"), "shingle").join(block.select("row", "set_id"), "row")
-                .groupBy("shingle", "set_id").agg(F.min("row").alias("row"), F.max("label").alias("label"), F.max("n").alias("n"),
-                                                  F.max("place").alias("place")).drop("set_id"), "open-columns")
-    a, b = (left.select("shingle", *[F.col(c).alias(f"{end}_{c}") for c in ("row", "label", "n", "place")]) for end in "ab")
-    # The shorter document is on the left. What both have from this column on must suffice.
-    need = (F.col("a_n") + F.col("b_n")) * SIMILAR_PERCENT
-    reach = F.least(F.col("a_n") - F.col("a_place"), F.col("b_n") - F.col("b_place")) * (100 + SIMILAR_PERCENT)
-    rest = a.join(b, "shingle").filter((F.col("a_label") != F.col("b_label")) & (F.struct("a_n", "a_row") < F.struct("b_n", "b_row")) & (reach >= need))
-    labels = _relabel(labels, _links(rest.select(F.col("a_row").alias("a"), F.col("b_row").alias("b")).distinct(), block, source))
+    crowds = entries.join(several, "shingle").select(F.col("b").alias("crowd"), "row", "label").distinct()
+    labels = _relabel(labels, _links_in_crowds(crowds, block, source))
 
     groups = block.select("row", "key", "n").join(labels, "row")
     smallest = groups.groupBy("label").agg(F.min("key").alias("component_id"))
