@@ -40,7 +40,7 @@ LATE = 1 << 62
 CHUNK = 1 << 14
 #: Members that a comparison tile takes from each of two parts of a crowd, on average, and columns
 #: of the incidence matrix that are multiplied at a time.
-TILE_ROWS, COLUMNS = 256, 4096
+TILE_ROWS, COLUMNS = 768, 4096
 ROWS = 256
 
 
@@ -245,13 +245,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     same = block.filter("n > 0").groupBy("set_id").agg(F.min("row").alias("label"))
     labels = keep(block.select("row", "set_id").join(same, "set_id", "left").select("row", F.coalesce("label", "row").alias("label")), "labels")
 
-    columns = block.select("row", "n", F.posexplode("first").alias("place", "shingle"))
+    columns = block.select("row", F.posexplode("first").alias("place", "shingle"))
     shared = columns.groupBy("shingle").count().filter("count > 1").select("shingle")
     columns = keep(columns.join(shared, "shingle"), "shared-columns")
 
     def open_columns() -> tuple[DataFrame, DataFrame]:
         """The column entries with their groups' labels, one for each group and column, and the columns with several groups."""
-        entries = columns.join(labels, "row")
+        entries = keep(columns.join(labels.join(block.select("row", "n"), "row"), "row"), "column-entries")
         centre = F.min(F.struct((F.col("place") / F.col("n")).alias("at"), "row", "label")).alias("centre")
         several = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), centre).filter("low != high")
         return entries, several.select("shingle", F.col("centre.row").alias("b"), F.col("centre.label").alias("b_label"))
