@@ -215,7 +215,7 @@ def _links_in_crowds(crowds: DataFrame, block: DataFrame, source: DataFrame) ->
         _, first = np.unique(np.stack([np.minimum(label[i], label[j]), np.maximum(label[i], label[j])]), axis=1, return_index=True)
         return pa.table({"a": row[i[first]], "b": row[j[first]]})
 
-    members = _tiles(crowds).join(block.select("row", "key", "n", "set_id", "first", F.element_at("first", -1).alias("last")), "row")
+    members = _tiles(crowds).join(block.select("row", "key", "n", "set_id", "first", F.try_element_at("first", F.lit(-1)).alias("last")), "row")
     fields = {f.name: f for f in members.schema}
     near = keep(members.groupBy(*tile).applyInArrow(reach, T.StructType([fields[c] for c in (*tile, "row", "label", "key", "set_id")])), "members-in-reach")
     sets = _full_sets(source, near.select("key"))

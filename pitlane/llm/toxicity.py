@@ -64,6 +64,7 @@ class ToxicityModel:
 
     def __init__(self, labelled: list[tuple[str | None, int]]):
         self.id = uuid.uuid4().hex
+        labelled = sorted(labelled, key=lambda pair: pair[1])  # both halves get their share of each label
         train, calibrate = labelled[::2], labelled[1::2]
         texts = {label: [_split(t) for t, y in train if y == label] for label in (0, 1)}
         docs = {label: Counter(w for words in texts[label] for w in set(words)) for label in (0, 1)}
@@ -117,14 +118,14 @@ class ToxicityModel:
         return np.array([1.0, np.log1p(clear), np.log1p(100 * clear / n), np.tanh(float(cells @ self.weights) / 10), np.log1p(n) / 5])
 
     def _calibrate(self, labelled: list[tuple[str | None, int]]) -> None:
-        cells = np.array([self._cells(t) for t, _ in labelled]).reshape(len(labelled), -1)
+        cells = np.array([self._cells(t) for t, _ in labelled]).reshape(-1, LENGTHS * len(DIFFERENCES))
         y = np.array([label for _, label in labelled], dtype=float)
         toxic, ordinary = cells[y == 1].sum(axis=0), cells[y == 0].sum(axis=0)
         total, share = toxic + ordinary, toxic.sum() / max(toxic.sum() + ordinary.sum(), 1)
         share = min(max(share, 1e-6), 1 - 1e-6)
         # Log likelihood ratios, drawn towards none where a cell was seen rarely.
         self.weights = np.log((toxic + 2 * share) / (total + 2) / share) - np.log((ordinary + 2 * (1 - share)) / (total + 2) / (1 - share))
-        x = np.array([self._features(c) for c in cells]).reshape(len(cells), -1)
+        x = np.array([self._features(c) for c in cells]).reshape(-1, 5)
         self.logit = np.zeros(5)
         for _ in range(30):  # Newton steps of a logistic regression with a small ridge
             p = 1 / (1 + np.exp(-x @ self.logit)) if len(x) else np.zeros(0)
