@@ -7,15 +7,15 @@ of names at the position and one prefix length further on, until the prefix cove
 
 Neighbouring suffixes share almost all of their prefixes, so the first round only names a sample:
 in every passage the position with the least hash among the first ``HALF``. Equal passages choose equal
-positions, so a passage whose chosen position is unique is unique itself. In the second round,
-passages that surround equal neighbourhoods are settled together, and only those at the edges of
-repeated text are named one by one.
+positions, so a passage whose chosen position is unique is unique itself. In the second round the
+passages of one chosen position are named together, as an area; only at the edges of repeated
+text do areas differ, and there they are cut finer until single passages are named.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ HALF = PASSAGE // 2
 GRAM = 16
 #: Long texts are worked on in stretches of so many bytes.
 STRETCH = 1 << 19
+#: Passages that areas hold, from round to round, where larger areas differ.
+BLOCKS = (16, 1)
 ROWS = 64
 
 _random = np.random.default_rng(20240301)
@@ -106,7 +108,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chosen positions with a shared prefix, named by all the text that their passages cover."""
+    """The areas of chosen positions with a shared prefix."""
     for batch in _batches(batches):
         for number, text, shared in zip(batch.column("number").to_pylist(), batch.column("text").to_pylist(), batch.column("shared").to_pylist(), strict=True):
             for offset, s in stretches((text or "").encode()):
@@ -114,23 +116,36 @@ def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 prefix = s.prefixes(at)
                 some = np.isin(prefix, np.array(shared, np.int64))
                 at, first, last, prefix = at[some], first[some], last[some], prefix[some]
-                # Where the position lies within the neighbourhood is part of its name.
-                left, right = s.hash(first, at), s.hash(at, last + PASSAGE)
-                place = (at - first) * HALF + (last - at)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), number)), pa.array(first + offset), pa.array(last + offset),
-                                                  pa.array(prefix), pa.array(left ^ (place * 0x9E3779B97F4A7)), pa.array(right)],
-                                                 names=["number", "first", "last", "prefix", "left", "right"])
-
-
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages starting in the given ranges, named by the names of their two halves."""
-    for batch in _batches(batches):
-        for number, text, ranges in zip(batch.column("number").to_pylist(), batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-            wanted = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges])
-            for offset, s in stretches((text or "").encode()):
-                at = wanted[(wanted >= offset) & (wanted < offset + s.starts)] - offset
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), number)), pa.array(at + offset), pa.array(s.hash(at, at + HALF)),
-                                                  pa.array(s.hash(at + HALF, at + PASSAGE))], names=["number", "first", "left", "right"])
+                yield _named(number, offset, s, first, last, at, prefix)
+
+
+def _finer_areas(block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts the given areas into ``block`` starts each, counted from the chosen position, and names them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _batches(batches):
+            for number, text, ranges in zip(batch.column("number").to_pylist(), batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
+                first, last, at = (np.array([r[c] for r in ranges], dtype=np.int64) for c in ("first", "last", "at"))
+                for offset, s in stretches((text or "").encode()):
+                    some = (first >= offset) & (last < offset + s.starts)
+                    lo, hi, centre = first[some] - offset, last[some] - offset, at[some] - offset
+                    # Blocks lie at the same distance from the chosen position in every copy.
+                    nearest, furthest = (centre - hi) // block, (centre - lo) // block
+                    times = furthest - nearest + 1
+                    k = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - nearest, times)
+                    lo, hi, centre = (np.repeat(x, times) for x in (lo, hi, centre))
+                    lowest, highest = centre - (k + 1) * block + 1, centre - k * block
+                    # Every passage of the block contains the text between its highest start and its lowest end.
+                    crowd = s.hash(highest, lowest + PASSAGE) + k
+                    yield _named(number, offset, s, np.maximum(lo, lowest), np.minimum(hi, highest), centre, crowd)
+    return run
+
+
+def _named(number: int, offset: int, s: Stretch, first: np.ndarray, last: np.ndarray, at: np.ndarray, crowd: np.ndarray) -> pa.RecordBatch:
+    """Areas named by the pair of names of their first half passage and of all that follows in their passages."""
+    place = (at - first) * HALF + (last - first)
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), number)), pa.array(first + offset), pa.array(last + offset), pa.array(at + offset), pa.array(crowd),
+                                       pa.array(s.hash(first, first + HALF) ^ (place * 0x9E3779B97F4A7)), pa.array(s.hash(first + HALF, last + PASSAGE))],
+                                      names=["number", "first", "last", "at", "crowd", "left", "right"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +166,26 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("text_id"), pa.array(kept, pa.binary()), pa.array(removed, runs_type)], names=["text_id", "kept", "removed"])
 
 
+AREA = "number bigint, first bigint, last bigint, at bigint, crowd bigint, left bigint, right bigint"
+NAME = ["crowd", "left", "right"]
+
+
+def _repeated(areas: DataFrame) -> DataFrame:
+    """The areas that occur more than once."""
+    twice = areas.groupBy(*NAME).count().filter("count > 1").select(*NAME)
+    return keep(areas.join(twice, NAME).select("number", "first", "last"), "repeated-areas")
+
+
+def _open_ranges(areas: DataFrame) -> DataFrame:
+    """Per text the areas that may still share passages with a differing area: those that occur once, and one of each other."""
+    alike = areas.groupBy(*NAME).agg(F.count(F.lit(1)).alias("times"), F.min("number").alias("of"))
+    differing = alike.groupBy("crowd").agg(F.count(F.lit(1)).alias("names")).filter("names > 1").select("crowd")
+    # Within the text that stands for an area, its first occurrence is enough.
+    chosen = areas.join(alike.join(differing, "crowd", "left_semi"), NAME).filter("number = of") \
+        .groupBy("number", *NAME).agg(F.min(F.struct("first", "last", "at")).alias("range"))
+    return chosen.groupBy("number").agg(F.collect_list("range").alias("ranges"))
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Two tables: the rows (``key``, ``n_bytes``, ``text_id``, ``copies``) and the texts that lose something
     (``text_id``, ``kept`` bytes, ``removed`` runs of byte offsets).
@@ -172,23 +207,15 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     texts = keep(named.join(marked, "text_id").dropDuplicates(["text_id"]).select("text_id", "text", "shared")
                  .withColumn("number", F.monotonically_increasing_id()), "suspect-texts")
 
-    # Second round: equal neighbourhoods settle all their passages; one of each is compared further.
-    areas = keep(texts.select("number", "text", "shared").mapInArrow(
-        _neighbourhoods, "number bigint, first bigint, last bigint, prefix bigint, left bigint, right bigint"), "neighbourhoods")
-    name = ["prefix", "left", "right"]
-    alike = keep(areas.groupBy(*name).agg(F.count(F.lit(1)).alias("times"), F.min("number").alias("number"), F.min("first").alias("first")), "neighbourhood-names")
-    differing = alike.groupBy("prefix").agg(F.count(F.lit(1)).alias("names")).filter("names > 1").select("prefix")
-    repeated = areas.join(alike.filter("times > 1").select(*name), name).select("number", "first", "last")
-    open_areas = areas.join(alike.join(differing, "prefix", "left_semi").select(*name, F.col("number").alias("of"), "times"), name) \
-        .filter("times = 1 or number = of").select("number", "first", "last", "times", *name)
-    # Within the text that stands for a neighbourhood, its first occurrence is enough.
-    open_areas = open_areas.groupBy("number", *name).agg(F.min(F.struct("first", "last")).alias("range"))
-    ranges = open_areas.groupBy("number").agg(F.collect_list("range").alias("ranges"))
-    passages = keep(texts.select("number", "text").join(ranges, "number").mapInArrow(_passages, "number bigint, first bigint, left bigint, right bigint"), "passages")
-    twice = passages.groupBy("left", "right").count().filter("count > 1").select("left", "right")
-    single = passages.join(twice, ["left", "right"]).select("number", "first", F.col("first").alias("last"))
-
-    ranges = repeated.unionByName(single).groupBy("number").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    # Second round: equal areas settle all their passages at once; where areas differ, they are cut finer.
+    areas = keep(texts.select("number", "text", "shared").mapInArrow(_neighbourhoods, AREA), "areas")
+    repeated = _repeated(areas)
+    for block in BLOCKS:
+        ranges = _open_ranges(areas)
+        areas = keep(texts.select("number", "text").join(ranges, "number").mapInArrow(_finer_areas(block), AREA), "finer-areas")
+        repeated = repeated.unionByName(_repeated(areas))
+
+    ranges = repeated.groupBy("number").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     alone = copies.filter("copies = 1").select("text_id")
     cut = texts.select("number", "text_id", "text").join(ranges, "number").join(alone, "text_id", "left_semi").select("text_id", "text", "ranges") \
         .mapInArrow(_cut, "text_id binary, kept binary, removed array<struct<start: bigint, stop: bigint>>")
