@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pitlane.session import ensure_checkpoint_dir
 
 
-def components_by_membership(members: DataFrame, group_cols: list[str], node_col: str,
-                             max_iterations: int = 100) -> DataFrame:
+def components_by_membership(members: DataFrame, group_cols: list[str], node_col: str) -> DataFrame:
     """Connected components of nodes linked by sharing a group.
 
     ``members`` holds (group..., node) rows. Labels start as the node id; each round a group takes
@@ -25,7 +24,7 @@ def components_by_membership(members: DataFrame, group_cols: list[str], node_col
     ensure_checkpoint_dir(members.sparkSession)
     m = members.select(*group_cols, node_col).distinct().checkpoint()
     labels = m.select(node_col).distinct().withColumn("component", F.col(node_col)).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         group_label = m.join(labels, node_col).groupBy(*group_cols).agg(F.min("component").alias("g"))
         proposed = m.join(group_label, group_cols).groupBy(node_col).agg(F.min("g").alias("p"))
         new = labels.join(proposed, node_col, "left").select(
@@ -35,11 +34,10 @@ def components_by_membership(members: DataFrame, group_cols: list[str], node_col
         labels = new
         if not changed:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def finishing_order_rank(rows: DataFrame, race_col: str, node_col: str, position_col: str,
-                         damping: float = 0.85, tol: float = 1e-12, max_iterations: int = 500) -> DataFrame:
+                         damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Stationary vector of the random walk that follows "finished behind" edges.
 
     From driver b the walk moves to a driver a with probability proportional to w(b, a), the
@@ -59,7 +57,7 @@ def finishing_order_rank(rows: DataFrame, race_col: str, node_col: str, position
     dangling = scores.join(out_weight, node_col).filter(F.col("w") == 0) \
         .agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
     behind = Window.partitionBy(race_col).orderBy("pos").rangeBetween(1, Window.unboundedFollowing)
-    for _ in range(max_iterations):
+    while True:
         send = scores.join(out_weight, node_col).select(
             node_col, F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(0.0).alias("x"))
         received = cls.join(send, node_col).withColumn("recv", F.coalesce(F.sum("x").over(behind), F.lit(0.0))) \
@@ -72,6 +70,6 @@ def finishing_order_rank(rows: DataFrame, race_col: str, node_col: str, position
             .agg(F.sum(F.abs(F.col("score") - F.col("old"))),
                  F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("score"))), F.lit(0.0))).first()
         scores = new
+        # Every round shrinks the change by the damping, so this ends for any damping below 1.
         if delta < tol:
-            break
-    return scores
+            return scores

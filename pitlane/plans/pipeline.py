@@ -28,6 +28,7 @@ from pitlane.sources.schemas import DATASETS, FACTS, LOAD_ORDER
 from pitlane.sources.warehouse import Warehouse
 
 LEDGER = "_ledger"
+LOADS = "loaded_datasets"
 
 
 class LoadFailed(RuntimeError):
@@ -79,8 +80,9 @@ def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: Da
     """Merge cleaned, lineage-stamped delivery rows into a stored fact table.
 
     The first load creates the table. Later loads read only the race ranges the batch touches
-    (partition pruning through the semi join), let the batch win per key (the newest delivery
-    within it), and overwrite those partitions only.
+    (partition pruning through the semi join), keep the newest delivery's row per key, and
+    overwrite those partitions only. A delivery loaded again replaces its own rows, and one that
+    arrives late never undoes a newer one.
     """
     spec = DATASETS[dataset]
     schema = processed_schema(spark, dataset)
@@ -92,7 +94,7 @@ def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: Da
     touched = with_race_range(batch).select(STORAGE_PARTITION).distinct()
     old = in_partitions(target, touched, STORAGE_PARTITION).drop(STORAGE_PARTITION).withColumn("__src", F.lit(0))
     new = batch.select(*schema.fieldNames()).withColumn("__src", F.lit(1))
-    merged = latest_per_key(old.unionByName(new), spec.keys, ["__src", "file_date"]).drop("__src")
+    merged = latest_per_key(old.unionByName(new), spec.keys, ["file_date", "__src"]).drop("__src")
     wh.overwrite_partitions(with_race_range(merged), "processed", dataset, STORAGE_PARTITION)
 
 
@@ -159,16 +161,13 @@ def ingest_batch(spark: SparkSession, root: str, file_date: str = "2021-03-28",
                  data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
     """Load delivery ``file_date`` on top of tables that already hold every earlier delivery.
 
-    Earlier deliveries whose loads would fail are left out of the starting tables, as a catch-up
-    would have skipped them.
+    A dataset that an earlier delivery holds conflicting rows for lacks that delivery in the
+    starting tables, as a catch-up would have left it out.
     """
     wh = new_warehouse(spark, "ingest-batch")
-    failing = {r.file_date for r in failing_deliveries(spark, root).collect()}
-    earlier = [r.file_date for r in all_delivery_dates(spark, root).filter(F.col("file_date") < file_date).collect()
-               if r.file_date not in failing]
+    earlier = [r.file_date for r in all_delivery_dates(spark, root).filter(F.col("file_date") < file_date).collect()]
     clock = run_clock()
-    if earlier:
-        load_group(spark, root, wh, earlier, data_source, clock)
+    _load_sound(spark, root, wh, earlier, failing_loads(spark, root, earlier), data_source, clock)
     return ingest_batch_into(spark, root, wh, file_date, data_source, clock)
 
 
@@ -190,52 +189,65 @@ def completed_deliveries(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return wh.read("processed", LEDGER, schema)
 
 
-def failing_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Delivery dates whose load would fail: a fact dataset holds differing rows for one merge key."""
-    out = None
+def failing_loads(spark: SparkSession, root: str, file_dates: list[str], datasets=LOAD_ORDER) -> set[tuple[str, str]]:
+    """(dataset, delivery date) of the loads that would fail: the delivery holds differing rows for one merge key."""
+    failing = set()
     for dataset in ("pit_stops", "lap_times", "qualifying"):
+        if dataset not in datasets or not file_dates:
+            continue
         spec = DATASETS[dataset]
-        shaped = shape(spec, read_raw(spark, root, dataset))
+        shaped = shape(spec, read_raw(spark, root, dataset).filter(_in_group(file_dates)))
         rest = [c for c in shaped.columns if c not in ("file_date",) + spec.keys]
         bad = shaped.groupBy("file_date", *spec.keys).agg(F.min(F.struct(*rest)).alias("lo"),
                                                           F.max(F.struct(*rest)).alias("hi")) \
-            .filter(~F.col("lo").eqNullSafe(F.col("hi"))).select("file_date")
-        out = bad if out is None else out.unionByName(bad)
-    return out.distinct()
+            .filter(~F.col("lo").eqNullSafe(F.col("hi"))).select("file_date").distinct()
+        failing |= {(dataset, r.file_date) for r in bad.collect()}
+    return failing
 
 
-def catch_up(spark: SparkSession, root: str, wh: Warehouse, group_size: int | None = None,
-             max_deliveries: int | None = None, refresh_marts: bool = True,
-             data_source: str = DEFAULT_DATA_SOURCE, skip_failing: bool = True) -> list[str]:
+def _load_sound(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[str], failing: set[tuple[str, str]],
+                data_source: str, clock: datetime, datasets=LOAD_ORDER) -> None:
+    """Load the deliveries, leaving out only the datasets of a delivery whose own load would fail.
+
+    Each load is recorded, so that a delivery tried again loads just the datasets it still lacks.
+    """
+    schema = "dataset string, file_date string"
+    loaded = {tuple(r) for r in wh.read("processed", LOADS, spark.createDataFrame([], schema).schema).collect()} \
+        if wh.exists("processed", LOADS) else set()
+    for dataset in datasets:
+        sound = [d for d in file_dates if (dataset, d) not in failing | loaded]
+        if sound:
+            load_group(spark, root, wh, sound, data_source, clock, datasets=(dataset,))
+            wh.append(spark.createDataFrame([(dataset, d) for d in sound], schema), "processed", LOADS)
+
+
+def catch_up(spark: SparkSession, root: str, wh: Warehouse, group_size: int | None = None, refresh_marts: bool = True,
+             data_source: str = DEFAULT_DATA_SOURCE, datasets=LOAD_ORDER) -> list[str]:
     """Load every delivery not yet in the ledger, oldest first, ``group_size`` deliveries per commit.
 
-    ``max_deliveries`` stops early (as a crash would); the next call resumes where this stopped.
-    With ``skip_failing``, a delivery whose load would fail (differing rows for one key) is
-    recorded as skipped and loads nothing. Returns the delivery dates loaded by this call.
+    A dataset whose load would fail (differing rows for one key in the delivery) is left out while
+    the delivery's other datasets load; the delivery stays out of the ledger, so the next call tries it
+    again and picks up a corrected resend. Only ``datasets`` are checked and loaded. Returns the
+    delivery dates completed by this call.
     """
     done = completed_deliveries(spark, wh)
     pending = [r.file_date for r in all_delivery_dates(spark, root).join(done, "file_date", "left_anti")
                .orderBy("file_date").collect()]
-    if max_deliveries is not None:
-        pending = pending[:max_deliveries]
-    if skip_failing and pending:
-        failing = {r.file_date for r in failing_deliveries(spark, root).collect()}
-        skipped = [d for d in pending if d in failing]
-        if skipped:
-            ledger = spark.createDataFrame([(d, None) for d in skipped], "file_date string, completed_at timestamp")
-            wh.append(ledger, "processed", LEDGER)
-        pending = [d for d in pending if d not in failing]
+    failing = failing_loads(spark, root, pending, datasets)
+    incomplete = {d for _, d in failing}
     size = group_size or max(1, len(pending))
     loaded = []
     for i in range(0, len(pending), size):
         group = pending[i:i + size]
         clock = run_clock()
-        load_group(spark, root, wh, group, data_source, clock)
+        _load_sound(spark, root, wh, group, failing, data_source, clock, datasets)
         if refresh_marts:
             refresh_marts_for(spark, root, wh, group, clock)
-        ledger = spark.createDataFrame([(d, clock) for d in group], "file_date string, completed_at timestamp")
-        wh.append(ledger, "processed", LEDGER)
-        loaded += group
+        complete = [d for d in group if d not in incomplete]
+        if complete:
+            ledger = spark.createDataFrame([(d, clock) for d in complete], "file_date string, completed_at timestamp")
+            wh.append(ledger, "processed", LEDGER)
+        loaded += complete
     return loaded
 
 
@@ -245,7 +257,7 @@ def catch_up_deliveries(spark: SparkSession, root: str) -> DataFrame:
     catch_up(spark, root, wh, refresh_marts=False)
     names = {"results": "results_rows", "lap_times": "lap_rows", "pit_stops": "pit_stop_rows",
              "qualifying": "qualifying_rows"}
-    out = completed_deliveries(spark, wh).select("file_date")
+    out = all_delivery_dates(spark, root)
     for dataset, col in names.items():
         counts = read_raw(spark, root, dataset).groupBy("file_date").agg(F.count(F.lit(1)).alias(col))
         out = out.join(counts, "file_date", "left")
@@ -329,7 +341,7 @@ def standings_incremental(spark: SparkSession, root: str, group_size: int | None
     """Driver standings kept current season by season as deliveries arrive, with the delivery
     that last touched each season."""
     wh = new_warehouse(spark, "standings")
-    catch_up(spark, root, wh, group_size=group_size)
+    catch_up(spark, root, wh, group_size=group_size, datasets=("circuits", "races", "constructors", "drivers", "results"))
     return wh.read("presentation", "driver_standings").select(
         "race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank", "season_file_date")
 

@@ -10,6 +10,7 @@ merges, and gives the same table as replaying them one by one.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,21 +73,25 @@ def delivery_rows(spec: DatasetSpec, shaped: DataFrame) -> DataFrame:
 
 
 def fact_delivery_rows(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
-                       raw: DataFrame | None = None) -> DataFrame:
-    """The cleaned rows of every delivery up to ``up_to``, each stamped with its ``file_date``."""
-    spec = DATASETS[dataset]
+                       raw: DataFrame | None = None, every_column: bool = False) -> DataFrame:
+    """The cleaned rows of every delivery up to ``up_to``, each stamped with its ``file_date``.
+
+    ``every_column`` keeps the raw columns that the processed table leaves out.
+    """
+    spec = replace(DATASETS[dataset], drop=()) if every_column else DATASETS[dataset]
     raw = read_raw(spark, root, dataset, up_to=up_to) if raw is None else raw
     return delivery_rows(spec, shape(spec, raw))
 
 
-def delivery_writes(spark: SparkSession, root: str, dataset: str, up_to: str | None = None) -> DataFrame:
+def delivery_writes(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
+                    every_column: bool = False) -> DataFrame:
     """Rows each delivery writes into the fact table: its cleaned rows, one per merge key.
 
     When a delivery still holds two rows for one key after cleaning, the merge stores one of
     them (the largest row, as in the newest-wins merge), and only that one counts as written.
     """
     spec = DATASETS[dataset]
-    return latest_per_key(fact_delivery_rows(spark, root, dataset, up_to), [*spec.keys, "file_date"], [])
+    return latest_per_key(fact_delivery_rows(spark, root, dataset, up_to, every_column=every_column), [*spec.keys, "file_date"], [])
 
 
 def processed_fact(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,

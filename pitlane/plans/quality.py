@@ -51,7 +51,7 @@ def results_corrections_log(spark: SparkSession, root: str) -> DataFrame:
     Each delivery is compared with the row the previous delivery stored for the key; when one
     delivery carries two rows for a key, the one the merge stores is the one compared.
     """
-    rows = delivery_writes(spark, root, "results")
+    rows = delivery_writes(spark, root, "results", every_column=True)
     value_cols = [c for c in rows.columns if c not in ("file_date",) + LINEAGE]
     w = Window.partitionBy("result_id", "race_id").orderBy("file_date")
     prev = rows.select("result_id", "race_id", "file_date", "points", "position", "grid",

@@ -294,9 +294,9 @@ seq AS (
          lag(file_date) OVER w AS prev_file_date, lag(points) OVER w AS prev_points,
          lag(position) OVER w AS prev_position, lag(grid) OVER w AS prev_grid,
          row(driverId, constructorId, number, grid, position, positionText, positionOrder, points, laps, time,
-             milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed) AS v,
+             milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed, statusId) AS v,
          lag(row(driverId, constructorId, number, grid, position, positionText, positionOrder, points, laps, time,
-                 milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed)) OVER w AS pv
+                 milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed, statusId)) OVER w AS pv
   FROM written WINDOW w AS (PARTITION BY resultId, raceId ORDER BY file_date))
 SELECT result_id, race_id, file_date, prev_file_date, prev_points, points, prev_position, position, prev_grid, grid
 FROM seq WHERE prev_file_date IS NOT NULL AND v IS DISTINCT FROM pv"""

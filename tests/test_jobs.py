@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pitlane.plans import laps, pipeline, quality, ratings, tables
@@ -13,10 +14,22 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_incremental_catch_up_equals_one_pass(spark, data_dir):
+def test_incremental_catch_up_equals_one_pass(spark, data_dir, monkeypatch):
     root = f"{data_dir}/sf0.001"
     wh = pipeline.new_warehouse(spark, "test-catch-up")
-    first = pipeline.catch_up(spark, root, wh, group_size=2, max_deliveries=3, refresh_marts=False)
+    load, calls = pipeline.load_group, []
+
+    def stop_in_the_second_group(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 12:
+            raise RuntimeError("stopped")
+        load(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(pipeline, "load_group", stop_in_the_second_group)
+        pipeline.catch_up(spark, root, wh, group_size=2, refresh_marts=False)
+    first = sorted(r.file_date for r in pipeline.completed_deliveries(spark, wh).collect())
+    assert len(first) == 2
     rest = pipeline.catch_up(spark, root, wh, group_size=4, refresh_marts=False)
     all_dates = [r.file_date for r in pipeline.all_delivery_dates(spark, root).collect()]
     assert first + rest == all_dates
@@ -164,14 +177,25 @@ def test_quarantine_then_load_passing_rows(spark, data_dir):
     assert laps_held.groupBy("race_id", "driver_id", "lap").count().filter(F.col("count") > 1).count() == 0
 
 
-def test_catch_up_skips_failing_deliveries(spark, data_dir):
-    root = f"{data_dir}/odd"
-    wh = pipeline.new_warehouse(spark, "test-skip")
-    loaded = pipeline.catch_up(spark, root, wh, refresh_marts=False)
-    failing = {r.file_date for r in pipeline.failing_deliveries(spark, root).collect()}
-    assert failing and not failing & set(loaded)
-    ledger = pipeline.completed_deliveries(spark, wh)
-    assert {r.file_date for r in ledger.filter(F.col("completed_at").isNull()).collect()} == failing
+def test_corrected_resend_of_a_failed_delivery_loads(spark, data_dir, tmp_path):
+    root, wh = f"{data_dir}/odd", pipeline.new_warehouse(spark, "test-resend")
+    dates = [r.file_date for r in pipeline.all_delivery_dates(spark, root).collect()]
+    failed = {d for _, d in pipeline.failing_loads(spark, root, dates)}
+    done = pipeline.catch_up(spark, root, wh, refresh_marts=False)
+    assert failed and sorted(failed | set(done)) == dates and not failed & set(done)
+    # A conflict in one dataset keeps no other dataset of its delivery out.
+    assert _same(pipeline.stored(spark, wh, "results").drop("ingestion_date"), processed(spark, root, "results").drop("ingestion_date"))
+
+    keys = {"lap_times": ["raceId", "driverId", "lap"], "pit_stops": ["raceId", "driverId", "stop"], "qualifying": ["qualifyId", "raceId"]}
+    for name in ("circuits", "races", "constructors", "drivers", "results", *keys):
+        raw = spark.read.parquet(f"{root}/raw_{name}.parquet")
+        if name in keys:
+            raw = raw.dropDuplicates(["file_date", *keys[name]])
+        raw.write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    assert set(pipeline.catch_up(spark, str(tmp_path), wh, refresh_marts=False)) == failed
+    for dataset in ("lap_times", "pit_stops", "qualifying"):
+        held, want = pipeline.stored(spark, wh, dataset), processed(spark, str(tmp_path), dataset)
+        assert held.count() == want.count(), dataset
 
 
 def test_raw_tables_count_every_delivery(spark, data_dir):
@@ -217,7 +241,6 @@ def test_queries_over_a_warehouse_read_stored_layers(spark, data_dir):
 
 
 def test_ingest_batch_stops_at_the_failing_load(spark, data_dir):
-    import pytest
     root = f"{data_dir}/odd"
     wh = pipeline.new_warehouse(spark, "test-stop")
     with pytest.raises(pipeline.LoadFailed, match="loading pit_stops failed"):

@@ -80,17 +80,14 @@ FAILS_ON_CONFLICTS = {"qualifying_gap_to_pole", "stint_lengths", "ingest_pit_sto
                       "pit_stop_summary", "qualifying_vs_finish"}
 
 
-# The pipeline skips a delivery whose load would fail, so over the odd data its stored marts
-# hold fewer deliveries than the one-pass statement; the skip itself is tested in test_jobs.
-SKIPS_FAILING_DELIVERIES = {"standings_incremental"}
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_sql(spark, data_dir, scale, name):
     root = f"{data_dir}/{scale}"
-    if scale == "odd" and name in SKIPS_FAILING_DELIVERIES:
-        assert QUERIES[name](spark, root).count() >= 0
+    if scale == "odd" and name == "standings_incremental":
+        # Conflicting lap times must not keep any result out of the standings.
+        got, want = QUERIES[name](spark, root).drop("season_file_date"), QUERIES["driver_standings"](spark, root)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
         return
     if scale == "odd" and name in FAILS_ON_CONFLICTS:
         with pytest.raises(Exception, match="differing rows for key"):
