@@ -19,10 +19,13 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
     The rows are computed once however often they are used, generated ids stay fixed, and a lost
-    executor takes nothing with it.
+    executor takes nothing with it. Executors delete the shuffle files behind a plan once the
+    driver's JVM has collected it, which a driver with free memory puts off; asking for it here
+    keeps the disk of a long job to what one step needs.
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
