@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.llm.components import components
-from pitlane.llm.shingles import shingle_sets
+from pitlane.llm.shingles import mix, shingle_sets
 from pitlane.llm.tables import keep, read_corpus
 
 #: Least similarity, in percent.
@@ -57,7 +57,8 @@ def _frequent(source: DataFrame) -> np.ndarray:
         counts = np.zeros(COUNTERS, dtype=np.int32)
         for _, sets in _texts(batches):
             seen = np.concatenate(sets)
-            counts += np.bincount(seen[seen < COUNTED] % COUNTERS, minlength=COUNTERS).astype(np.int32)
+            counter, times = np.unique(seen[seen < COUNTED] % COUNTERS, return_counts=True)
+            counts[counter] += times.astype(np.int32)
         yield from _chunks(dict(enumerate(counts.reshape(-1, CHUNK))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,25 +169,36 @@ def _links(pairs: DataFrame, block: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Shared shingles of every two sets: the product of their incidence matrix, in blocks of columns."""
+    """Shared shingles of every two sets: the product of their incidence matrix, in blocks of columns.
+
+    Near copies have most shingles in common, so many columns are equal; those are multiplied once, by their number.
+    """
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    kept = times[column] > 1
-    owner, column = owner[kept], (np.cumsum(times > 1) - 1)[column[kept]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
     out = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        first, last = np.searchsorted(column, [start, start + COLUMNS])
-        incidence = np.zeros((len(sets), COLUMNS), dtype=np.float32)
-        incidence[owner[first:last], column[first:last] - start] = 1
-        out += incidence @ incidence.T
+    # A set shares all of itself with itself; other columns with one owner add nothing.
+    np.fill_diagonal(out, np.bincount(owner[times[column] == 1], minlength=len(sets)))
+    owner = owner[np.argsort(column, kind="stable")]
+    starts = np.cumsum(times) - times
+    if not len(starts):
+        return out.astype(np.int64)
+    owners = np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), starts)
+    _, chosen, alike = np.unique(np.where(times > 1, owners, np.uint64(0)), return_index=True, return_counts=True)
+    alike, chosen = alike[times[chosen] > 1], chosen[times[chosen] > 1]
+    for start in range(0, len(chosen), COLUMNS):
+        some = chosen[start:start + COLUMNS]
+        place = np.repeat(np.arange(len(some)), times[some])
+        entry = np.arange(len(place)) - np.repeat(np.cumsum(times[some]) - times[some], times[some]) + np.repeat(starts[some], times[some])
+        incidence = np.zeros((len(sets), len(some)), dtype=np.float32)
+        incidence[owner[entry], place] = 1
+        out += (incidence * alike[start:start + COLUMNS].astype(np.float32)) @ incidence.T
     return out.astype(np.int64)
 
 
 def _tiles(crowds: DataFrame) -> DataFrame:
-    """Crowd members dealt to tiles of bounded size, every two members meeting in at least one."""
-    parts = crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts"))
+    """Members of crowds with several groups dealt to tiles of bounded size, every two members meeting in at least one."""
+    parts = crowds.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts"), F.min("label").alias("low"), F.max("label").alias("high")) \
+        .filter("low != high").select("crowd", "parts")
     dealt = crowds.join(parts, "crowd").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts"))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return dealt.select("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "row", "label")
@@ -198,8 +210,10 @@ def _links_in_crowds(crowds: DataFrame, block: DataFrame, source: DataFrame) ->
 
     def reach(table: pa.Table) -> pa.Table:
         n, label, last = (table.column(c).to_numpy() for c in ("n", "label", "last"))
-        firsts = [np.asarray(s) for s in table.column("first").to_pylist()]
-        rest = n - np.array([len(s) for s in firsts])
+        lists = table.column("first").combine_chunks()
+        lengths = lists.value_lengths().to_numpy()
+        firsts = np.split(lists.flatten().to_numpy(), np.cumsum(lengths)[:-1])
+        rest = n - lengths
         # Past the end of the first block that ends earlier, only its own rest can be shared.
         most = np.minimum(_overlaps(firsts) + np.where(last[:, None] <= last, rest[:, None], rest), np.minimum(n[:, None], n))
         near = (most >= _least_overlap(n.astype(np.int64)[:, None] + n)) & (label[:, None] != label)
@@ -262,8 +276,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     labels = _relabel(labels, _links(stars.groupBy("label", "b").agg(F.min("a").alias("a")).select("a", "b"), block, source))
 
     # Whoever shares an open column shares its centre, so comparing within these crowds misses nobody.
+    # The centre does not depend on the labels: it has been compared with them all and can stay out.
     entries, several = open_columns()
-    crowds = entries.join(several, "shingle").select(F.col("b").alias("crowd"), "row", "label").distinct()
+    crowds = entries.join(several, "shingle").filter("row != b").select(F.col("b").alias("crowd"), "row", "label").distinct()
     labels = _relabel(labels, _links_in_crowds(crowds, block, source))
 
     groups = block.select("row", "key", "n").join(labels, "row")

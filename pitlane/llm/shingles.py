@@ -18,7 +18,7 @@ _OF_PLACE = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -48,19 +48,19 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     lengths = ends - starts
     place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     values = _OF_BYTE[data[~broken]] * _powers(int(lengths.max()))[place]
-    words = _mix(np.add.reduceat(values, np.cumsum(lengths) - lengths))
+    words = mix(np.add.reduceat(values, np.cumsum(lengths) - lengths))
     limits = np.searchsorted(starts, np.cumsum([1] + [len(p) + 1 for p in parts]))
     sequences = np.zeros(max(len(words) - SHINGLE_WORDS + 1, 0), dtype=np.uint64)
     for k in range(SHINGLE_WORDS):
         sequences += words[k:k + len(sequences)] * _OF_PLACE[k]
-    hashes = (_mix(sequences) >> np.uint64(2)).astype(np.int64)
+    hashes = (mix(sequences) >> np.uint64(2)).astype(np.int64)
     out = []
     for first, last in zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True):
         n = last - first
         if n >= SHINGLE_WORDS:
             out.append(np.unique(hashes[first:last - SHINGLE_WORDS + 1]))
         elif n:
-            short = _mix((words[first:last] * _OF_PLACE[:n]).sum(dtype=np.uint64, keepdims=True) + np.uint64(n))
+            short = mix((words[first:last] * _OF_PLACE[:n]).sum(dtype=np.uint64, keepdims=True) + np.uint64(n))
             out.append((short >> np.uint64(2)).astype(np.int64))
         else:
             out.append(np.zeros(0, dtype=np.int64))
