@@ -82,21 +82,24 @@ def history_record(history: DataFrame, new_state: DataFrame, keys, version: int,
     return closed_before.select(*cols).unionByName(cur_rows.select(*cols)).unionByName(opened.select(*cols))
 
 
-def _check_retained(history: DataFrame, col: str, value, floor) -> None:
+def _check_retained(history: DataFrame, unit: str, value) -> None:
+    """Fail when ``history`` was pruned past ``value``, a version or an ISO time."""
+    floor = history.schema["valid_from"].metadata.get(f"retained_{unit}")
     if floor is not None and value < floor:
-        raise HistoryRangeError(f"{col} {value} is older than the retained history (from {floor})")
+        raise HistoryRangeError(f"{unit} {value} is older than the retained history (from {floor})")
 
 
-def as_of_version(history: DataFrame, version: int, retained_from: int | None = None) -> DataFrame:
-    """The state recorded at ``version``. ``retained_from`` is the oldest version still complete."""
-    _check_retained(history, "version", version, retained_from)
+def as_of_version(history: DataFrame, version: int) -> DataFrame:
+    """The state recorded at ``version``; a HistoryRangeError when pruning removed rows of it."""
+    _check_retained(history, "version", version)
     cond = (F.col("from_version") <= version) & (F.col("to_version").isNull() | (F.lit(version) < F.col("to_version")))
     return history.filter(cond).drop(*HISTORY_COLUMNS)
 
 
-def as_of_time(history: DataFrame, ts: datetime, retained_from: datetime | None = None) -> DataFrame:
-    """The state of the latest version committed at or before ``ts`` (empty before the first)."""
-    _check_retained(history, "time", ts, retained_from)
+def as_of_time(history: DataFrame, ts: datetime) -> DataFrame:
+    """The state of the latest version committed at or before ``ts`` (empty before the first); a
+    HistoryRangeError for times before the last pruning's cutoff."""
+    _check_retained(history, "time", ts.isoformat(timespec="microseconds"))
     t = F.lit(ts).cast("timestamp")
     cond = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     return history.filter(cond).drop(*HISTORY_COLUMNS)
@@ -130,6 +133,17 @@ def restore_rows(history: DataFrame, current_version: int, from_version: int, ke
 
 
 def prune(history: DataFrame, cutoff: datetime) -> DataFrame:
-    """Drop rows closed at or before ``cutoff``; the current rows (valid_to NULL) all stay."""
+    """Drop rows closed at or before ``cutoff``; the current rows (valid_to NULL) all stay.
+
+    What is still complete is noted in the metadata of ``valid_from``, which Parquet keeps, so
+    later reads of an older state fail instead of returning part of it.
+    """
     t = F.lit(cutoff).cast("timestamp")
-    return history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > t))
+    noted = dict(history.schema["valid_from"].metadata)
+    time = cutoff.isoformat(timespec="microseconds")
+    noted["retained_time"] = max(time, noted.get("retained_time", time))
+    # A version is complete once every dropped row was closed by it or before.
+    closed = history.filter(F.col("valid_to") <= t).agg(F.max("to_version")).first()[0]
+    if closed is not None:
+        noted["retained_version"] = max(closed, noted.get("retained_version", closed))
+    return history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > t)).withMetadata("valid_from", noted)

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("processed", "presentation")
@@ -56,7 +57,7 @@ class Warehouse:
         if staged:
             df = self.stage(df, table)
         if partition:
-            df = df.repartition(partition)
+            df = _by_partition(df, partition)
         writer = df.write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(partition)
@@ -67,8 +68,7 @@ class Warehouse:
         """Replace only the partitions present in ``df``; create the table when missing."""
         if staged:
             df = self.stage(df, table)
-        # One task per partition value, so each partition gets one file rather than one per task.
-        (df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_by_partition(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(layer, table)))
 
     def append(self, df: DataFrame, layer: str, table: str, partition: str | None = None) -> None:
@@ -78,6 +78,12 @@ class Warehouse:
         writer.parquet(self.path(layer, table))
 
 
+def _by_partition(df: DataFrame, partition: str) -> DataFrame:
+    """Rows of a partition value brought together, so that it gets few files; adaptive execution splits a
+    value with more rows than one task should write."""
+    return df.hint("rebalance", F.col(partition))
+
+
 def stored_layer_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
     """The stored table ``<root>/<layer>/<table>`` when ``root`` is a warehouse holding it, else None.
 

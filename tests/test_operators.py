@@ -81,7 +81,7 @@ def test_insert_missing_update_delete(spark):
     assert kept == [1, 3]
 
 
-def test_history_versions(spark):
+def test_history_versions(spark, tmp_path):
     s = "k int, v string"
     v1 = spark.createDataFrame([(1, "a"), (2, "b")], s)
     v2 = spark.createDataFrame([(1, "a"), (2, "B"), (3, "c")], s)
@@ -103,8 +103,16 @@ def test_history_versions(spark):
     assert sorted((r.k, r.v) for r in restored.collect()) == [(1, "a"), (2, "B"), (3, None)]
     pruned = history.prune(h, datetime(2021, 1, 2))
     assert pruned.filter(F.col("valid_to").isNull()).drop(*history.HISTORY_COLUMNS).exceptAll(v3).count() == 0
-    with pytest.raises(history.HistoryRangeError):
-        history.as_of_version(pruned, 1, retained_from=2)
+    # Stored, read back and recorded on, a pruned history still knows where it begins.
+    pruned.write.parquet(str(tmp_path / "history"))
+    later = history.history_record(spark.read.parquet(str(tmp_path / "history")), v1, ["k"], 4, datetime(2021, 1, 4))
+    for left in (pruned, later):
+        assert history.as_of_version(left, 2).exceptAll(v2).count() == 0 and history.as_of_version(left, 2).count() == 3
+        assert history.as_of_time(left, datetime(2021, 1, 2)).count() == 3
+        with pytest.raises(history.HistoryRangeError):
+            history.as_of_version(left, 1)
+        with pytest.raises(history.HistoryRangeError):
+            history.as_of_time(left, datetime(2021, 1, 1, 23))
     with pytest.raises(changes.DuplicateKeyError):
         history.history_seed(spark.createDataFrame([(1, "a"), (1, "b")], s), ["k"], times[0])
     assert history.history_seed(spark.createDataFrame([(1, "a"), (1, "a")], s), ["k"], times[0]).count() == 1

@@ -5,6 +5,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitlane.plans import analysis, laps, marts, pipeline, quality, ratings
 
@@ -52,3 +53,17 @@ def test_season_filter_prunes_stored_partitions(spark, data_dir):
     pipeline.catch_up(spark, root, wh)
     plan = plan_text(analysis.season_totals(spark, wh.root, 2020))
     assert "PartitionFilters: [isnotnull(race_year" in plan and "= 2020)" in plan
+
+
+def test_partition_with_most_rows_is_written_by_several_tasks(spark):
+    wh = pipeline.new_warehouse(spark, "test-hot-partition")
+    rows = spark.range(0, 400_000, 1, 8).select("id", F.xxhash64("id").alias("value"), F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(7).alias("part"))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(advisory, "512k")
+    try:
+        wh.overwrite(rows, "processed", "skewed", "part")
+    finally:
+        spark.conf.unset(advisory)
+    stored = wh.read("processed", "skewed").withColumn("file", F.input_file_name())
+    files = {r.part: r.files for r in stored.groupBy("part").agg(F.countDistinct("file").alias("files")).collect()}
+    assert stored.count() == 400_000 and files[7] > 1 and min(files.values()) == 1
