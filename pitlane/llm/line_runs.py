@@ -1,53 +1,66 @@
 """Removing repeated runs of lines, keeping the first copy of each.
 
 Lines become integers, so a document is a sequence of line ids and equal runs of lines are equal
-prefixes of its suffixes. Prefix doubling names every suffix by its first line, then by pairs of
-names at growing offsets; a suffix whose name nobody shares drops out. Once the names cover
-``RUN_LINES`` lines, overlapping suffixes that have an earlier copy join up to the maximal repeated
-runs, the intervals of long common prefixes in the suffix array, and those runs are deleted.
+prefixes of its suffixes. Every suffix is named by its first line, then by pairs of names that cover
+one line more each time, up to ``RUN_LINES``; a suffix whose name nobody shares drops out. A prefix
+counts as a run once it has that many lines or holds ``RUN_WORDS`` words, so a passage on a single
+line is found too. Overlapping runs that have an earlier copy join up to the maximal repeated runs,
+the intervals of long common prefixes in the suffix array, and those are deleted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.naming import sorted_names
-from pitlane.llm.tables import keep, read_corpus
+from pitlane.llm.tables import WORD_BREAKS, keep, read_corpus
 
-#: Lines in the shortest run that is removed.
+#: A repeated run is removed from so many lines on, or with fewer lines from so many words on.
 RUN_LINES = 3
+RUN_WORDS = 50
 #: What identifies a line: its document (key and text, as keys may repeat) and its number.
 DOCUMENT = ["missing", "key", "text_id"]
 PLACE = [*DOCUMENT, "line"]
 
 
-def _shared_names(suffixes: DataFrame, columns: list[str]) -> DataFrame:
-    """Suffixes whose ``columns`` occur more than once, with one integer ``name`` for them."""
+def _shared_names(suffixes: DataFrame) -> DataFrame:
+    """Suffixes whose ``left`` and ``right`` occur more than once, with one integer ``name`` for them."""
+    columns = ["left", "right"]
     shared = suffixes.groupBy(*columns).count().filter("count > 1")
-    return keep(suffixes.join(sorted_names(shared, columns, "named"), columns).select(*PLACE, F.col("named").alias("name")), "named-suffixes")
+    named = suffixes.join(sorted_names(shared, columns, "named"), columns)
+    return keep(named.select(*PLACE, F.col("named").alias("name"), "line_words", "words"), "named-suffixes")
+
 
+def _later_copies(suffixes: DataFrame, span: int) -> DataFrame:
+    """Where runs of ``span`` lines start and stop that have an earlier copy."""
+    first = suffixes.groupBy("name").agg(F.min(F.struct(*PLACE)).alias("first"))
+    return suffixes.join(first, "name").filter(F.struct(*PLACE) != F.col("first")).select(*PLACE, (F.col("line") + span).alias("stop"))
 
-def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_lines: int = RUN_LINES) -> DataFrame:
+
+def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """Per document with repeated runs their line ranges ``runs`` (``start``, ``stop`` exclusive), first copies excluded.
 
     Documents are ordered by key (NULL last), then lines by number. Documents are given by
     ``missing``, ``key`` and ``text_id``; a fully repeated row is the same document again.
     """
     lines = _documents(docs, key, text).select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    suffixes = keep(lines.select(*PLACE, F.xxhash64("content").alias("left"), F.xxhash64(F.lit(1), "content").alias("right")), "line-ids")
-    suffixes, span = _shared_names(suffixes, ["left", "right"]), 1
-    while span < run_lines:
-        step = min(span, run_lines - span)
-        following = suffixes.select(*DOCUMENT, (F.col("line") - step).alias("line"), F.col("name").alias("right"))
-        suffixes, span = _shared_names(suffixes.withColumnRenamed("name", "left").join(following, PLACE), ["left", "right"]), span + step
-    first = suffixes.groupBy("name").agg(F.min(F.struct(*PLACE)).alias("first"))
-    later = suffixes.join(first, "name").filter(F.struct(*PLACE) != F.col("first")).select(*PLACE).distinct()
-    # Overlapping or touching suffixes belong to one run.
+    words = F.regexp_count("content", F.lit(f"[^{WORD_BREAKS}]+"))
+    suffixes = _shared_names(keep(lines.select(*PLACE, F.xxhash64("content").alias("left"), F.xxhash64(F.lit(1), "content").alias("right"),
+                                               words.alias("line_words"), words.alias("words")), "line-ids"))
+    later = []
+    for span in range(1, run_lines):
+        later.append(_later_copies(suffixes.filter(F.col("words") >= run_words), span))
+        following = suffixes.select(*DOCUMENT, (F.col("line") - 1).alias("line"), F.col("name").alias("right"), F.col("words").alias("more"))
+        suffixes = _shared_names(suffixes.withColumnRenamed("name", "left").join(following, PLACE).withColumn("words", F.col("line_words") + F.col("more")))
+    copies = reduce(DataFrame.union, later, _later_copies(suffixes, run_lines)).groupBy(*PLACE).agg(F.max("stop").alias("stop"))
+    # Overlapping or touching copies belong to one run.
     by_line = Window.partitionBy(*DOCUMENT).orderBy("line")
-    begins = (F.col("line") - F.lag("line", 1, -run_lines - 1).over(by_line) > run_lines).cast("int")
-    runs = later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(by_line)) \
-        .groupBy(*DOCUMENT, "run").agg(F.min("line").alias("start"), (F.max("line") + run_lines).alias("stop"))
+    reached = F.max("stop").over(by_line.rowsBetween(Window.unboundedPreceding, -1))
+    runs = copies.withColumn("begins", F.coalesce(F.col("line") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("begins").over(by_line)) \
+        .groupBy(*DOCUMENT, "run").agg(F.min("line").alias("start"), F.max("stop").alias("stop"))
     return runs.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
 
 
@@ -58,12 +71,12 @@ def _documents(docs: DataFrame, key: str, text: str) -> DataFrame:
                        F.xxhash64(content).alias("text_id"), content.alias("text"))
 
 
-def remove_line_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_lines: int = RUN_LINES) -> DataFrame:
+def remove_line_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """``key``, ``text`` without its repeated runs of lines, ``n_lines`` before, and the removed ``runs``.
 
     One row per input row. NULL counts as an empty text, which is one empty line.
     """
-    runs = keep(repeated_runs(docs, key, text, run_lines), "line-runs")
+    runs = keep(repeated_runs(docs, key, text, run_lines, run_words), "line-runs")
     joined = _documents(docs, key, text).join(runs, DOCUMENT, "left").withColumn("lines", F.split("text", "\n"))
 
     def stays(_: Column, i: Column) -> Column:
