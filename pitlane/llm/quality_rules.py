@@ -3,8 +3,10 @@
 Each document gets counts of words, symbols, repeated lines and repeated passages. Quantile
 sketches (KLL) of the resulting rates are built per language and source and merged upwards, a
 source with few documents borrowing the sketch of its language. From them come the thresholds: a
-rate is out of line when it lies far above the bulk of comparable documents. The thresholds are
-joined back and decide, after a short fixed base rule, which documents stay.
+rate is out of line when it lies far above the bulk of comparable documents. How far is read off
+their lower half, which bad documents do not stretch, and no source may go further than its
+language and the corpus do, so a mostly bad source does not set its own standard. The thresholds
+are joined back and decide, after a short fixed base rule, which documents stay.
 
 Everything is DataFrame expressions; a document is measured within its own row.
 """
@@ -23,8 +25,10 @@ MOST_REPEATED_PERCENT = 30
 #: Rates that are compared, each with the least distance from the median that counts as out of
 #: line. It keeps a source whose documents are all alike from rejecting harmless differences.
 RATES = {"symbol_rate": 0.05, "dup_line_rate": 0.5, "repeat_rate": 0.3, "shout_rate": 0.3}
-#: How many interquartile ranges above the upper quartile a rate may lie.
-RANGES_ABOVE = 3.0
+#: How many times the distance from the lower quartile to the median a rate may lie above the middle.
+RANGES_ABOVE = 7.0
+#: What the upper third of a language or of the corpus has in common is a style, not an outlier.
+COMMON_QUANTILE = 2 / 3
 #: Groups with fewer documents use the sketch of their language, then of the whole corpus.
 LEAST_DOCUMENTS = 200
 
@@ -84,7 +88,7 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     """One row per language and source: the highest accepted value of every rate.
 
     Sketches merge upwards from (language, source) to the language and the corpus; each group is
-    judged by the narrowest of the three that saw enough documents.
+    judged by the narrowest of the three that saw enough documents, within the bounds of the wider ones.
     """
     sketches = keep(measured.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(rate).alias(name) for name, rate in rates().items()]), "sketches")
@@ -97,11 +101,15 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     whole = merged([], "all").withColumn("one", F.lit(1))
     out = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("one", F.lit(1)).join(whole, "one")
 
+    def reach(sketch: Column, centre: float, least: float) -> Column:
+        low, middle, high = [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, centre)]
+        return high + F.greatest(RANGES_ABOVE * (middle - low), F.lit(least))
+
     def limit(rate: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(rate)).when(F.col("lang_n") >= LEAST_DOCUMENTS, F.col(f"lang_{rate}")) \
-            .otherwise(F.col(f"all_{rate}"))
-        low, middle, high = [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75)]
-        return F.greatest(high + RANGES_ABOVE * (high - low), middle + least).alias(f"most_{rate}")
+        of_lang, of_all, lang_counts = F.col(f"lang_{rate}"), F.col(f"all_{rate}"), F.col("lang_n") >= LEAST_DOCUMENTS
+        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(rate)).when(lang_counts, of_lang).otherwise(of_all)
+        bounds = [F.when(lang_counts, reach(of_lang, COMMON_QUANTILE, least)), reach(of_all, COMMON_QUANTILE, least)]
+        return F.least(reach(sketch, 0.5, least), *bounds).alias(f"most_{rate}")
 
     return out.select("lang", "source", *[limit(rate, least) for rate, least in RATES.items()])
 
