@@ -3,7 +3,8 @@
 Three plain patterns catch tokens by their shape. On top of them a small lexer reads names,
 literals and operators of source code and configuration files, binds names to literals within
 the document, follows constants from name to name and through joined strings, and reports a
-literal when the name it ends up under is sensitive and the literal could be a secret.
+literal when the name it ends up under is sensitive and the literal could be a secret. A value
+without quotes, as in environment, INI and YAML files, is a literal unless it reads as code.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ PATTERNS = {
 SENSITIVE_PARTS = {"password": 3, "passwd": 3, "passphrase": 3, "secret": 3, "pwd": 2, "credential": 3, "private_key": 3,
                    "api_key": 3, "apikey": 3, "access_key": 3, "token": 2, "auth": 1, "bearer": 2, "signature": 1, "key": 1}
 #: Values that stand for a secret without being one.
-PLACEHOLDERS = re.compile(r"(?i)x{3,}|\*{3,}|<.*>|\$\{.*\}|changeme|example|placeholder|none|null|true|false|your[_-].*")
+PLACEHOLDERS = re.compile(r"(?i)x{3,}|\*{3,}|<.*>|\$\{.*\}|changeme|example|placeholder|none|null|true|false|string|boolean|integer|number|optional|your[_-].*")
 #: A literal is reported from this sum of name weight and bits of entropy per character.
 LEAST_SCORE = 5.0
 LEAST_LENGTH = 6
@@ -44,8 +45,14 @@ TOKEN = re.compile(r"""
   | (?P<end>[\n;,{}()\[\]])
   | (?P<other>[^\s])
 """, re.X | re.A)
-#: A text without a quoted literal after a binding sign, or one name bound to another, has nothing to lex.
-BINDING = re.compile(r"""[:=]>?[ \t]*["']""")
+#: No binding goes beyond its line, so only lines with a binding sign are read.
+BINDING_LINE = re.compile(r"^.*[:=].*$", re.M)
+#: The type and the sign that follow a name in ``name: type = value``.
+TYPED = re.compile(r""":[ \t]*&?[A-Za-z_][\w.]*(?:\[[^=\n]*\])?(?:[ \t]*\|[ \t]*[\w.\[\]]+)*(?:[ \t]+=(?!=)|=(?=[ \t]*["']))""", re.A)
+#: A value without quotes up to the end of its line, where a comment may follow.
+UNQUOTED = re.compile(r"""[ \t]*([^\s"'`({\[<][^\s"'`]*?)[,;]?(?:[ \t]+(?:\#|//|;).*)?[ \t\r]*$""", re.M)
+#: Unquoted values that are code: calls, subscripts and names of several parts without digits.
+CODE = re.compile(r"[A-Za-z_][\w.]*(?:\(.*\)|\[.*\])\W*|_*[A-Za-z]+(?:[._]+[A-Za-z]+)+\W*", re.A)
 
 Span = tuple[int, int, str]
 
@@ -62,9 +69,14 @@ def base_spans(text: str) -> list[Span]:
 
 def bindings(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, str]]]]:
     """(name, parts) for each ``name = part + part ...``; a part is (kind, start, end, value)."""
-    name, parts, bound = None, [], False
-    for m in TOKEN.finditer(text):
-        kind = m.lastgroup
+    for line in BINDING_LINE.finditer(text):
+        yield from _line_bindings(text, line.start(), line.end())
+
+
+def _line_bindings(text: str, at: int, stop: int) -> Iterator[tuple[str, list[tuple[str, int, int, str]]]]:
+    name, parts, bound, quoted = None, [], False, False
+    while m := TOKEN.search(text, at, stop):
+        kind, at = m.lastgroup, m.end()
         if bound and kind in ("string", "name") and (not parts or parts[-1] is None):
             value = m[0][1:-1] if kind == "string" else m[0]
             parts[-1:] = [(kind, m.start() + (kind == "string"), m.end() - (kind == "string"), value)]
@@ -75,10 +87,18 @@ def bindings(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, str]]]]
         if bound and parts and name:
             yield name, [p for p in parts if p]
         if kind == "bind" and name and not bound:
-            bound, parts = True, []
+            if typed := TYPED.match(text, m.start(), stop):
+                at = typed.end()
+            if value := UNQUOTED.match(text, at, stop):
+                yield name, [("unquoted", value.start(1), value.end(1), value[1])]
+                name = None
+            else:
+                bound, parts = True, []
+            continue
+        if m[0] == "]" and quoted and not bound:  # a quoted subscript names what is assigned to it
             continue
         # A quoted name is a key, as in JSON.
-        name = m[0].strip("\"'") if kind in ("name", "string") else None
+        name, quoted = m[0].strip("\"'") if kind in ("name", "string") else None, kind == "string"
         bound, parts = False, []
     if bound and parts and name:
         yield name, [p for p in parts if p]
@@ -96,19 +116,27 @@ def entropy(value: str) -> float:
 
 def literal_spans(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly, through other names or as joined pieces."""
-    if not BINDING.search(text):
-        return []
     literals: dict[str, list[tuple[int, int, str]]] = {}
-    found = set()
+    found, unquoted = set(), set()
     for name, parts in bindings(text):
         pieces = []
         for kind, start, end, value in parts:
-            pieces += [(start, end, value)] if kind == "string" else literals.get(value, [])
+            if kind == "string":
+                pieces.append((start, end, value))
+            elif known := [piece for part in value.split("+") for piece in literals.get(part, [])]:
+                pieces += known
+            elif kind == "unquoted" and not CODE.fullmatch(value) and not (value.isalpha() and name_weight(value)):
+                pieces.append((start, end, value))
+                unquoted.add((start, end))
         literals[name] = pieces
         joined, weight = "".join(value for _, _, value in pieces), name_weight(name)
         if weight and len(joined) >= LEAST_LENGTH and not re.search(r"\s", joined) and not PLACEHOLDERS.fullmatch(joined) \
                 and weight + entropy(joined) >= LEAST_SCORE:
             found.update((start, end, "literal") for start, end, value in pieces if value)
+    if any(span[:2] in unquoted for span in found):
+        # The plain patterns report most unquoted values already.
+        plain = base_spans(text)
+        found = {s for s in found if s[:2] not in unquoted or not any(a <= s[0] and s[1] <= b for a, b, _ in plain)}
     return sorted(found)
 
 
