@@ -9,6 +9,7 @@ difference is worth and how a document's windows add up to a probability.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections import Counter
@@ -60,9 +61,12 @@ def _dictionary(words: list[bytes]) -> bytes:
 
 
 class ToxicityModel:
-    """Scores texts. Fit on (text, label) pairs; half of them train the dictionaries, the other half calibrates."""
+    """Scores texts. Fit on (text, label) pairs; half of them train the dictionaries, the other half calibrates.
 
-    def __init__(self, labelled: list[tuple[str | None, int]]):
+    ``log_odds`` is how much likelier toxic documents are among all documents than among the pairs, as a logarithm.
+    """
+
+    def __init__(self, labelled: list[tuple[str | None, int]], log_odds: float = 0.0):
         self.id = uuid.uuid4().hex
         labelled = sorted(labelled, key=lambda pair: pair[1])  # both halves get their share of each label
         train, calibrate = labelled[::2], labelled[1::2]
@@ -80,6 +84,7 @@ class ToxicityModel:
         self.dictionaries = [_dictionary(typical(label)) for label in (0, 1)]
         self._open()
         self._calibrate(calibrate)
+        self.logit[0] += log_odds
 
     def _open(self) -> None:
         self.cache: dict[bytes, int] = {}
@@ -142,13 +147,19 @@ _models: dict[str, ToxicityModel] = {}
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """A model from a bounded sample of the labelled documents; rows without a label or key are left out."""
-    rows = []
+    """A model from a bounded sample of the labelled documents; rows without a label or key are left out.
+
+    The sample may hold another share of toxic documents than the labels do; the scores follow the labels.
+    """
+    rows, log_odds = [], 0.0
+    totals = {r[0]: r[1] for r in labels.filter(F.col(key).isNotNull()).select(key, label).distinct().groupBy(label).count().collect()}
     for value, most in ((1, TOXIC_DOCUMENTS), (0, ORDINARY_DOCUMENTS)):
+        left_out = max(totals.get(value, 0) / most, 1.0)
+        log_odds += math.log(left_out) if value else -math.log(left_out)
         chosen = labels.filter(F.col(label) == value).select(key).distinct().orderBy(F.xxhash64(key), key).limit(most)
         rows += [(r[0], r[1], value) for r in docs.select(key, text).join(chosen, key).collect()]
     rows.sort(key=lambda r: (r[2], str(r[0]), r[1] or ""))
-    return ToxicityModel([(content, value) for _, content, value in rows])
+    return ToxicityModel([(content, value) for _, content, value in rows], log_odds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
