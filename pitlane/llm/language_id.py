@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.tables import keep, read_corpus
 
-#: Labelled documents that the text model is fit on, chosen by a hash of their key.
+#: About so many labelled documents, shared out evenly among the languages, fit the text model.
 TRAINING_DOCUMENTS = 4_000
+#: With many languages, each still gets about so many, or all it has.
+LEAST_DOCUMENTS = 200
 BUCKETS = 1 << 16
 #: Trigrams of a text depend on each other; together they count as at most so many independent ones.
 INDEPENDENT_TRIGRAMS = 60
@@ -48,10 +50,15 @@ def _trigrams(text: str) -> np.ndarray:
 
 
 def fit_text_model(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
-    """The languages and the log probability of every trigram bucket in each, from a bounded sample."""
-    chosen = docs.filter(F.col(lang).isNotNull()).select(key).distinct().orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS)
-    sample = docs.select(key, text, lang).filter(F.col(lang).isNotNull()).join(chosen, key).collect()
-    langs = sorted({row[lang] for row in sample}) or ["und"]
+    """Every labelled language and the log probability of each trigram bucket in it, from a bounded sample per language."""
+    labelled = docs.select(key, text, lang).filter(F.col(lang).isNotNull())
+    totals = {row[0]: row[1] for row in labelled.groupBy(lang).count().collect()}
+    langs = sorted(totals) or ["und"]
+    most = max(TRAINING_DOCUMENTS // len(langs), LEAST_DOCUMENTS)
+    # A document's place between 0 and 1 is a hash of it, so the same ones are drawn every time.
+    place = F.pmod(F.xxhash64(key, text), F.lit(1 << 30)) / (1 << 30)
+    shares = F.create_map(*[F.lit(x) for name in langs for x in (name, most / max(totals.get(name, 0), 1))])
+    sample = labelled.filter(place < F.element_at(shares, F.col(lang))).select(text, lang).collect()
     counts = np.full((BUCKETS, len(langs)), 0.5)
     for row in sample:
         counts[:, langs.index(row[lang])] += np.bincount(_trigrams(row[text] or ""), minlength=BUCKETS)
