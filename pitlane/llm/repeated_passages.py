@@ -1,15 +1,13 @@
 """Removing passages that occur more than once anywhere in a corpus, byte for byte.
 
-A passage is any string of ``PASSAGE`` bytes. The positions where such a string starts are suffixes,
-and equal strings are equal prefixes of suffixes, found by prefix doubling: suffixes are named
-by a prefix, those with a name of their own drop out, and the rest are named again by the pair
-of names at the position and one prefix length further on, until the prefix covers a passage.
+A passage is any string of ``PASSAGE`` bytes. Equal passages are found by fingerprints, hashes of
+byte ranges of the text, at positions that the text itself chooses.
 
-Neighbouring suffixes share almost all of their prefixes, so the first round only names a sample:
+Neighbouring passages share almost all of their bytes, so the first round only hashes a sample:
 in every passage the position with the least hash among the first ``HALF``. Equal passages choose equal
 positions, so a passage whose chosen position is unique is unique itself. In the second round the
-passages of one chosen position are named together, as an area; only at the edges of repeated
-text do areas differ, and there they are cut finer until single passages are named.
+passages of one chosen position are hashed together, as an area; only at the edges of repeated
+text do areas differ, and there they are cut finer until single passages are compared.
 """
 
 from __future__ import annotations
