@@ -2,31 +2,61 @@
 
 from __future__ import annotations
 
+import hashlib
+import threading
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import is_remote
 
-from pitlane.session import new_work_dir
+from pitlane.session import work_root
 
 #: The characters that separate words, as a character class body: space, tab, line and page breaks.
 WORD_BREAKS = r"\x20\x09-\x0D"
+#: The intermediate tables of each thread, oldest first.
+_made = threading.local()
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def _scratch(spark: SparkSession) -> str:
+    """The database for intermediate tables; its folder lies under ``spark.checkpoint.dir``."""
+    root = work_root(spark)
+    name = f"corpus_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/{name}'")
+    return name
+
+
 def keep(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
+    """Write ``df`` to a fresh table under ``spark.checkpoint.dir`` and read it back.
 
     The rows are computed once however often they are used, generated ids stay fixed, and a lost
     executor takes nothing with it. Executors delete the shuffle files behind a plan once the
     driver's JVM has collected it, which a driver with free memory puts off; asking for it here
     keeps the disk of a long job to what one step needs.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    table = f"{_scratch(spark)}.{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(table)
+    _made.tables = [*getattr(_made, "tables", []), table]
+    if not is_remote():
+        spark.sparkContext._jvm.System.gc()
+    return spark.table(table)
+
+
+def settle(label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Keep what ``build`` returns and drop every table that it kept on the way."""
+    before = getattr(_made, "tables", [])
+    result = keep(build(), label)
+    *passing, last = _made.tables[len(before):]
+    for table in passing:
+        result.sparkSession.sql(f"DROP TABLE {table}")
+    _made.tables = [*before, last]
+    return result
 
 
 def words_of(text: Column) -> Column:
