@@ -175,6 +175,8 @@ def prove(rows: DataFrame, leaf: Column, claimed: Column, branch: str = "lang",
 
     nodes = settle("manifest", manifest)
     branches = nodes.filter(F.col("branch").isNotNull()).select(F.col("branch").alias("tree"), F.col("position").alias("branch"), F.col("size").alias("branches"))
+    # Written first, so that the join knows its size: usually there are few branches, and one can hold most of the leaves.
+    branches = keep(branches, "branches")
     parts = leaves.join(branches, "tree").withColumn("part", _part(levels))
     wanted = parts.select("tree", "part", "position", "size", "branch", "branches").groupBy("tree", "part") \
         .applyInArrow(_wanted, "tree string, part bigint, of string, level bigint, position bigint")
