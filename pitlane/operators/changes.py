@@ -136,8 +136,13 @@ def fail_on_conflicts(df: DataFrame, group_cols, keys, what: str) -> DataFrame:
     return checked.select(*by, "__lo.*").select(*df.columns)
 
 
-def in_partitions(df: DataFrame, touched: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` value occurs in ``touched`` (NULL matches NULL, as a NULL
-    partition value is a partition of its own)."""
-    keys = touched.select(F.col(column).alias("__touched")).distinct()
-    return df.join(keys, df[column].eqNullSafe(keys["__touched"]), "left_semi")
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a partition column in ``rows``: as many as the table has partitions there, not rows."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
+def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows of ``df`` in the given partitions. The values stand in the filter, so other partitions are not read;
+    a missing value is a partition of its own."""
+    known = [v for v in values if v is not None]
+    return df.filter(F.col(column).isin(known) | (F.col(column).isNull() if len(known) < len(values) else F.lit(False)))

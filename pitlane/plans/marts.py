@@ -38,12 +38,10 @@ def _dims(spark: SparkSession, root: str):
     return races, circuits, drivers, constructors
 
 
-def race_results_batches(spark: SparkSession, root: str, file_date: str | None = None, up_to: str | None = None,
+def race_results_batches(spark: SparkSession, root: str, file_dates: list[str] | None = None, up_to: str | None = None,
                          clock: datetime | None = None) -> DataFrame:
-    """Rows each delivery contributes to the race results mart (one delivery when ``file_date`` is set)."""
-    rows = delivery_writes(spark, root, "results", up_to=up_to)
-    if file_date is not None:
-        rows = rows.filter(F.col("file_date") == file_date)
+    """Rows each delivery contributes to the race results mart (only those of ``file_dates`` when given)."""
+    rows = delivery_writes(spark, root, "results", up_to=up_to, file_dates=file_dates)
     races, circuits, drivers, constructors = _dims(spark, root)
     joined = (rows.join(races.join(circuits, "circuit_id"), "race_id")
               .join(drivers, "driver_id")
@@ -94,15 +92,13 @@ CALCULATED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "rac
                       "calculated_points"]
 
 
-def calculated_batches(spark: SparkSession, root: str, file_date: str | None = None,
+def calculated_batches(spark: SparkSession, root: str, file_dates: list[str] | None = None,
                        up_to: str | None = None) -> DataFrame:
     """Top-ten finishes of each delivery with a points-independent score ``11 - position``.
 
     NULL positions drop out; the awarded points are stored truncated to an integer.
     """
-    rows = delivery_writes(spark, root, "results", up_to=up_to).filter(F.col("position") <= 10)
-    if file_date is not None:
-        rows = rows.filter(F.col("file_date") == file_date)
+    rows = delivery_writes(spark, root, "results", up_to=up_to, file_dates=file_dates).filter(F.col("position") <= 10)
     races, _, drivers, constructors = _dims(spark, root)
     joined = (rows.join(drivers.select("driver_id", "driver_name"), "driver_id")
               .join(constructors.withColumnRenamed("team", "team_name"), "constructor_id")
@@ -114,7 +110,7 @@ def calculated_batches(spark: SparkSession, root: str, file_date: str | None = N
 
 def calculated_race_results(spark: SparkSession, root: str, file_date: str = "2021-03-21") -> DataFrame:
     """One delivery's scored top-ten finishes, ready to merge into the dominance table."""
-    return calculated_batches(spark, root, file_date=file_date, up_to=file_date).select(*CALCULATED_COLUMNS)
+    return calculated_batches(spark, root, [file_date]).select(*CALCULATED_COLUMNS)
 
 
 def calculated_results_merge(spark: SparkSession, root: str, up_to: str | None = None,

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage, clock_literal
-from pitlane.operators.changes import align_to, in_partitions, latest_per_key
+from pitlane.operators.changes import align_to, in_partitions, latest_per_key, partition_values
 from pitlane.operators.ranking import standings
 from pitlane.plans.marts import (CALCULATED_COLUMNS, RACE_RESULTS_COLUMNS, calculated_batches,
                                  race_results_batches)
-from pitlane.plans.processed import (lineage_last, delivery_rows, processed_dimension, processed_schema, shape)
+from pitlane.plans.processed import delivery_writes, lineage_last, processed_dimension, processed_schema, shape
 from pitlane.session import new_work_dir, run_clock
 from pitlane.sources.archive import read_raw
 from pitlane.sources.schemas import DATASETS, FACTS, LOAD_ORDER
@@ -39,10 +39,6 @@ def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
     return Warehouse(spark, new_work_dir(spark, label))
 
 
-def _in_group(file_dates: list[str]):
-    return F.col("file_date").isin(file_dates)
-
-
 # ---------------------------------------------------------------- processed layer
 
 
@@ -79,8 +75,7 @@ def _stored_schema(spark: SparkSession, dataset: str) -> T.StructType:
 def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: DataFrame) -> None:
     """Merge cleaned, lineage-stamped delivery rows into a stored fact table.
 
-    The first load creates the table. Later loads read only the race ranges the batch touches
-    (partition pruning through the semi join), keep the newest delivery's row per key, and
+    The first load creates the table. Later loads read only the race ranges the batch touches, keep the newest delivery's row per key, and
     overwrite those partitions only. A delivery loaded again replaces its own rows, and one that
     arrives late never undoes a newer one.
     """
@@ -91,9 +86,9 @@ def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: Da
         wh.overwrite(with_race_range(latest), "processed", dataset, STORAGE_PARTITION)
         return
     target = wh.read("processed", dataset, _stored_schema(spark, dataset))
-    touched = with_race_range(batch).select(STORAGE_PARTITION).distinct()
-    old = in_partitions(target, touched, STORAGE_PARTITION).drop(STORAGE_PARTITION).withColumn("__src", F.lit(0))
-    new = batch.select(*schema.fieldNames()).withColumn("__src", F.lit(1))
+    batch = wh.stage(with_race_range(batch.select(*schema.fieldNames())), f"{dataset}-batch")
+    old = in_partitions(target, STORAGE_PARTITION, partition_values(batch, STORAGE_PARTITION)).drop(STORAGE_PARTITION).withColumn("__src", F.lit(0))
+    new = batch.drop(STORAGE_PARTITION).withColumn("__src", F.lit(1))
     merged = latest_per_key(old.unionByName(new), spec.keys, ["file_date", "__src"]).drop("__src")
     wh.overwrite_partitions(with_race_range(merged), "processed", dataset, STORAGE_PARTITION)
 
@@ -101,10 +96,7 @@ def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: Da
 def fact_batch(spark: SparkSession, root: str, dataset: str, file_dates: list[str],
                data_source: str = DEFAULT_DATA_SOURCE, clock: datetime | None = None) -> DataFrame:
     """Cleaned rows of the given deliveries with lineage stamps."""
-    spec = DATASETS[dataset]
-    raw = read_raw(spark, root, dataset).filter(_in_group(file_dates))
-    rows = delivery_rows(spec, shape(spec, raw))
-    return lineage_last(add_lineage(rows, data_source, None, clock))
+    return lineage_last(add_lineage(delivery_writes(spark, root, dataset, file_dates=file_dates), data_source, None, clock))
 
 
 def load_group(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[str],
@@ -120,6 +112,11 @@ def load_group(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[s
             load_dimension(spark, root, wh, dataset, file_dates[-1], data_source, clock)
 
 
+def stored_with_range(spark: SparkSession, wh: Warehouse, dataset: str) -> DataFrame:
+    """A stored fact table with its storage partition column."""
+    return wh.read("processed", dataset, _stored_schema(spark, dataset))
+
+
 def stored(spark: SparkSession, wh: Warehouse, dataset: str) -> DataFrame:
     """A stored processed table with its declared columns (the storage partition column dropped)."""
     schema = processed_schema(spark, dataset)
@@ -189,20 +186,21 @@ def completed_deliveries(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return wh.read("processed", LEDGER, schema)
 
 
+def conflicting_deliveries(dataset: str, raw: DataFrame) -> set[str]:
+    """Dates of the deliveries that hold differing rows for one merge key, which makes their load fail."""
+    if dataset not in ("pit_stops", "lap_times", "qualifying"):
+        return set()
+    spec = DATASETS[dataset]
+    shaped = shape(spec, raw)
+    rest = F.struct(*[c for c in shaped.columns if c not in ("file_date", *spec.keys)])
+    bad = shaped.groupBy("file_date", *spec.keys).agg(F.min(rest).alias("lo"), F.max(rest).alias("hi")).filter(~F.col("lo").eqNullSafe(F.col("hi")))
+    return {r.file_date for r in bad.select("file_date").distinct().collect()}
+
+
 def failing_loads(spark: SparkSession, root: str, file_dates: list[str], datasets=LOAD_ORDER) -> set[tuple[str, str]]:
-    """(dataset, delivery date) of the loads that would fail: the delivery holds differing rows for one merge key."""
-    failing = set()
-    for dataset in ("pit_stops", "lap_times", "qualifying"):
-        if dataset not in datasets or not file_dates:
-            continue
-        spec = DATASETS[dataset]
-        shaped = shape(spec, read_raw(spark, root, dataset).filter(_in_group(file_dates)))
-        rest = [c for c in shaped.columns if c not in ("file_date",) + spec.keys]
-        bad = shaped.groupBy("file_date", *spec.keys).agg(F.min(F.struct(*rest)).alias("lo"),
-                                                          F.max(F.struct(*rest)).alias("hi")) \
-            .filter(~F.col("lo").eqNullSafe(F.col("hi"))).select("file_date").distinct()
-        failing |= {(dataset, r.file_date) for r in bad.collect()}
-    return failing
+    """(dataset, delivery date) of the loads that would fail."""
+    return {(dataset, d) for dataset in datasets if DATASETS[dataset].fact and file_dates
+            for d in conflicting_deliveries(dataset, read_raw(spark, root, dataset, file_dates=file_dates))}
 
 
 def _load_sound(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[str], failing: set[tuple[str, str]],
@@ -219,11 +217,13 @@ def _load_sound(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[
         if sound:
             load_group(spark, root, wh, sound, data_source, clock, datasets=(dataset,))
             wh.append(spark.createDataFrame([(dataset, d) for d in sound], schema), "processed", LOADS)
+        elif not wh.exists("processed", dataset):
+            wh.overwrite(spark.createDataFrame([], _stored_schema(spark, dataset)), "processed", dataset)
 
 
 def catch_up(spark: SparkSession, root: str, wh: Warehouse, group_size: int | None = None, refresh_marts: bool = True,
-             data_source: str = DEFAULT_DATA_SOURCE, datasets=LOAD_ORDER) -> list[str]:
-    """Load every delivery not yet in the ledger, oldest first, ``group_size`` deliveries per commit.
+             data_source: str = DEFAULT_DATA_SOURCE, datasets=LOAD_ORDER, up_to: str | None = None) -> list[str]:
+    """Load every delivery (up to ``up_to``) not yet in the ledger, oldest first, ``group_size`` deliveries per commit.
 
     A dataset whose load would fail (differing rows for one key in the delivery) is left out while
     the delivery's other datasets load; the delivery stays out of the ledger, so the next call tries it
@@ -232,7 +232,7 @@ def catch_up(spark: SparkSession, root: str, wh: Warehouse, group_size: int | No
     """
     done = completed_deliveries(spark, wh)
     pending = [r.file_date for r in all_delivery_dates(spark, root).join(done, "file_date", "left_anti")
-               .orderBy("file_date").collect()]
+               .orderBy("file_date").collect() if up_to is None or r.file_date <= up_to]
     failing = failing_loads(spark, root, pending, datasets)
     incomplete = {d for _, d in failing}
     size = group_size or max(1, len(pending))
@@ -272,10 +272,10 @@ def refresh_marts_for(spark: SparkSession, root: str, wh: Warehouse, file_dates:
     """Merge the deliveries' results into race_results, recompute the touched seasons' standings,
     and merge their top-ten finishes into the dominance table."""
     clock = clock or run_clock()
-    batch = race_results_batches(spark, root, clock=clock).filter(_in_group(file_dates))
+    batch = wh.stage(race_results_batches(spark, root, file_dates, clock=clock), "mart-batch")
     merge_race_results(spark, wh, batch)
     refresh_standings(spark, wh, batch)
-    merge_calculated(spark, wh, calculated_batches(spark, root).filter(_in_group(file_dates)), clock)
+    merge_calculated(spark, wh, wh.stage(calculated_batches(spark, root, file_dates), "dominance-batch"), clock)
 
 
 def merge_race_results(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
@@ -288,7 +288,7 @@ def merge_race_results(spark: SparkSession, wh: Warehouse, batch: DataFrame) ->
                      "race_year")
         return
     target = wh.read("presentation", "race_results", batch.schema)
-    old = in_partitions(target, batch, "race_year")
+    old = in_partitions(target, "race_year", partition_values(batch, "race_year"))
     merged = merge_by_latest_batch(old.unionByName(batch), ["driver_name", "race_id"])
     wh.overwrite_partitions(merged, "presentation", "race_results", "race_year")
 
@@ -296,7 +296,7 @@ def merge_race_results(spark: SparkSession, wh: Warehouse, batch: DataFrame) ->
 def refresh_standings(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
     """Replace the standings of every season the batch touches, computed from all its mart rows."""
     touched = batch.groupBy("race_year").agg(F.max("file_date").alias("season_file_date"))
-    mart = in_partitions(wh.read("presentation", "race_results"), touched, "race_year")
+    mart = in_partitions(wh.read("presentation", "race_results"), "race_year", partition_values(batch, "race_year"))
 
     def with_touch_date(df: DataFrame) -> DataFrame:
         t = touched.withColumnRenamed("race_year", "__year")
@@ -318,7 +318,7 @@ def merge_calculated(spark: SparkSession, wh: Warehouse, batch: DataFrame, clock
                        F.lit(None).cast("timestamp").alias("created_date"),
                        F.lit(None).cast("timestamp").alias("updated_date"))
     if wh.exists("presentation", "calculated_race_results"):
-        old = wh.read("presentation", "calculated_race_results").select(
+        old = in_partitions(wh.read("presentation", "calculated_race_results"), "race_year", partition_values(batch, "race_year")).select(
             *CALCULATED_COLUMNS, F.lit("").alias("file_date"), F.lit(0).alias("__src"), "created_date", "updated_date")
         rows = old.unionByName(new)
     else:
@@ -334,7 +334,7 @@ def merge_calculated(spark: SparkSession, wh: Warehouse, batch: DataFrame, clock
         "last.points", "last.calculated_points",
         F.when(from_target, F.col("first.created_date")).otherwise(now).alias("created_date"),
         F.when(F.col("writes") > 1, now).otherwise(F.col("first.updated_date")).alias("updated_date"))
-    wh.overwrite(out.select(*cols), "presentation", "calculated_race_results", staged=True)
+    wh.overwrite_partitions(out.select(*cols), "presentation", "calculated_race_results", "race_year")
 
 
 def standings_incremental(spark: SparkSession, root: str, group_size: int | None = None) -> DataFrame:

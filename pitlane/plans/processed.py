@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.columns import (DEFAULT_DATA_SOURCE, add_lineage, full_name, race_timestamp,
                                        rename_snake)
-from pitlane.operators.changes import fail_on_conflicts, first_per_key, latest_per_key
+from pitlane.operators.changes import fail_on_conflicts, latest_per_key
 from pitlane.sources.archive import read_raw
 from pitlane.sources.schemas import DATASETS, DatasetSpec
 from pitlane.sources.warehouse import stored_layer_table
@@ -56,42 +56,40 @@ def processed_dimension(spark: SparkSession, root: str, dataset: str, file_date:
     return lineage_last(add_lineage(shape(spec, raw), data_source, file_date, clock))
 
 
-def delivery_rows(spec: DatasetSpec, shaped: DataFrame) -> DataFrame:
-    """Rows each delivery writes: per ``file_date``, one row per merge key.
+def _one_result_each(spec: DatasetSpec, raw: DataFrame) -> DataFrame:
+    """Per delivery the result with the lowest id of every race and driver (a missing driver is one value), and one row for each merge key.
 
-    Results keep the lowest result id per (race, driver) (a NULL driver counts as one value);
-    the other facts collapse identical repeats and fail on differing rows for one key.
+    Among rows that tie, the greatest in the order of the raw columns stays, missing values counting as lowest.
+    """
+    columns = [F.col(c) for c in spec.schema.fieldNames()]
+    # Every later step groups by keys that include the race, so clustering on it once serves them all; a race holds
+    # only its entry list times the deliveries that resend it.
+    first = raw.repartition("raceId").groupBy("file_date", "raceId", "driverId").agg(F.max(F.struct(-F.col("resultId"), *columns)).alias("row")).select("file_date", "row.*")
+    return first.groupBy("file_date", "raceId", "resultId").agg(F.max(F.struct(*columns)).alias("row")).select("row.*", "file_date")
+
+
+def delivery_rows(spec: DatasetSpec, raw: DataFrame) -> DataFrame:
+    """Processed rows that each delivery writes: per ``file_date``, one row per merge key.
+
+    Results keep the lowest result id per race and driver; the other facts collapse identical
+    repeats and fail on differing rows for one key.
     """
     if spec.name == "results":
-        # Every later step groups by keys that include race_id (per delivery and driver, per result
-        # key and delivery, per result key), so clustering on it once serves them all; a race holds
-        # only its entry list times the deliveries that resend it.
-        return first_per_key(shaped.repartition("race_id"), ["file_date", "race_id", "driver_id"], ["result_id"])
+        return shape(spec, _one_result_each(spec, raw))
     # Clustering on the merge key alone satisfies both this per-delivery aggregation and the
     # newest-delivery aggregation that follows, so the rows are shuffled once, not twice.
-    return fail_on_conflicts(shaped.repartition(*spec.keys), ["file_date"], spec.keys, f"{spec.name} delivery")
+    return fail_on_conflicts(shape(spec, raw).repartition(*spec.keys), ["file_date"], spec.keys, f"{spec.name} delivery")
 
 
-def fact_delivery_rows(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
-                       raw: DataFrame | None = None, every_column: bool = False) -> DataFrame:
-    """The cleaned rows of every delivery up to ``up_to``, each stamped with its ``file_date``.
+def delivery_writes(spark: SparkSession, root: str, dataset: str, up_to: str | None = None, raw: DataFrame | None = None,
+                    every_column: bool = False, file_dates: list[str] | None = None) -> DataFrame:
+    """The rows that each delivery writes into a fact table, up to ``up_to`` or of ``file_dates``, stamped with their ``file_date``.
 
     ``every_column`` keeps the raw columns that the processed table leaves out.
     """
     spec = replace(DATASETS[dataset], drop=()) if every_column else DATASETS[dataset]
-    raw = read_raw(spark, root, dataset, up_to=up_to) if raw is None else raw
-    return delivery_rows(spec, shape(spec, raw))
-
-
-def delivery_writes(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
-                    every_column: bool = False) -> DataFrame:
-    """Rows each delivery writes into the fact table: its cleaned rows, one per merge key.
-
-    When a delivery still holds two rows for one key after cleaning, the merge stores one of
-    them (the largest row, as in the newest-wins merge), and only that one counts as written.
-    """
-    spec = DATASETS[dataset]
-    return latest_per_key(fact_delivery_rows(spark, root, dataset, up_to, every_column=every_column), [*spec.keys, "file_date"], [])
+    raw = read_raw(spark, root, dataset, up_to=up_to, file_dates=file_dates) if raw is None else raw
+    return delivery_rows(spec, raw)
 
 
 def processed_fact(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
@@ -99,7 +97,7 @@ def processed_fact(spark: SparkSession, root: str, dataset: str, up_to: str | No
                    raw: DataFrame | None = None) -> DataFrame:
     """A fact table after applying every delivery up to ``up_to`` in date order."""
     spec = DATASETS[dataset]
-    rows = fact_delivery_rows(spark, root, dataset, up_to, raw)
+    rows = delivery_writes(spark, root, dataset, up_to, raw)
     final = latest_per_key(rows, spec.keys, ["file_date"])
     return lineage_last(add_lineage(final, data_source, None, clock))
 

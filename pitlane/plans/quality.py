@@ -162,7 +162,7 @@ def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data
     """
     from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage
     from pitlane.plans.pipeline import merge_fact_batch
-    from pitlane.plans.processed import lineage_last, delivery_rows, shape
+    from pitlane.plans.processed import delivery_rows, lineage_last
     from pitlane.sources.schemas import DATASETS
 
     parts = []
@@ -176,7 +176,7 @@ def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data
     for name in FACTS:
         spec = DATASETS[name]
         good = passing_rows(spark, root, file_date, name)
-        rows = delivery_rows(spec, shape(spec, good))
+        rows = delivery_rows(spec, good)
         merge_fact_batch(spark, wh, name, lineage_last(add_lineage(rows, data_source or DEFAULT_DATA_SOURCE, None, clock)))
     stored = wh.read("processed", "_quarantine").filter(F.col("file_date") == file_date)
     return stored.groupBy("dataset", "rule").agg(F.count(F.lit(1)).alias("rows"))

@@ -10,20 +10,21 @@ and ranks are BIGINT (cast to INT).
 # results table (newest delivery per result key).
 _RESULTS_CTES = """
 kept_results AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT r.*, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId,
-      (resultId IS NULL)::INT + (raceId IS NULL)::INT + (driverId IS NULL)::INT + (constructorId IS NULL)::INT + (number IS NULL)::INT + (grid IS NULL)::INT + (position IS NULL)::INT + (positionText IS NULL)::INT + (positionOrder IS NULL)::INT + (points IS NULL)::INT + (laps IS NULL)::INT + (time IS NULL)::INT + (milliseconds IS NULL)::INT + (fastestLap IS NULL)::INT + (rank IS NULL)::INT + (fastestLapTime IS NULL)::INT + (fastestLapSpeed IS NULL)::INT + (statusId IS NULL)::INT
-    ) AS rn
-    FROM raw_results r) WHERE rn = 1),
+  SELECT * FROM raw_results
+  QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId,
+      driverId DESC NULLS LAST, constructorId DESC NULLS LAST, number DESC NULLS LAST, grid DESC NULLS LAST, position DESC NULLS LAST,
+      positionText DESC NULLS LAST, positionOrder DESC NULLS LAST, points DESC NULLS LAST, laps DESC NULLS LAST, time DESC NULLS LAST,
+      milliseconds DESC NULLS LAST, fastestLap DESC NULLS LAST, rank DESC NULLS LAST, fastestLapTime DESC NULLS LAST, fastestLapSpeed DESC NULLS LAST,
+      statusId DESC NULLS LAST) = 1),
 written AS (
   SELECT * FROM kept_results
-  QUALIFY row_number() OVER (PARTITION BY resultId, raceId, file_date ORDER BY driverId DESC NULLS LAST,
-    constructorId DESC NULLS LAST, number DESC NULLS LAST, grid DESC NULLS LAST, position DESC NULLS LAST) = 1),
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId, file_date ORDER BY
+      driverId DESC NULLS LAST, constructorId DESC NULLS LAST, number DESC NULLS LAST, grid DESC NULLS LAST, position DESC NULLS LAST,
+      positionText DESC NULLS LAST, positionOrder DESC NULLS LAST, points DESC NULLS LAST, laps DESC NULLS LAST, time DESC NULLS LAST,
+      milliseconds DESC NULLS LAST, fastestLap DESC NULLS LAST, rank DESC NULLS LAST, fastestLapTime DESC NULLS LAST, fastestLapSpeed DESC NULLS LAST,
+      statusId DESC NULLS LAST) = 1),
 results AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT k.*, row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC, driverId DESC NULLS LAST,
-      constructorId DESC NULLS LAST, number DESC NULLS LAST, grid DESC NULLS LAST, position DESC NULLS LAST) AS rn
-    FROM kept_results k) WHERE rn = 1),
+  SELECT * FROM written QUALIFY row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) = 1),
 races AS (
   SELECT raceId, year AS race_year, name AS race_name, circuitId,
          try_strptime(strftime(date, '%Y-%m-%d') || ' ' || time, '%Y-%m-%d %H:%M:%S') AS race_ts

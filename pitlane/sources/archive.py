@@ -23,10 +23,10 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, root: str, dataset: str, file_date: str | None = None,
-             up_to: str | None = None) -> DataFrame:
+             up_to: str | None = None, file_dates: list[str] | None = None) -> DataFrame:
     """One raw dataset with its declared schema (plus ``file_date`` for facts).
 
-    For a fact, ``file_date`` keeps one delivery and ``up_to`` every delivery up to that date.
+    For a fact, ``file_date`` keeps one delivery, ``file_dates`` several, and ``up_to`` every delivery up to that date.
     """
     spec = DATASETS[dataset]
     schema = spec.schema
@@ -36,6 +36,8 @@ def read_raw(spark: SparkSession, root: str, dataset: str, file_date: str | None
     if spec.fact:
         if file_date is not None:
             df = df.filter(F.col("file_date") == file_date)
+        if file_dates is not None:
+            df = df.filter(F.col("file_date").isin(file_dates))
         if up_to is not None:
             df = df.filter(F.col("file_date") <= up_to)
     return df

@@ -71,6 +71,16 @@ class Warehouse:
         (_by_partition(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(layer, table)))
 
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition: str, values: list) -> None:
+        """Make ``df`` the whole content of the partitions ``values``, which may leave some of them empty."""
+        df = self.stage(df, table)
+        self.overwrite_partitions(df, layer, table, partition, staged=False)
+        filled = {r[0] for r in df.select(partition).distinct().collect()}
+        for value in values:
+            if value not in filled:
+                folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+                df.limit(0).drop(partition).write.mode("overwrite").parquet(f"{self.path(layer, table)}/{partition}={folder}")
+
     def append(self, df: DataFrame, layer: str, table: str, partition: str | None = None) -> None:
         writer = df.write.mode("append")
         if partition:

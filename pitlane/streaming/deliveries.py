@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage
-from pitlane.operators.changes import in_partitions, latest_per_key
+from pitlane.operators.changes import in_partitions, latest_per_key, partition_values
 from pitlane.plans.pipeline import STORAGE_PARTITION, merge_fact_batch, with_race_range
-from pitlane.plans.processed import lineage_last, delivery_rows, shape
+from pitlane.plans.processed import delivery_rows, lineage_last
 from pitlane.sources.schemas import DATASETS
 from pitlane.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def upsert_partitions(wh: Warehouse, layer: str, table: str, batch: DataFrame, k
         wh.overwrite(batch, layer, table, partition)
         return
     target = wh.read(layer, table, batch.schema)
-    old = in_partitions(target, batch, partition).withColumn("__src", F.lit(0))
+    old = in_partitions(target, partition, partition_values(batch, partition)).withColumn("__src", F.lit(0))
     merged = latest_per_key(old.unionByName(batch.withColumn("__src", F.lit(1))), keys, ["__src"]).drop("__src")
     wh.overwrite_partitions(merged, layer, table, partition)
 
@@ -58,7 +58,7 @@ def stream_results_into(stream: DataFrame, wh: Warehouse, checkpoint: str,
     spec = DATASETS["results"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = delivery_rows(spec, shape(spec, wh.stage(batch, "results-batch")))
+        rows = delivery_rows(spec, wh.stage(batch, "results-batch"))
         stamped = lineage_last(add_lineage(rows, data_source, None, None))
         merge_fact_batch(batch.sparkSession, wh, "results", stamped)
 
