@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from pitlane.llm.components import components
 from pitlane.llm.shingles import mix, shingle_sets
-from pitlane.llm.tables import keep, read_corpus
+from pitlane.llm.tables import keep, read_corpus, settle
 
 #: Least similarity, in percent.
 SIMILAR_PERCENT = 80
@@ -165,7 +165,7 @@ def _links(pairs: DataFrame, block: DataFrame, source: DataFrame) -> DataFrame:
     joined = near.select("a", "b", "a_set_id", "b_set_id") \
         .join(sets.select(F.col("set_id").alias("a_set_id"), F.col("shingles").alias("a_set")), "a_set_id") \
         .join(sets.select(F.col("set_id").alias("b_set_id"), F.col("shingles").alias("b_set")), "b_set_id").select("a", "b", "a_set", "b_set")
-    return keep(joined.mapInArrow(run, "a bigint, b bigint"), "links")
+    return joined.mapInArrow(run, "a bigint, b bigint")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -233,7 +233,7 @@ def _links_in_crowds(crowds: DataFrame, block: DataFrame, source: DataFrame) ->
     fields = {f.name: f for f in members.schema}
     near = keep(members.groupBy(*tile).applyInArrow(reach, T.StructType([fields[c] for c in (*tile, "row", "label", "key", "set_id")])), "members-in-reach")
     sets = _full_sets(source, near.select("key"))
-    return keep(near.drop("key").join(sets, "set_id").groupBy(*tile).applyInArrow(link, "a bigint, b bigint").distinct(), "crowd-links")
+    return near.drop("key").join(sets, "set_id").groupBy(*tile).applyInArrow(link, "a bigint, b bigint").distinct()
 
 
 def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -254,36 +254,46 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     (NULL, empty, blank) are linked with nothing. Repeated rows share a component.
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    block = _first_block(source, _frequent(source))
-    # Equal sets are one group from the start; an empty set stays alone.
-    same = block.filter("n > 0").groupBy("set_id").agg(F.min("row").alias("label"))
-    labels = keep(block.select("row", "set_id").join(same, "set_id", "left").select("row", F.coalesce("label", "row").alias("label")), "labels")
+    groups = settle("near-duplicates", lambda: _groups(source))
+    return groups.select(F.col("key").alias(key), "n_shingles", "component_id")
+
+
+def _groups(source: DataFrame) -> DataFrame:
+    def sets() -> tuple[DataFrame, ...]:
+        # Documents with equal sets are one group from the start, and one of them is compared; an empty set stays alone.
+        every = _first_block(source, _frequent(source))
+        same = keep(every.filter("n > 0").groupBy("set_id").agg(F.min("row").alias("row")), "distinct-sets")
+        return every.select("row", "key", "n", "set_id"), same, every.join(same.select("row"), "row", "left_semi")
+
+    every, same, block = settle("shingle-sets", sets)
+    labels = block.select("row", F.col("row").alias("label"))
 
     columns = block.select("row", F.posexplode("first").alias("place", "shingle"))
     shared = columns.groupBy("shingle").count().filter("count > 1").select("shingle")
     columns = keep(columns.join(shared, "shingle"), "shared-columns")
 
     def open_columns() -> tuple[DataFrame, DataFrame]:
-        """The column entries with their groups' labels, one for each group and column, and the columns with several groups."""
+        """The column entries with their groups' labels, and the columns with several groups."""
         entries = keep(columns.join(labels.join(block.select("row", "n"), "row"), "row"), "column-entries")
         centre = F.min(F.struct((F.col("place") / F.col("n")).alias("at"), "row", "label")).alias("centre")
         several = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), centre).filter("low != high")
         return entries, several.select("shingle", F.col("centre.row").alias("b"), F.col("centre.label").alias("b_label"))
 
     entries, several = open_columns()
-    stars = entries.join(several, "shingle").filter("label != b_label").select(F.col("row").alias("a"), "b", "label").distinct()
-    # Of documents with equal sets one is compared.
-    labels = _relabel(labels, _links(stars.groupBy("label", "b").agg(F.min("a").alias("a")).select("a", "b"), block, source))
+    stars = entries.join(several, "shingle").filter("label != b_label").select(F.col("row").alias("a"), "b").distinct()
+    labels = _relabel(labels, settle("links", lambda: _links(stars, block, source)))
 
     # Whoever shares an open column shares its centre, so comparing within these crowds misses nobody.
     # The centre does not depend on the labels: it has been compared with them all and can stay out.
     entries, several = open_columns()
     crowds = entries.join(several, "shingle").filter("row != b").select(F.col("b").alias("crowd"), "row", "label").distinct()
-    labels = _relabel(labels, _links_in_crowds(crowds, block, source))
+    labels = _relabel(labels, settle("crowd-links", lambda: _links_in_crowds(crowds, block, source)))
 
-    groups = block.select("row", "key", "n").join(labels, "row")
-    smallest = groups.groupBy("label").agg(F.min("key").alias("component_id"))
-    return groups.join(smallest, "label").select(F.col("key").alias(key), F.col("n").cast("long").alias("n_shingles"), "component_id")
+    of_set = same.join(labels, "row").select("set_id", "label")
+    grouped = keep(every.select("row", "key", "n", "set_id").join(of_set, "set_id", "left")
+                   .select("key", "n", F.coalesce("label", "row").alias("label")), "grouped-documents")
+    smallest = grouped.groupBy("label").agg(F.min("key").alias("component_id"))
+    return grouped.join(smallest, "label").select("key", F.col("n").cast("long").alias("n_shingles"), "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

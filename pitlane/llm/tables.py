@@ -48,15 +48,16 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return spark.table(table)
 
 
-def settle(label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Keep what ``build`` returns and drop every table that it kept on the way."""
+def settle(label: str, build: Callable[[], DataFrame | tuple[DataFrame, ...]]) -> DataFrame | tuple[DataFrame, ...]:
+    """Keep the table or tables that ``build`` returns and drop every other one that it kept on the way."""
     before = getattr(_made, "tables", [])
-    result = keep(build(), label)
-    *passing, last = _made.tables[len(before):]
-    for table in passing:
-        result.sparkSession.sql(f"DROP TABLE {table}")
-    _made.tables = [*before, last]
-    return result
+    made = build()
+    on_the_way = _made.tables[len(before):] if hasattr(_made, "tables") else []
+    kept = tuple(keep(df, label) for df in (made if isinstance(made, tuple) else (made,)))
+    for table in on_the_way:
+        kept[0].sparkSession.sql(f"DROP TABLE {table}")
+    _made.tables = [*before, *_made.tables[len(before) + len(on_the_way):]]
+    return kept if isinstance(made, tuple) else kept[0]
 
 
 def words_of(text: Column) -> Column:
