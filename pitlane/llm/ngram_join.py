@@ -15,6 +15,7 @@ tiles of bounded size.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.llm.components import components
+from pitlane.llm.membership import maybe_among
 from pitlane.llm.shingles import mix, shingle_sets
 from pitlane.llm.tables import keep, read_corpus, settle
 
@@ -41,6 +43,8 @@ CHUNK = 1 << 14
 #: Members that a comparison tile takes from each of two parts of a crowd, on average, and columns
 #: of the incidence matrix that are multiplied at a time.
 TILE_ROWS, COLUMNS = 768, 4096
+#: Width of a band of sizes, in steps of the largest ratio that similar sets can have.
+BAND = 3
 ROWS = 256
 
 
@@ -115,14 +119,13 @@ def _first_block(source: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def _full_sets(source: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The whole sets of the documents with the ``wanted`` keys, one row per distinct set."""
+    """The whole sets of the documents with the ``wanted`` keys (and perhaps a few others), one row per distinct set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _texts(batches):
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.binary()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "shingles"])
 
-    texts = source.join(wanted.distinct().withColumnRenamed("key", "wanted"), F.col("key").eqNullSafe(F.col("wanted")), "left_semi")
-    return keep(texts.mapInArrow(run, "set_id binary, shingles binary").dropDuplicates(["set_id"]), "full-sets")
+    return keep(source.filter(maybe_among(wanted, ["key"])("key")).mapInArrow(run, "set_id binary, shingles binary").dropDuplicates(["set_id"]), "full-sets")
 
 
 def _could_link(pairs: DataFrame, block: DataFrame) -> DataFrame:
@@ -275,18 +278,25 @@ def _groups(source: DataFrame) -> DataFrame:
     def open_columns() -> tuple[DataFrame, DataFrame]:
         """The column entries with their groups' labels, and the columns with several groups."""
         entries = keep(columns.join(labels.join(block.select("row", "n"), "row"), "row"), "column-entries")
-        centre = F.min(F.struct((F.col("place") / F.col("n")).alias("at"), "row", "label")).alias("centre")
+        centre = F.min(F.struct((F.col("place") / F.col("n")).alias("at"), "row", "label", "place", "n")).alias("centre")
         several = entries.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), centre).filter("low != high")
-        return entries, several.select("shingle", F.col("centre.row").alias("b"), F.col("centre.label").alias("b_label"))
+        return entries, several.select("shingle", *[F.col(f"centre.{c}").alias("b" if c == "row" else f"b_{c}") for c in ("row", "label", "place", "n")])
 
     entries, several = open_columns()
-    stars = entries.join(several, "shingle").filter("label != b_label").select(F.col("row").alias("a"), "b").distinct()
+    # Sets that share a column share at most what lies before it in both and after it in both.
+    most = F.least("place", "b_place") + F.least(F.col("n") - F.col("place"), F.col("b_n") - F.col("b_place"))
+    in_reach = 100 * most >= SIMILAR_PERCENT * (F.col("n") + F.col("b_n") - most)
+    stars = entries.join(several, "shingle").filter((F.col("label") != F.col("b_label")) & in_reach).select(F.col("row").alias("a"), "b").distinct()
     labels = _relabel(labels, settle("links", lambda: _links(stars, block, source)))
 
     # Whoever shares an open column shares its centre, so comparing within these crowds misses nobody.
     # The centre does not depend on the labels: it has been compared with them all and can stay out.
     entries, several = open_columns()
-    crowds = entries.join(several, "shingle").filter("row != b").select(F.col("b").alias("crowd"), "row", "label").distinct()
+    # Only members of similar size can be linked, so crowds are divided into bands of sizes that overlap by as much.
+    level = F.ln("n") / math.log(101 / SIMILAR_PERCENT)
+    bands = F.array_distinct(F.array(F.floor(level / BAND), F.floor((level - 1) / BAND)))
+    crowds = entries.join(several.select("shingle", "b"), "shingle").filter("row != b").select("b", "row", "label", F.explode(bands).alias("band")) \
+        .select(F.xxhash64("b", "band").alias("crowd"), "row", "label").distinct()
     labels = _relabel(labels, settle("crowd-links", lambda: _links_in_crowds(crowds, block, source)))
 
     of_set = same.join(labels, "row").select("set_id", "label")

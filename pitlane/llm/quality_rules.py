@@ -114,9 +114,12 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
     return out.select("lang", "source", *[limit(rate, least) for rate, least in RATES.items()])
 
 
-def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """``measured`` with ``base_failed`` and ``kept``; NULL languages and sources are groups of their own."""
-    limits = thresholds(measured, lang, source).withColumnsRenamed({"lang": "__lang", "source": "__source"})
+def judge(measured: DataFrame, lang: str = "lang", source: str = "source", limits: DataFrame | None = None) -> DataFrame:
+    """``measured`` with ``base_failed`` and ``kept``; NULL languages and sources are groups of their own.
+
+    ``limits`` are the ``thresholds`` to judge by, those of ``measured`` itself by default.
+    """
+    limits = (thresholds(measured, lang, source) if limits is None else limits).withColumnsRenamed({"lang": "__lang", "source": "__source"})
     joined = measured.join(limits, F.col(lang).eqNullSafe(F.col("__lang")) & F.col(source).eqNullSafe(F.col("__source")))
     out_of_line = F.lit(False)
     for name, rate in rates().items():
