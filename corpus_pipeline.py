@@ -7,51 +7,80 @@ written before the next stage reads it. All but the last return the columns of t
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.byte_bpe import tokenize
 from pitlane.llm.exact_dedup import exact_groups
+from pitlane.llm.membership import maybe_among
 from pitlane.llm.ngram_join import near_duplicates
-from pitlane.llm.quality_rules import judge, measure
+from pitlane.llm.quality_rules import judge, measure, thresholds
 from pitlane.llm.source_mix import mix_sources
-from pitlane.llm.tables import keep, read_corpus, words_of
+from pitlane.llm.tables import keep, read_corpus, settle, words_of
 
 ROW = "__row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a fixed number each, as their keys may repeat."""
-    return keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+def _marked(docs: DataFrame) -> DataFrame:
+    """The documents with what identifies them: their id and 128 bits of hashes of their text, as ids may repeat."""
+    return docs.withColumn(ROW, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two")))
+
+
+def _without(docs: DataFrame, verdicts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``verdicts`` keeps: it returns one row per document, with ``ROW`` and ``kept``.
+
+    Whole texts are joined only where a document may have to go. Repeated rows share one identity, and one of them stays.
+    """
+    marked = _marked(docs)
+    gone = settle("verdicts", lambda: verdicts(marked).groupBy(ROW).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+                  .filter("not kept or rows > 1"))
+    concerned = maybe_among(gone, [ROW])
+    checked = marked.filter(concerned(ROW)).join(gone, ROW, "left").filter("coalesce(kept, true)")
+    if not gone.filter("kept").isEmpty():
+        checked = checked.filter("rows is null").unionByName(checked.filter("rows > 1").dropDuplicates([ROW]))
+    return marked.filter(~concerned(ROW)).select(*docs.columns).unionByName(checked.select(*docs.columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the base rules and are in line with their language and source."""
-    return judge(keep(measure(docs), "measured-documents")).filter("kept").select(*docs.columns)
+    """Documents that pass the base rules and are in line with their language and source.
+
+    The counts are made twice, for the thresholds and for the verdicts, which costs less than storing or moving all texts. Missing and
+    empty texts have too few words and go; repeated rows share their fate.
+    """
+    named = docs.select(F.struct(*docs.columns).alias("document"), "lang", "source", "text")
+    limits = settle("thresholds", lambda: thresholds(measure(named)))
+    return judge(measure(named), limits=limits).filter("kept").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group with equal texts, white space aside."""
-    numbered = _numbered(docs)
-    copies = exact_groups(numbered, key=ROW).filter("not kept").select(ROW)
-    return numbered.join(copies, ROW, "left_anti").select(*docs.columns)
+    """One document of every group with equal texts, white space aside; missing and empty texts are one group."""
+    return _without(docs, lambda marked: exact_groups(marked, key=ROW))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group linked by similar word shingles."""
-    numbered = _numbered(docs)
-    copies = near_duplicates(numbered, key=ROW).filter(F.col("component_id") != F.col(ROW)).select(ROW)
-    return numbered.join(copies, ROW, "left_anti").select(*docs.columns)
+    """One document of every group linked by similar word shingles; texts without words are linked with nothing."""
+    return _without(docs, lambda marked: near_duplicates(marked, key=ROW).withColumn("kept", F.col("component_id") == F.col(ROW)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as often as the mix takes them; one taken in part counts when it is at least half."""
-    sized = docs.withColumn("__words", F.size(words_of(F.col("text"))).cast("long"))
-    mixed = mix_sources(sized, size="__words").filter("taken > 0")
-    times = F.floor(F.col("taken") / F.col("__words") + 0.5).cast("int")
-    return mixed.withColumn("__times", times).filter("__times > 0") \
-        .withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*docs.columns)
+    """The documents as often as the mix takes them; one taken in part counts when it is at least half.
+
+    Documents without words are never taken. Of repeated rows one stands for all, as often as the mix takes them together.
+    """
+    marked = _marked(docs)
+
+    def taken() -> DataFrame:
+        sized = keep(marked.select(ROW, F.col("source"), F.size(words_of(F.col("text"))).cast("long").alias("size")), "document-sizes")
+        times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+        return mix_sources(sized, key=ROW).filter("taken > 0").groupBy(ROW).agg(F.sum(times).alias("__times"), F.count(F.lit(1)).alias("__rows")).filter("__times > 0")
+
+    times = settle("taken-documents", taken)
+    picked = marked.join(times, ROW)
+    if not times.filter("__rows > 1").isEmpty():
+        picked = picked.filter("__rows = 1").unionByName(picked.filter("__rows > 1").dropDuplicates([ROW]))
+    return picked.withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times").cast("int")))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
