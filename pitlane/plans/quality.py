@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitlane.functions.columns import key_text
 from pitlane.plans.processed import LINEAGE, delivery_writes, processed
@@ -103,8 +104,8 @@ def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols) -> object:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def validation_failures(spark: SparkSession, root: str, file_date: str, dataset: str) -> DataFrame:
-    """One row per (fact row of delivery ``file_date``, failed rule) for one dataset.
+def validation_failures(spark: SparkSession, root: str, file_date: str | None, dataset: str) -> DataFrame:
+    """One row per (fact row of delivery ``file_date``, failed rule) for one dataset; with None every delivery is checked on its own.
 
     Columns: the raw row's columns plus ``rule``; a row may fail several rules. All rules are
     evaluated in one pass over the delivery: reference checks are left joins to the dimension
@@ -124,7 +125,7 @@ def validation_failures(spark: SparkSession, root: str, file_date: str, dataset:
         flagged = flagged.join(known, flagged[col] == known[f"__known_{col}"], "left")
         checks.append((F.col(col).isNotNull() & F.col(f"__known_{col}").isNull(), rule))
     copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    by_key = Window.partitionBy(*keys)
+    by_key = Window.partitionBy("file_date", *keys)
     row = F.struct(*rest)
     flagged = flagged.withColumns({"__copy": copy_no, "__lo": F.min(row).over(by_key), "__hi": F.max(row).over(by_key)})
     checks.append((F.col("__copy") > 1, "repeated_row"))
@@ -165,14 +166,7 @@ def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data
     from pitlane.plans.processed import delivery_rows, lineage_last
     from pitlane.sources.schemas import DATASETS
 
-    parts = []
-    for name in FACTS:
-        failed = validation_failures(spark, root, file_date, name)
-        raw_cols = [c for c in failed.columns if c not in ("rule", "file_date")]
-        parts.append(failed.select(F.lit(name).alias("dataset"), key_text(MERGE_KEY_COLUMNS[name]).alias("row_key"),
-                                   "rule", F.to_json(F.struct(*raw_cols)).alias("row"), F.lit(file_date).alias("file_date")))
-    quarantine = reduce(lambda a, b: a.unionByName(b), parts)
-    wh.overwrite_partitions(quarantine, "processed", "_quarantine", "file_date", staged=False)
+    quarantine(spark, root, wh, file_date)
     for name in FACTS:
         spec = DATASETS[name]
         good = passing_rows(spark, root, file_date, name)
@@ -180,3 +174,62 @@ def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data
         merge_fact_batch(spark, wh, name, lineage_last(add_lineage(rows, data_source or DEFAULT_DATA_SOURCE, None, clock)))
     stored = wh.read("processed", "_quarantine").filter(F.col("file_date") == file_date)
     return stored.groupBy("dataset", "rule").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Per season the rows and points of processed results, the results mart and both standings, to find what the layers lost.
+
+    ``unexplained_rows`` are those that neither an unknown reference nor the mart accounts for: positive where
+    the mart lost rows, negative where it kept outdated ones.
+    """
+    from pitlane.plans.marts import constructor_standings, driver_standings, race_results
+
+    orphans = orphan_results(spark, root).select("result_id", "race_id", F.lit(True).alias("orphan"))
+    races = processed(spark, root, "races").select("race_id", "race_year")
+    points = F.coalesce(F.col("points").cast("double"), F.lit(0.0))
+    known = processed(spark, root, "results").select("result_id", "race_id", points.alias("points")).join(races, "race_id") \
+        .join(orphans, ["result_id", "race_id"], "left").withColumn("orphan", F.coalesce("orphan", F.lit(False)))
+    out = known.groupBy("race_year").agg(F.count(F.lit(1)).alias("processed_rows"), F.count_if("orphan").alias("orphan_rows"),
+                                         F.sum(F.when(F.col("orphan"), 0.0).otherwise(F.col("points"))).alias("processed_points"))
+    total = F.sum(F.coalesce("total_points", F.lit(0.0)))
+    for part in (race_results(spark, root).groupBy("race_year").agg(F.count(F.lit(1)).alias("mart_rows"), F.sum(points).alias("mart_points")),
+                 driver_standings(spark, root).groupBy("race_year").agg(total.alias("driver_points")),
+                 constructor_standings(spark, root).groupBy("race_year").agg(total.alias("team_points"))):
+        part = part.withColumnRenamed("race_year", "year")
+        out = out.join(part, F.col("race_year").eqNullSafe(F.col("year")), "left").drop("year")
+    out = out.na.fill(0, ["mart_rows", "mart_points", "driver_points", "team_points"])
+    return out.select("race_year", "processed_rows", "orphan_rows", "mart_rows", (F.col("processed_rows") - F.col("orphan_rows") - F.col("mart_rows")).alias("unexplained_rows"),
+                      "processed_points", "mart_points", "driver_points", "team_points")
+
+
+RULES = ("null_key", "unknown_race", "unknown_driver", "unknown_constructor", "repeated_row", "conflicting_key")
+
+
+def quarantine(spark: SparkSession, root: str, wh, file_date: str | None = None) -> None:
+    """Store the failing rows of one delivery, or of every one, in the quarantine table, in place of those stored before."""
+    parts = []
+    for name in FACTS:
+        failed = validation_failures(spark, root, file_date, name)
+        row = F.to_json(F.struct(*[c for c in failed.columns if c not in ("rule", "file_date")]))
+        parts.append(failed.select(F.lit(name).alias("dataset"), key_text(MERGE_KEY_COLUMNS[name]).alias("row_key"), "rule", row.alias("row"), "file_date"))
+    wh.overwrite_partitions(reduce(DataFrame.unionByName, parts), "processed", "_quarantine", "file_date", staged=False)
+
+
+def quarantine_counts(spark: SparkSession, root: str, wh) -> DataFrame:
+    """Quarantined rows of each fact table per delivery and rule, from the stored table, also where there are none."""
+    from pitlane.sources.archive import delivery_dates
+
+    stored = wh.read("processed", "_quarantine", T.StructType.fromDDL("dataset string, row_key string, rule string, row string, file_date string"))
+    names = {"results": "results_rows", "pit_stops": "pit_stop_rows", "lap_times": "lap_rows", "qualifying": "qualifying_rows"}
+    counts = stored.groupBy("file_date", "rule").agg(*[F.count_if(F.col("dataset") == d).alias(c) for d, c in names.items()])
+    every = delivery_dates(spark, root).withColumn("rule", F.explode(F.array(*map(F.lit, RULES))))
+    return every.join(counts, ["file_date", "rule"], "left").na.fill(0)
+
+
+def quarantine_counts_per_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every delivery into a stored quarantine table and count its rows."""
+    from pitlane.plans.pipeline import new_warehouse
+
+    wh = new_warehouse(spark, "quarantine")
+    quarantine(spark, root, wh)
+    return quarantine_counts(spark, root, wh)
