@@ -3,7 +3,7 @@
 Lines become integers, so a document is a sequence of line ids and equal runs of lines are equal
 prefixes of its suffixes. Every suffix is named by its first line, then by pairs of names that cover
 one line more each time, up to ``RUN_LINES``; a suffix whose name nobody shares drops out. A prefix
-counts as a run once it has that many lines or holds ``RUN_WORDS`` words, so a passage on a single
+counts as a run once it has that many lines and words or holds ``RUN_WORDS`` words, so a passage on a single
 line is found too. Overlapping runs that have an earlier copy join up to the maximal repeated runs,
 the intervals of long common prefixes in the suffix array, and those are deleted.
 """
@@ -22,6 +22,8 @@ from pitlane.llm.tables import WORD_BREAKS, keep, read_corpus, settle
 #: A repeated run is removed from so many lines on, or with fewer lines from so many words on.
 RUN_LINES = 3
 RUN_WORDS = 50
+#: A word has a letter or digit, and a run has at least as many words as lines, so closing braces and blank lines are none.
+WORD = rf"[\p{{L}}\p{{N}}][^{WORD_BREAKS}]*"
 #: What identifies a line: its document (key and text, as keys may repeat) and its number.
 DOCUMENT = ["missing", "key", "text_id"]
 PLACE = [*DOCUMENT, "line"]
@@ -48,7 +50,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_
     ``missing``, ``key`` and ``text_id``; a fully repeated row is the same document again.
     """
     lines = _documents(docs, key, text).select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.regexp_count("content", F.lit(f"[^{WORD_BREAKS}]+"))
+    words = F.regexp_count("content", F.lit(WORD))
     suffixes = _shared_names(keep(lines.select(*PLACE, F.xxhash64("content").alias("left"), F.xxhash64(F.lit(1), "content").alias("right"),
                                                words.alias("line_words"), words.alias("words")), "line-ids"))
     later = []
@@ -56,7 +58,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_
         later.append(_later_copies(suffixes.filter(F.col("words") >= run_words), span))
         following = suffixes.select(*DOCUMENT, (F.col("line") - 1).alias("line"), F.col("name").alias("right"), F.col("words").alias("more"))
         suffixes = _shared_names(suffixes.withColumnRenamed("name", "left").join(following, PLACE).withColumn("words", F.col("line_words") + F.col("more")))
-    copies = reduce(DataFrame.union, later, _later_copies(suffixes, run_lines)).groupBy(*PLACE).agg(F.max("stop").alias("stop"))
+    copies = reduce(DataFrame.union, later, _later_copies(suffixes.filter(F.col("words") >= run_lines), run_lines)).groupBy(*PLACE).agg(F.max("stop").alias("stop"))
     # Overlapping or touching copies belong to one run.
     by_line = Window.partitionBy(*DOCUMENT).orderBy("line")
     reached = F.max("stop").over(by_line.rowsBetween(Window.unboundedPreceding, -1))
