@@ -29,6 +29,7 @@ from pitlane.sources.warehouse import Warehouse
 
 LEDGER = "_ledger"
 LOADS = "loaded_datasets"
+LOAD_COUNTS = "load_counts"
 
 
 class LoadFailed(RuntimeError):
@@ -72,12 +73,12 @@ def _stored_schema(spark: SparkSession, dataset: str) -> T.StructType:
     return T.StructType(processed_schema(spark, dataset).fields + [T.StructField(STORAGE_PARTITION, T.LongType())])
 
 
-def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: DataFrame) -> None:
+def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: DataFrame, by_arrival: bool = False) -> None:
     """Merge cleaned, lineage-stamped delivery rows into a stored fact table.
 
     The first load creates the table. Later loads read only the race ranges the batch touches, keep the newest delivery's row per key, and
     overwrite those partitions only. A delivery loaded again replaces its own rows, and one that
-    arrives late never undoes a newer one.
+    arrives late never undoes a newer one, unless deliveries apply ``by_arrival``.
     """
     spec = DATASETS[dataset]
     schema = processed_schema(spark, dataset)
@@ -89,7 +90,8 @@ def merge_fact_batch(spark: SparkSession, wh: Warehouse, dataset: str, batch: Da
     batch = wh.stage(with_race_range(batch.select(*schema.fieldNames())), f"{dataset}-batch")
     old = in_partitions(target, STORAGE_PARTITION, partition_values(batch, STORAGE_PARTITION)).drop(STORAGE_PARTITION).withColumn("__src", F.lit(0))
     new = batch.drop(STORAGE_PARTITION).withColumn("__src", F.lit(1))
-    merged = latest_per_key(old.unionByName(new), spec.keys, ["file_date", "__src"]).drop("__src")
+    order = ["__src", "file_date"] if by_arrival else ["file_date", "__src"]
+    merged = latest_per_key(old.unionByName(new), spec.keys, order).drop("__src")
     wh.overwrite_partitions(with_race_range(merged), "processed", dataset, STORAGE_PARTITION)
 
 
@@ -391,55 +393,82 @@ def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("processed", "results_by_race", rows.schema)
 
 
-def ingest_dataset(spark: SparkSession, root: str, dataset: str, up_to: str | None = None,
-                   file_date: str = "2021-03-21", data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
-    """Load one dataset into a fresh processed table (all deliveries up to ``up_to`` for a fact)
-    and return the stored table."""
-    wh = new_warehouse(spark, f"ingest-{dataset}")
+def ingest_dataset(spark: SparkSession, root: str, dataset: str, up_to: str | None = None, file_date: str = "2021-03-21",
+                   data_source: str = DEFAULT_DATA_SOURCE, wh: Warehouse | None = None) -> DataFrame:
+    """Load one dataset into a processed table (all deliveries up to ``up_to`` for a fact) and return the stored table.
+
+    Without ``wh`` the table is a new one. The rows delivered and the rows held afterwards are
+    recorded in the warehouse's table of load counts. A delivery that holds differing rows for one
+    key fails the load before anything is written.
+    """
+    wh = wh or new_warehouse(spark, f"ingest-{dataset}")
     if DATASETS[dataset].fact:
-        dates = [r.file_date for r in read_raw(spark, root, dataset, up_to=up_to).select("file_date").distinct()
-                 .orderBy("file_date").collect()]
+        raw = read_raw(spark, root, dataset, up_to=up_to)
+        dates = [r.file_date for r in raw.select("file_date").distinct().orderBy("file_date").collect()]
         load_group(spark, root, wh, dates, data_source, datasets=(dataset,))
     else:
+        raw = read_raw(spark, root, dataset)
         load_dimension(spark, root, wh, dataset, file_date, data_source, run_clock())
-    return stored(spark, wh, dataset)
+    table = stored(spark, wh, dataset)
+    record_counts(wh, "processed", dataset, raw, table)
+    return table
+
 
+def record_counts(wh: Warehouse, layer: str, table: str, source: DataFrame, target: DataFrame) -> None:
+    """Note how many rows a load was given and how many its table holds after it."""
+    counts = [(table, source.count(), target.count(), run_clock())]
+    wh.append(wh.spark.createDataFrame(counts, "table_name string, source_rows bigint, table_rows bigint, loaded_at timestamp"), layer, LOAD_COUNTS)
 
-def ingest_circuits(spark: SparkSession, root: str) -> DataFrame:
+
+def ingest_circuits(spark: SparkSession, root: str, data_source: str = DEFAULT_DATA_SOURCE, file_date: str = "2021-03-21") -> DataFrame:
     """Processed circuits: snake_case names, lineage, the whole table replaced."""
-    return ingest_dataset(spark, root, "circuits")
+    return ingest_dataset(spark, root, "circuits", file_date=file_date, data_source=data_source)
 
 
-def ingest_races(spark: SparkSession, root: str) -> DataFrame:
+def ingest_races(spark: SparkSession, root: str, data_source: str = DEFAULT_DATA_SOURCE, file_date: str = "2021-03-21") -> DataFrame:
     """Processed races with a parsed UTC start time, partitioned by season."""
-    return ingest_dataset(spark, root, "races")
+    return ingest_dataset(spark, root, "races", file_date=file_date, data_source=data_source)
 
 
-def ingest_constructors(spark: SparkSession, root: str) -> DataFrame:
+def ingest_constructors(spark: SparkSession, root: str, data_source: str = DEFAULT_DATA_SOURCE, file_date: str = "2021-03-21") -> DataFrame:
     """Processed constructors with lineage."""
-    return ingest_dataset(spark, root, "constructors")
+    return ingest_dataset(spark, root, "constructors", file_date=file_date, data_source=data_source)
 
 
-def ingest_drivers(spark: SparkSession, root: str) -> DataFrame:
+def ingest_drivers(spark: SparkSession, root: str, data_source: str = DEFAULT_DATA_SOURCE, file_date: str = "2021-03-21") -> DataFrame:
     """Processed drivers with the nested name joined into one text."""
-    return ingest_dataset(spark, root, "drivers")
+    return ingest_dataset(spark, root, "drivers", file_date=file_date, data_source=data_source)
 
 
-def ingest_results(spark: SparkSession, root: str, up_to: str | None = None) -> DataFrame:
+def ingest_results(spark: SparkSession, root: str, up_to: str | None = None, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
     """Processed results after every delivery up to ``up_to``: one row per result, newest wins."""
-    return ingest_dataset(spark, root, "results", up_to)
-
+    return ingest_dataset(spark, root, "results", up_to, data_source=data_source)
 
-def ingest_pit_stops(spark: SparkSession, root: str, up_to: str | None = None) -> DataFrame:
-    """Processed pit stops keyed by race, driver and stop."""
-    return ingest_dataset(spark, root, "pit_stops", up_to)
 
+def ingest_pit_stops(spark: SparkSession, root: str, up_to: str | None = None, data_source: str = DEFAULT_DATA_SOURCE,
+                     wh: Warehouse | None = None) -> DataFrame:
+    """Processed pit stops keyed by race, driver and stop.
 
-def ingest_lap_times(spark: SparkSession, root: str, up_to: str | None = None) -> DataFrame:
+    When a delivery holds differing rows for one key, the load fails and the table in ``wh`` keeps
+    every delivery before that one.
+    """
+    wh = wh or new_warehouse(spark, "ingest-pit_stops")
+    try:
+        return ingest_dataset(spark, root, "pit_stops", up_to, data_source=data_source, wh=wh)
+    except Exception:
+        raw = read_raw(spark, root, "pit_stops", up_to=up_to)
+        if refused := conflicting_deliveries("pit_stops", raw):
+            before = [r.file_date for r in raw.filter(F.col("file_date") < min(refused)).select("file_date").distinct().collect()]
+            if before:
+                load_group(spark, root, wh, before, data_source, datasets=("pit_stops",))
+        raise
+
+
+def ingest_lap_times(spark: SparkSession, root: str, up_to: str | None = None, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
     """Processed lap times keyed by race, driver and lap."""
-    return ingest_dataset(spark, root, "lap_times", up_to)
+    return ingest_dataset(spark, root, "lap_times", up_to, data_source=data_source)
 
 
-def ingest_qualifying(spark: SparkSession, root: str, up_to: str | None = None) -> DataFrame:
+def ingest_qualifying(spark: SparkSession, root: str, up_to: str | None = None, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
     """Processed qualifying keyed by qualify id and race."""
-    return ingest_dataset(spark, root, "qualifying", up_to)
+    return ingest_dataset(spark, root, "qualifying", up_to, data_source=data_source)
