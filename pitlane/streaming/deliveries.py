@@ -23,6 +23,10 @@ from pitlane.sources.schemas import DATASETS
 from pitlane.sources.warehouse import Warehouse
 
 
+#: What the stream of results learns about a delivery: its date and the folder of its files.
+NOTICE = "file_date string, path string"
+
+
 def raw_stream(spark: SparkSession, landing: str, dataset: str, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of raw delivery rows (Parquet, with ``file_date``) dropped into ``landing``.
 
@@ -47,22 +51,47 @@ def upsert_partitions(wh: Warehouse, layer: str, table: str, batch: DataFrame, k
     wh.overwrite_partitions(merged, layer, table, partition)
 
 
-def stream_results_into(stream: DataFrame, wh: Warehouse, checkpoint: str,
+def announce(spark: SparkSession, notices: str, file_date: str, path: str) -> None:
+    """Tell the stream over ``notices`` that the delivery in folder ``path`` is complete."""
+    spark.createDataFrame([(file_date, path)], NOTICE).coalesce(1).write.mode("append").parquet(notices)
+
+
+def announced(spark: SparkSession, notices: str, per_batch: int = 4) -> DataFrame:
+    """A stream of complete deliveries in the order of their arrival, one row for each."""
+    return spark.readStream.schema(NOTICE).option("maxFilesPerTrigger", per_batch).parquet(notices) \
+        .withColumn("arrived", F.col("_metadata.file_modification_time"))
+
+
+def _ascending(notices: list) -> list[list]:
+    """Notices in order of arrival, cut wherever a delivery is not newer than the one before it."""
+    runs: list[list] = []
+    for notice in notices:
+        if runs and notice.file_date > runs[-1][-1].file_date:
+            runs[-1].append(notice)
+        else:
+            runs.append([notice])
+    return runs
+
+
+def stream_results_into(notices: DataFrame, wh: Warehouse, checkpoint: str,
                         data_source: str = DEFAULT_DATA_SOURCE, available_now: bool = True):
-    """Keep the processed results table current from a stream of raw results rows.
+    """Keep the processed results table current from a stream of announced deliveries of raw results.
 
-    Every micro-batch is cleaned and merged exactly like a batch load: per delivery the lowest
-    result id per (race, driver), then the batch wins per (result_id, race_id). Deliveries within
-    one micro-batch apply in date order.
+    A delivery is read whole once it is announced, however many files it has, and cleaned like a
+    batch load: the lowest result id per (race, driver) stays. Deliveries apply in the order in
+    which they arrive, so an older one that comes late still replaces the rows it holds. The stream
+    carries one small row per delivery; the rows themselves are read and merged by the executors.
     """
     spec = DATASETS["results"]
+    schema = T.StructType(spec.schema.fields + [T.StructField("file_date", T.StringType())])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = delivery_rows(spec, wh.stage(batch, "results-batch"))
-        stamped = lineage_last(add_lineage(rows, data_source, None, None))
-        merge_fact_batch(batch.sparkSession, wh, "results", stamped)
+        spark = batch.sparkSession
+        for run in _ascending(batch.orderBy("arrived", "file_date").collect()):
+            rows = delivery_rows(spec, spark.read.schema(schema).parquet(*[notice.path for notice in run]))
+            merge_fact_batch(spark, wh, "results", lineage_last(add_lineage(rows, data_source, None, None)), by_arrival=True)
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = notices.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
