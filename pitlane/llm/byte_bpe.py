@@ -3,8 +3,9 @@
 A text is cut into pieces by the split pattern, and each piece is merged on its own: the adjacent
 pair of tokens with the lowest rank joins first, the leftmost one among equals. A segment tree
 over the byte positions holds the minimum of (rank, position), so the next merge is read at the
-root and a merge updates three leaves. The trees of all new pieces of a batch are the rows of one
-matrix and advance together; pieces seen before come from a bounded cache of the worker process.
+root and a merge updates three leaves. The trees of many new pieces of one width are the rows of a
+matrix and advance together, while few or long pieces are merged one by one; pieces seen before come
+from a bounded cache of the worker process.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_PIECES = 1_000_000
 #: Byte positions that the trees advancing together may hold.
 TREE_CELLS = 1 << 16
+#: With fewer trees, a step over all of them costs more than merging each piece on its own.
+LEAST_TREES = 32
 #: Texts turned into one output batch.
 ROWS_PER_BATCH = 256
 NO_PAIR = np.int64(1) << 62
@@ -94,7 +97,9 @@ class BytePairEncoder:
             rows = max(1, TREE_CELLS >> bits)
             for start in range(0, len(pieces), rows):
                 group = pieces[start:start + rows]
-                self.cache.update(zip(group, self._merge([piece.encode() for piece in group]), strict=True))
+                data = [piece.encode() for piece in group]
+                merged = self._merge(data) if len(group) >= LEAST_TREES else map(self._merge_alone, data)
+                self.cache.update(zip(group, merged, strict=True))
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that two tokens make; ``NO_PAIR`` where there is none."""
@@ -102,6 +107,50 @@ class BytePairEncoder:
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NO_PAIR)
 
+    def _merge_alone(self, piece: bytes) -> bytes:
+        """The packed ids of one piece. A climb through its tree ends where the minimum stays the same."""
+        n = len(piece)
+        width = 1 << max(1, (n - 1).bit_length())
+        tokens, rank_of = self.tokens, self.rank.get
+        start = self.of_byte[np.frombuffer(piece, dtype=np.uint8)]
+        none = int(NO_PAIR)
+        leaves = np.full(2 * width, NO_PAIR, dtype=np.int64)
+        ranks = self._pair_rank(start[:-1], start[1:])
+        leaves[width:width + n - 1] = np.where(ranks == NO_PAIR, NO_PAIR, ranks * width + np.arange(n - 1))
+        level = width
+        while level > 1:
+            leaves[level // 2:level] = np.minimum(leaves[level:2 * level:2], leaves[level + 1:2 * level:2])
+            level //= 2
+        tree, token = leaves.tolist(), start.tolist()
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def put(at: int, rank: int | None) -> None:
+            node = width + at
+            tree[node] = none if rank is None else rank * width + at
+            while node > 1:
+                low, other = tree[node], tree[node ^ 1]
+                node >>= 1
+                if other < low:
+                    low = other
+                if tree[node] == low:
+                    return
+                tree[node] = low
+
+        while tree[1] < none:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            following = after[at] = after[gone]
+            token[at], token[gone] = rank, -1
+            put(gone, None)
+            if following < n:
+                before[following] = at
+                put(at, rank_of(tokens[rank] + tokens[token[following]]))
+            else:
+                put(at, None)
+            if (left := before[at]) >= 0:
+                put(left, rank_of(tokens[token[left]] + tokens[rank]))
+        return np.array([t for t in token if t >= 0], dtype="<u4").tobytes()
+
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """The packed ids of each piece, all pieces advancing by one merge at a time."""
         n, lengths = len(pieces), np.array([len(p) for p in pieces])

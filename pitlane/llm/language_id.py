@@ -30,14 +30,44 @@ INDEPENDENT_TRIGRAMS = 60
 #: Pages' worth of the wider prior that a host, domain or suffix starts with.
 BORROWED_PAGES = 5.0
 
-_UNREAD = re.compile(r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-_DECLARED = re.compile(r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?([a-z]{2,3})""")
+#: Elements whose content is not read, and comments, with what ends them; any other tag ends with its bracket.
+_OPENING = re.compile(r"(?i)<(?:(script|style|nav)\b|!--|)")
+_CLOSING = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "nav")} | {"!--": re.compile("-->"), "": re.compile(">")}
+_HTML_TAG = re.compile(r"(?i)<html\b[^>]*")
+_LANG = re.compile(r"""(?i)\blang\s*=\s*["']?([a-z]{2,3})""")
 _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
 def visible_text(page: str | None) -> str:
-    """The text of a page without markup, scripts, styles and navigation."""
-    return html.unescape(_UNREAD.sub(" ", page or ""))
+    """The text of a page without markup, scripts, styles and navigation.
+
+    A tag or comment that never ends is text. Each kind of end is looked for from where it was last
+    found, so a broken page is read as fast as any other.
+    """
+    page, out, read, at = page or "", [], 0, 0
+    ends: dict[str, tuple[int, int]] = {}
+
+    def end(kind: str, start: int) -> int:
+        """Where the next end of this kind after ``start`` is over; 0 if there is none."""
+        if kind not in ends or 0 <= ends[kind][0] < start:
+            m = _CLOSING[kind].search(page, start)
+            ends[kind] = m.span() if m else (-1, 0)
+        return ends[kind][1]
+
+    while m := _OPENING.search(page, at):
+        kind = (m[1] or m[0][1:]).lower()
+        stop = end(kind, m.end()) or end("", m.start() + 1)
+        if stop:
+            out += [page[read:m.start()], " "]
+            read = stop
+        at = stop or m.start() + 1
+    return html.unescape("".join([*out, page[read:]]))
+
+
+def declared_language(page: str) -> str:
+    """The language that the page's markup names, or an empty text."""
+    found = (_LANG.search(tag[0]) for tag in _HTML_TAG.finditer(page))
+    return next((m[1].lower() for m in found if m), "")
 
 
 def _trigrams(text: str) -> np.ndarray:
@@ -78,7 +108,7 @@ def _witnesses(pages: DataFrame, model: np.ndarray, key: str, url: str, content:
                 grams = _trigrams(visible_text(page))
                 scale = min(1.0, INDEPENDENT_TRIGRAMS / max(len(grams), 1))
                 likelihoods.append((shared.value[grams].sum(axis=0) * scale).tolist())
-                declared.append(m[1].lower() if (m := _DECLARED.search(page)) else "")
+                declared.append(declared_language(page))
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("host"), pa.array(likelihoods, pa.list_(pa.float64())), pa.array(declared)],
                                              names=["key", "host", "likelihood", "declared"])
 

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,22 +40,35 @@ PLACEHOLDERS = re.compile(r"(?i)x{3,}|\*{3,}|<.*>|\$\{.*\}|changeme|example|plac
 LEAST_SCORE = 5.0
 LEAST_LENGTH = 6
 
-TOKEN = re.compile(r"""
-    (?P<string>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')
-  | (?P<name>[A-Za-z_][\w.-]*)
-  | (?P<bind>:=|=>|[:=](?!=))
-  | (?P<plus>\+)
-  | (?P<end>[\n;,{}()\[\]])
-  | (?P<other>[^\s])
-""", re.X | re.A)
+def _tokens(quotes: str) -> re.Pattern:
+    """The tokens of a line in which only these quotes can still open a string."""
+    strings = "|".join(rf"{q}(?:[^{q}\\\n]|\\.)*{q}" for q in quotes) or "(?!)"
+    return re.compile(rf"""
+        (?P<string>{strings})
+      | (?P<name>[A-Za-z_][\w.-]*)
+      | (?P<bind>:=|=>|[:=](?!=))
+      | (?P<plus>\+)
+      | (?P<end>[\n;,{{}}()\[\]])
+      | (?P<other>[^\s])
+    """, re.X | re.A)
+
+
+QUOTES = "\"'"
+TOKENS = {quotes: _tokens(quotes) for quotes in (QUOTES, '"', "'", "")}
 #: No binding goes beyond its line, so only lines with a binding sign are read.
 BINDING_LINE = re.compile(r"^.*[:=].*$", re.M)
 #: The type and the sign that follow a name in ``name: type = value``.
-TYPED = re.compile(r""":[ \t]*&?[A-Za-z_][\w.]*(?:\[[^=\n]*\])?(?:[ \t]*\|[ \t]*[\w.\[\]]+)*(?:[ \t]+=(?!=)|=(?=[ \t]*["']))""", re.A)
-#: A value without quotes up to the end of its line, where a comment may follow.
-UNQUOTED = re.compile(r"""[ \t]*([^\s"'`({\[<][^\s"'`]*?)[,;]?(?:[ \t]+(?:\#|//|;).*)?[ \t\r]*$""", re.M)
+TYPED = re.compile(r""":[ \t]*&?[A-Za-z_][\w.]*(?:\[[^=:\n]*\])?(?:[ \t]*\|[ \t]*[\w.\[\]]+)*(?:[ \t]+=(?!=)|=(?=[ \t]*["']))""", re.A)
+#: A value without quotes reaches to the end of its line, where a comment may follow.
+BLANKS = re.compile(r"[ \t]*")
+UNQUOTED = re.compile(r"""[^\s"'`]*""")
+LINE_ENDS = re.compile(r"[ \t]+(?:\#|//|;)|[ \t\r]*$", re.M)
+#: In addresses and connection texts the next setting ends a value.
+NEXT_SETTING = re.compile(r"[&;?,](?=[A-Za-z_][\w.-]*=)", re.A)
 #: Unquoted values that are code: calls, subscripts and names of several parts without digits.
-CODE = re.compile(r"[A-Za-z_][\w.]*(?:\(.*\)|\[.*\])\W*|_*[A-Za-z]+(?:[._]+[A-Za-z]+)+\W*", re.A)
+CALLED = re.compile(r"[A-Za-z_][\w.]*([(\[])", re.A)
+DOTTED = re.compile(r"_*[A-Za-z]+(?:[._]+[A-Za-z]+)+\W*", re.A)
+NO_WORD = re.compile(r"\W*", re.A)
 
 Span = tuple[int, int, str]
 
@@ -73,10 +89,40 @@ def bindings(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, str]]]]
         yield from _line_bindings(text, line.start(), line.end())
 
 
+class _Unquoted:
+    """Reads the unquoted values of one line, each stretch without blanks once, however many signs it holds."""
+
+    def __init__(self, text: str, stop: int):
+        self.text, self.stop = text, stop
+        self.end, self.last, self.inside = -1, False, -1
+
+    def at(self, at: int) -> tuple[int, int] | None:
+        """Where the value after a sign starts and stops, if it is the last thing on its line."""
+        start = BLANKS.match(self.text, at, self.stop).end()
+        if start >= self.end:
+            self.end = UNQUOTED.match(self.text, start, self.stop).end()
+            self.last = LINE_ENDS.match(self.text, self.end, self.stop) is not None
+        if not self.last or start >= self.end or self.text[start] in "({[<":
+            return None
+        end = self.end - (self.end - 1 > start and self.text[self.end - 1] in ",;")
+        following = NEXT_SETTING.search(self.text, start, end)
+        return start, following.start() if following else end
+
+    def resume(self, at: int, end: int) -> int:
+        """Where to read on after a value: inside it, as in ``env: NAME=value``, but not inside an inner one."""
+        if at < self.inside:
+            return end
+        self.inside = end
+        return at
+
+
 def _line_bindings(text: str, at: int, stop: int) -> Iterator[tuple[str, list[tuple[str, int, int, str]]]]:
     name, parts, bound, quoted = None, [], False, False
-    while m := TOKEN.search(text, at, stop):
+    quotes, unquoted = QUOTES, _Unquoted(text, stop)
+    while m := TOKENS[quotes].search(text, at, stop):
         kind, at = m.lastgroup, m.end()
+        if kind == "other" and m[0] in quotes:  # no later quote of this kind can open a string either
+            quotes = quotes.replace(m[0], "")
         if bound and kind in ("string", "name") and (not parts or parts[-1] is None):
             value = m[0][1:-1] if kind == "string" else m[0]
             parts[-1:] = [(kind, m.start() + (kind == "string"), m.end() - (kind == "string"), value)]
@@ -89,9 +135,9 @@ def _line_bindings(text: str, at: int, stop: int) -> Iterator[tuple[str, list[tu
         if kind == "bind" and name and not bound:
             if typed := TYPED.match(text, m.start(), stop):
                 at = typed.end()
-            if value := UNQUOTED.match(text, at, stop):
-                yield name, [("unquoted", value.start(1), value.end(1), value[1])]
-                name = None
+            if value := unquoted.at(at):
+                yield name, [("unquoted", *value, text[slice(*value)])]
+                name, at = None, unquoted.resume(at, value[1])
             else:
                 bound, parts = True, []
             continue
@@ -109,34 +155,77 @@ def name_weight(name: str) -> int:
     return max((w for part, w in SENSITIVE_PARTS.items() if part in plain), default=0)
 
 
-def entropy(value: str) -> float:
-    """Bits per character by the value's own character counts."""
-    return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+def entropy(counts: Counter) -> float:
+    """Bits per character by the counts of the characters."""
+    total = sum(counts.values())
+    return -sum(n / total * math.log2(n / total) for n in counts.values())
+
+
+def reads_as_code(value: str) -> bool:
+    """Whether an unquoted value is a call, a subscript or a name of several parts."""
+    if called := CALLED.match(value):
+        words_end = len(value) - NO_WORD.match(value[::-1]).end()
+        if value.find(")" if called[1] == "(" else "]", max(called.end(), words_end)) >= 0:
+            return True
+    return DOTTED.fullmatch(value) is not None
+
 
+class Value(NamedTuple):
+    """What a name stands for: own literals and the values of other names, which are shared and never copied."""
 
-def literal_spans(text: str) -> list[Span]:
-    """Literals that reach a sensitive name, directly, through other names or as joined pieces."""
-    literals: dict[str, list[tuple[int, int, str]]] = {}
+    parts: tuple[Value | Span, ...]
+    counts: Counter
+    placeholder: bool
+
+
+def _joined(parts: list[Value]) -> Value:
+    if len(parts) == 1:
+        return parts[0]
+    counts = Counter()
+    for part in parts:
+        counts.update(part.counts)
+    return Value(tuple(parts), counts, bool(parts) and all(part.placeholder for part in parts))
+
+
+def literal_spans(text: str, plain: list[Span] | None = None) -> list[Span]:
+    """Literals that reach a sensitive name, directly, through other names or as joined pieces.
+
+    ``plain`` are the text's ``base_spans``, if known. Every value is stored and reported once, however
+    many names it passes through, so the work follows the length of the text.
+    """
+    values: dict[str, Value] = {}
     found, unquoted = set(), set()
+    reported: dict[int, tuple] = {}  # by identity; the parts stay referenced, so no identity is used twice
     for name, parts in bindings(text):
         pieces = []
         for kind, start, end, value in parts:
-            if kind == "string":
-                pieces.append((start, end, value))
-            elif known := [piece for part in value.split("+") for piece in literals.get(part, [])]:
+            known = [] if kind == "string" else [values[part] for part in value.split("+") if part in values]
+            if known:
                 pieces += known
-            elif kind == "unquoted" and not CODE.fullmatch(value) and not (value.isalpha() and name_weight(value)):
-                pieces.append((start, end, value))
-                unquoted.add((start, end))
-        literals[name] = pieces
-        joined, weight = "".join(value for _, _, value in pieces), name_weight(name)
-        if weight and len(joined) >= LEAST_LENGTH and not re.search(r"\s", joined) and not PLACEHOLDERS.fullmatch(joined) \
-                and weight + entropy(joined) >= LEAST_SCORE:
-            found.update((start, end, "literal") for start, end, value in pieces if value)
+            elif kind == "string" or kind == "unquoted" and not reads_as_code(value) and not (value.isalpha() and name_weight(value)):
+                pieces.append(Value(((start, end, "literal"),), Counter(value), PLACEHOLDERS.fullmatch(value) is not None))
+                if kind == "unquoted":
+                    unquoted.add((start, end))
+        if not pieces:
+            values.pop(name, None)
+            continue
+        values[name] = whole = _joined(pieces)
+        weight = name_weight(name)
+        if weight and sum(whole.counts.values()) >= LEAST_LENGTH and not whole.placeholder \
+                and not any(c.isspace() for c in whole.counts) and weight + entropy(whole.counts) >= LEAST_SCORE:
+            waiting = [whole]
+            while waiting:
+                value = waiting.pop()
+                if id(value.parts) not in reported:
+                    reported[id(value.parts)] = value.parts
+                    for part in value.parts:
+                        waiting.append(part) if isinstance(part, Value) else found.add(part)
+    found = {span for span in found if span[0] < span[1]}
     if any(span[:2] in unquoted for span in found):
         # The plain patterns report most unquoted values already.
-        plain = base_spans(text)
-        found = {s for s in found if s[:2] not in unquoted or not any(a <= s[0] and s[1] <= b for a, b, _ in plain)}
+        plain = base_spans(text) if plain is None else plain
+        starts, reach = [a for a, _, _ in plain], [0, *accumulate((b for _, b, _ in plain), max)]
+        found = {s for s in found if s[:2] not in unquoted or reach[bisect_right(starts, s[0])] < s[1]}
     return sorted(found)
 
 
@@ -154,7 +243,8 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             rows = []
             for value in batch.column("text"):
                 content = value.as_py() or ""
-                spans = sorted(base_spans(content) + literal_spans(content), key=lambda s: (s[0], KINDS.index(s[2])))
+                plain = base_spans(content)
+                spans = sorted(plain + literal_spans(content, plain), key=lambda s: (s[0], KINDS.index(s[2])))
                 rows.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(rows, pa.list_(span))], names=["key", "secrets"])
 
