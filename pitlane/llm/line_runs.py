@@ -5,7 +5,8 @@ prefixes of its suffixes. Every suffix is named by its first line, then by pairs
 one line more each time, up to ``RUN_LINES``; a suffix whose name nobody shares drops out. A prefix
 counts as a run once it has that many lines and words or holds ``RUN_WORDS`` words, so a passage on a single
 line is found too. Overlapping runs that have an earlier copy join up to the maximal repeated runs,
-the intervals of long common prefixes in the suffix array, and those are deleted.
+the intervals of long common prefixes in the suffix array, and those are deleted. The first copy of
+every run stays whole: a line that it shares with a later copy of another run is not deleted.
 """
 
 from __future__ import annotations
@@ -37,14 +38,14 @@ def _shared_names(suffixes: DataFrame) -> DataFrame:
     return keep(named.select(*PLACE, F.col("named").alias("name"), "line_words", "words"), "named-suffixes")
 
 
-def _later_copies(suffixes: DataFrame, span: int) -> DataFrame:
-    """Where runs of ``span`` lines start and stop that have an earlier copy."""
+def _copies(suffixes: DataFrame, span: int) -> DataFrame:
+    """Every copy of each run of ``span`` lines, with whether it is the first."""
     first = suffixes.groupBy("name").agg(F.min(F.struct(*PLACE)).alias("first"))
-    return suffixes.join(first, "name").filter(F.struct(*PLACE) != F.col("first")).select(*PLACE, (F.col("line") + span).alias("stop"))
+    return suffixes.join(first, "name").select(*PLACE, (F.col("line") + span).alias("stop"), (F.struct(*PLACE) == F.col("first")).alias("is_first"))
 
 
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
-    """Per document with repeated runs their line ranges ``runs`` (``start``, ``stop`` exclusive), first copies excluded.
+    """Per document with repeated runs their line ranges ``runs`` (``start``, ``stop`` exclusive), without any line of a first copy.
 
     Documents are ordered by key (NULL last), then lines by number. Documents are given by
     ``missing``, ``key`` and ``text_id``; a fully repeated row is the same document again.
@@ -53,17 +54,18 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", run_
     words = F.regexp_count("content", F.lit(WORD))
     suffixes = _shared_names(keep(lines.select(*PLACE, F.xxhash64("content").alias("left"), F.xxhash64(F.lit(1), "content").alias("right"),
                                                words.alias("line_words"), words.alias("words")), "line-ids"))
-    later = []
+    copies = []
     for span in range(1, run_lines):
-        later.append(_later_copies(suffixes.filter(F.col("words") >= run_words), span))
+        copies.append(_copies(suffixes.filter(F.col("words") >= run_words), span))
         following = suffixes.select(*DOCUMENT, (F.col("line") - 1).alias("line"), F.col("name").alias("right"), F.col("words").alias("more"))
         suffixes = _shared_names(suffixes.withColumnRenamed("name", "left").join(following, PLACE).withColumn("words", F.col("line_words") + F.col("more")))
-    copies = reduce(DataFrame.union, later, _later_copies(suffixes.filter(F.col("words") >= run_lines), run_lines)).groupBy(*PLACE).agg(F.max("stop").alias("stop"))
-    # Overlapping or touching copies belong to one run.
-    by_line = Window.partitionBy(*DOCUMENT).orderBy("line")
-    reached = F.max("stop").over(by_line.rowsBetween(Window.unboundedPreceding, -1))
-    runs = copies.withColumn("begins", F.coalesce(F.col("line") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("begins").over(by_line)) \
-        .groupBy(*DOCUMENT, "run").agg(F.min("line").alias("start"), F.max("stop").alias("stop"))
+    covered = reduce(DataFrame.union, copies, _copies(suffixes.filter(F.col("words") >= run_lines), run_lines)) \
+        .select(*DOCUMENT, F.explode(F.sequence("line", F.col("stop") - 1)).alias("line"), "is_first")
+    # A line of a first copy stays, also where it belongs to a later copy of another run.
+    gone = covered.groupBy(*PLACE).agg(F.max("is_first").alias("stays")).filter(~F.col("stays"))
+    # Lines in a row belong to one run.
+    run = F.col("line") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("line"))
+    runs = gone.withColumn("run", run).groupBy(*DOCUMENT, "run").agg(F.min("line").alias("start"), (F.max("line") + 1).alias("stop"))
     return runs.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
 
 
