@@ -29,6 +29,7 @@ from pitlane.sources.warehouse import Warehouse
 
 LEDGER = "_ledger"
 LOADS = "loaded_datasets"
+LOAD_RECORD = "dataset string, file_date string"
 LOAD_COUNTS = "load_counts"
 
 
@@ -205,20 +206,24 @@ def failing_loads(spark: SparkSession, root: str, file_dates: list[str], dataset
             for d in conflicting_deliveries(dataset, read_raw(spark, root, dataset, file_dates=file_dates))}
 
 
+def _recorded_loads(spark: SparkSession, wh: Warehouse) -> set[tuple[str, str]]:
+    """(dataset, delivery date) of the loads that ``wh`` has seen; a refresh of the marts counts as one."""
+    schema = spark.createDataFrame([], LOAD_RECORD).schema
+    return {tuple(r) for r in wh.read("processed", LOADS, schema).collect()} if wh.exists("processed", LOADS) else set()
+
+
 def _load_sound(spark: SparkSession, root: str, wh: Warehouse, file_dates: list[str], failing: set[tuple[str, str]],
                 data_source: str, clock: datetime, datasets=LOAD_ORDER) -> None:
     """Load the deliveries, leaving out only the datasets of a delivery whose own load would fail.
 
     Each load is recorded, so that a delivery tried again loads just the datasets it still lacks.
     """
-    schema = "dataset string, file_date string"
-    loaded = {tuple(r) for r in wh.read("processed", LOADS, spark.createDataFrame([], schema).schema).collect()} \
-        if wh.exists("processed", LOADS) else set()
+    loaded = _recorded_loads(spark, wh)
     for dataset in datasets:
         sound = [d for d in file_dates if (dataset, d) not in failing | loaded]
         if sound:
             load_group(spark, root, wh, sound, data_source, clock, datasets=(dataset,))
-            wh.append(spark.createDataFrame([(dataset, d) for d in sound], schema), "processed", LOADS)
+            wh.append(spark.createDataFrame([(dataset, d) for d in sound], LOAD_RECORD), "processed", LOADS)
         elif not wh.exists("processed", dataset):
             wh.overwrite(spark.createDataFrame([], _stored_schema(spark, dataset)), "processed", dataset)
 
@@ -244,7 +249,11 @@ def catch_up(spark: SparkSession, root: str, wh: Warehouse, group_size: int | No
         clock = run_clock()
         _load_sound(spark, root, wh, group, failing, data_source, clock, datasets)
         if refresh_marts:
-            refresh_marts_for(spark, root, wh, group, clock)
+            # A delivery tried again for another dataset must not put its old results over newer ones.
+            refreshed = _recorded_loads(spark, wh)
+            if new := [d for d in group if ("marts", d) not in refreshed]:
+                refresh_marts_for(spark, root, wh, new, clock)
+                wh.append(spark.createDataFrame([("marts", d) for d in new], LOAD_RECORD), "processed", LOADS)
         complete = [d for d in group if d not in incomplete]
         if complete:
             ledger = spark.createDataFrame([(d, clock) for d in complete], "file_date string, completed_at timestamp")
