@@ -172,8 +172,21 @@ def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data
         good = passing_rows(spark, root, file_date, name)
         rows = delivery_rows(spec, good)
         merge_fact_batch(spark, wh, name, lineage_last(add_lineage(rows, data_source or DEFAULT_DATA_SOURCE, None, clock)))
-    stored = wh.read("processed", "_quarantine").filter(F.col("file_date") == file_date)
-    return stored.groupBy("dataset", "rule").agg(F.count(F.lit(1)).alias("rows"))
+    return quarantined(wh).filter(F.col("file_date") == file_date).groupBy("dataset", "rule").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quarantined(wh) -> DataFrame:
+    """The stored quarantine table."""
+    return wh.read("processed", "_quarantine", T.StructType.fromDDL("dataset string, row_key string, rule string, row string, file_date string"))
+
+
+def screen_delivery(spark: SparkSession, root: str, file_date: str = "2021-03-21", wh=None) -> DataFrame:
+    """Quarantine the failing rows of one delivery, load the others and list what was quarantined, once per failed rule."""
+    from pitlane.plans.pipeline import new_warehouse
+
+    wh = wh or new_warehouse(spark, "screened-delivery")
+    quarantine_and_load(spark, root, wh, file_date)
+    return quarantined(wh).filter(F.col("file_date") == file_date).select("file_date", "dataset", "row_key", "rule")
 
 
 def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -219,9 +232,8 @@ def quarantine_counts(spark: SparkSession, root: str, wh) -> DataFrame:
     """Quarantined rows of each fact table per delivery and rule, from the stored table, also where there are none."""
     from pitlane.sources.archive import delivery_dates
 
-    stored = wh.read("processed", "_quarantine", T.StructType.fromDDL("dataset string, row_key string, rule string, row string, file_date string"))
     names = {"results": "results_rows", "pit_stops": "pit_stop_rows", "lap_times": "lap_rows", "qualifying": "qualifying_rows"}
-    counts = stored.groupBy("file_date", "rule").agg(*[F.count_if(F.col("dataset") == d).alias(c) for d, c in names.items()])
+    counts = quarantined(wh).groupBy("file_date", "rule").agg(*[F.count_if(F.col("dataset") == d).alias(c) for d, c in names.items()])
     every = delivery_dates(spark, root).withColumn("rule", F.explode(F.array(*map(F.lit, RULES))))
     return every.join(counts, ["file_date", "rule"], "left").na.fill(0)
 

@@ -142,35 +142,34 @@ def race_order_updates(stream: DataFrame) -> DataFrame:
         _race_order_update, RACE_ORDER_SCHEMA, RACE_ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
-PIT_SCHEMA = "race_id long, stops long, drivers long, mean_ms double"
-PIT_STATE = "driver_ids array<long>, stops array<string>, ms array<long>"
+PIT_SCHEMA = "race_id long, driver_id long, stops long, timed_stops long, total_ms long"
+PIT_STATE = "stops array<string>, ms array<long>"
 
 
 def _pit_update(key, batches, state):
-    if state.exists:
-        d, s, m = state.get
-        held = pd.DataFrame({"driver_id": list(d), "stop": list(s), "milliseconds": list(m), "file_date": ""})
-    else:
-        held = pd.DataFrame({"driver_id": [], "stop": [], "milliseconds": [], "file_date": []})
-    new = pd.concat([b[["driver_id", "stop", "milliseconds", "file_date"]] for b in batches], ignore_index=True)
-    allrows = pd.concat([held, new.sort_values("file_date", kind="stable")], ignore_index=True)
-    current = allrows.drop_duplicates(["driver_id", "stop"], keep="last")
-    msv = current["milliseconds"].astype("Int64")
-    state.update(([int(x) for x in current["driver_id"]], [None if pd.isna(x) else str(x) for x in current["stop"]],
-                  [None if pd.isna(x) else int(x) for x in msv]))
-    mean = msv.mean(skipna=True)
-    yield pd.DataFrame({"race_id": [key[0]], "stops": [len(current)], "drivers": [current["driver_id"].nunique()],
-                        "mean_ms": [None if pd.isna(mean) else float(mean)]})
+    held = dict(zip(*state.get)) if state.exists else {}
+    new = pd.concat([b[["stop", "milliseconds", "file_date"]] for b in batches], ignore_index=True).sort_values("file_date", kind="stable")
+    held |= {None if pd.isna(s) else str(s): None if pd.isna(m) else int(m) for s, m in zip(new["stop"], new["milliseconds"])}
+    state.update((list(held), list(held.values())))
+    timed = [m for m in held.values() if m is not None]
+    yield pd.DataFrame({"race_id": [key[0]], "driver_id": [key[1]], "stops": [len(held)], "timed_stops": [len(timed)], "total_ms": [sum(timed)]})
 
 
 def pit_activity_updates(stream: DataFrame) -> DataFrame:
-    """Per race: distinct stops, drivers and mean stop time, kept in state per race."""
+    """Per driver in a race the distinct stops, those with a time and their total; state holds one driver's stops in one race."""
     stops = stream.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop",
                           "milliseconds", "file_date")
-    return stops.groupBy("race_id").applyInPandasWithState(
+    return stops.groupBy("race_id", "driver_id").applyInPandasWithState(
         _pit_update, PIT_SCHEMA, PIT_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
+def race_pit_activity(by_driver: DataFrame) -> DataFrame:
+    """Stops, drivers and mean stop time of every race from the stored rows of ``pit_activity_updates``."""
+    timed = F.sum("timed_stops")
+    return by_driver.groupBy("race_id").agg(F.sum("stops").alias("stops"), F.count(F.lit(1)).alias("drivers"),
+                                            F.when(timed > 0, F.sum("total_ms") / timed).alias("mean_ms"))
+
+
 def keep_latest_into(updates: DataFrame, wh: Warehouse, table: str, keys, checkpoint: str,
                      available_now: bool = True):
     """Sink for update-mode output keyed by race: each micro-batch's rows replace the stored rows

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.plans import marts, pipeline, publishing, retraction
-from pitlane.plans.folder_loads import load_folders
+from pitlane.plans import marts, pipeline, publishing, quality, retraction
+from pitlane.plans.folder_loads import load_folders, load_table
 from pitlane.plans.processed import processed, processed_fact
 from pitlane.plans.tables import write_delivery_folder
 from pitlane.session import new_work_dir
@@ -46,6 +46,36 @@ def test_folder_loads_equal_archive_loads(spark, data_dir):
         assert written[dates[-1]] == (stored.filter(F.col("file_date") == dates[-1]).count())
 
 
+@pytest.mark.parametrize("dataset", ["pit_stops", "lap_times", "qualifying"])
+def test_tables_load_from_source_files(spark, data_dir, dataset):
+    root, folders = f"{data_dir}/sf0.001", new_work_dir(spark, "files")
+    rows = pipeline.read_raw(spark, root, dataset)
+    dates = sorted(r.file_date for r in rows.select("file_date").distinct().collect())[:3]
+    for d in dates:
+        write_dataset(rows.filter(F.col("file_date") == d), delivery_path(folders, d, dataset), dataset)
+    assert same(load_table(spark, folders, dataset, dates, "files"), processed_fact(spark, root, dataset, dates[-1], "files"))
+    # The second delivery is damaged for the test: two rows for one key that differ in one column.
+    row = rows.filter(F.col("file_date") == dates[1]).limit(1)
+    changed = "number" if dataset == "qualifying" else "milliseconds"
+    write_dataset(row.union(row.withColumn(changed, F.lit(-1))), delivery_path(folders, dates[1], dataset), dataset)
+    wh = pipeline.new_warehouse(spark, "damaged")
+    with pytest.raises(pipeline.LoadFailed, match=dates[1]):
+        load_table(spark, folders, dataset, dates, "files", wh)
+    if dataset == "pit_stops":
+        assert same(pipeline.stored(spark, wh, dataset), processed_fact(spark, root, dataset, dates[0], "files"))
+    else:
+        assert not wh.exists("processed", dataset)
+
+
+def test_screened_delivery(spark, data_dir):
+    root, wh, date = f"{data_dir}/sf0.001", pipeline.new_warehouse(spark, "screened"), "2021-03-21"
+    rows = quality.screen_delivery(spark, root, date, wh)
+    assert rows.count() > 0 and same(rows, quality.validate_delivery(spark, root, date))
+    known = pipeline.read_raw(spark, root, "drivers").select(F.col("driverId").alias("driver_id"))
+    held = pipeline.stored(spark, wh, "results")
+    assert held.count() > 0 and held.join(known, "driver_id", "left_anti").isEmpty()
+
+
 def test_names_stay_on_the_old_build_when_a_build_fails(spark, data_dir):
     rows = {(r.database_name, r.table_name): (r.rows_before, r.rows_after) for r in publishing.publish_layers(spark, f"{data_dir}/sf0.001").collect()}
     rebuilt = {r.table_name: r.rows for r in pipeline.rebuild_from_scratch(spark, f"{data_dir}/sf0.001").collect()}
