@@ -3,6 +3,9 @@
 from collections import defaultdict
 
 from pitlane.plans import analysis
+from pitlane.session import new_work_dir
+from pitlane.sources.warehouse import Warehouse
+from pitlane.streaming import deliveries
 
 
 def test_progression_writes_out_races_only_where_they_are_ranked(spark, monkeypatch):
@@ -21,3 +24,25 @@ def test_progression_writes_out_races_only_where_they_are_ranked(spark, monkeypa
     # The rows per driver and race come after the last shuffle.
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.find("Generate explode(slice(") < plan.find("Exchange")
+
+
+def test_streamed_laps_and_stops_keep_the_newest_delivery(spark):
+    folder = new_work_dir(spark, "streamed-laps")
+    laps = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
+    stops = "raceId long, driverId long, stop string, lap int, time string, duration string, milliseconds int, file_date string"
+    arrivals = [  # the second delivery is older than the first, the third resends a lap without a time
+        ([(1, 7, 1, 3, "", 100, "2021-02-02"), (1, 7, 2, 2, "", 90, "2021-02-02"), (1, 8, 1, 1, "", None, "2021-02-02")], [(1, 7, "1", 5, "", "", 20, "2021-02-02")]),
+        ([(1, 7, 2, 9, "", 999, "2021-01-01"), (1, 7, 3, 4, "", 80, "2021-01-01")], [(1, 7, "1", 5, "", "", 70, "2021-01-01"), (1, 7, "2", 9, "", "", 30, "2021-01-01")]),
+        ([(1, 7, 1, None, "", None, "2021-03-03")], [(1, 8, "1", 5, "", "", None, "2021-03-03")]),
+    ]
+    wh = Warehouse(spark, new_work_dir(spark, "streamed-order"))
+    for arrived in arrivals:
+        for rows, schema, dataset, updates in zip(arrived, (laps, stops), ("lap_times", "pit_stops"), (deliveries.race_order_updates, deliveries.pit_activity_updates)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{dataset}")
+            changed = updates(deliveries.raw_stream(spark, f"{folder}/{dataset}", dataset))
+            assert "Python" not in changed._jdf.queryExecution().analyzed().toString() and "InPandas" not in changed._jdf.queryExecution().analyzed().toString()
+            deliveries.keep_latest_into(changed, wh, dataset, ["race_id", "driver_id"], f"{folder}/{dataset}-state").awaitTermination()
+    order = wh.read("presentation", "lap_times").select("race_id", "driver_id", "laps", "latest_lap", "position", "elapsed_ms").collect()
+    assert sorted(map(tuple, order)) == [(1, 7, 3, 3, 4, 170), (1, 8, 1, 1, 1, 0)]
+    held = wh.read("presentation", "pit_stops").select("race_id", "driver_id", "stops", "timed_stops", "total_ms").collect()
+    assert sorted(map(tuple, held)) == [(1, 7, 2, 2, 50), (1, 8, 1, 0, 0)]
