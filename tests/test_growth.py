@@ -2,8 +2,14 @@
 
 from collections import defaultdict
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from pitlane.operators.changes import latest_per_key
 from pitlane.plans import analysis
+from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
+from pitlane.sources.schemas import DATASETS
 from pitlane.sources.warehouse import Warehouse
 from pitlane.streaming import deliveries
 
@@ -28,7 +34,7 @@ def test_progression_writes_out_races_only_where_they_are_ranked(spark, monkeypa
 
 def test_streamed_laps_and_stops_keep_the_newest_delivery(spark):
     folder = new_work_dir(spark, "streamed-laps")
-    laps = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
+    lap_schema = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
     stops = "raceId long, driverId long, stop string, lap int, time string, duration string, milliseconds int, file_date string"
     arrivals = [  # the second delivery is older than the first, the third resends a lap without a time
         ([(1, 7, 1, 3, "", 100, "2021-02-02"), (1, 7, 2, 2, "", 90, "2021-02-02"), (1, 8, 1, 1, "", None, "2021-02-02")], [(1, 7, "1", 5, "", "", 20, "2021-02-02")]),
@@ -37,7 +43,7 @@ def test_streamed_laps_and_stops_keep_the_newest_delivery(spark):
     ]
     wh = Warehouse(spark, new_work_dir(spark, "streamed-order"))
     for arrived in arrivals:
-        for rows, schema, dataset, updates in zip(arrived, (laps, stops), ("lap_times", "pit_stops"), (deliveries.race_order_updates, deliveries.pit_activity_updates)):
+        for rows, schema, dataset, updates in zip(arrived, (lap_schema, stops), ("lap_times", "pit_stops"), (deliveries.race_order_updates, deliveries.pit_activity_updates)):
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{dataset}")
             changed = updates(deliveries.raw_stream(spark, f"{folder}/{dataset}", dataset))
             assert "Python" not in changed._jdf.queryExecution().analyzed().toString() and "InPandas" not in changed._jdf.queryExecution().analyzed().toString()
@@ -46,3 +52,17 @@ def test_streamed_laps_and_stops_keep_the_newest_delivery(spark):
     assert sorted(map(tuple, order)) == [(1, 7, 3, 3, 4, 170), (1, 8, 1, 1, 1, 0)]
     held = wh.read("presentation", "pit_stops").select("race_id", "driver_id", "stops", "timed_stops", "total_ms").collect()
     assert sorted(map(tuple, held)) == [(1, 7, 2, 2, 50), (1, 8, 1, 0, 0)]
+
+
+def lap_rows(spark, rows):
+    return spark.createDataFrame(rows, "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string")
+
+
+def shuffles(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_laps_are_shuffled_once_for_loading_and_for_steps_per_driver(spark):
+    raw = lap_rows(spark, [(1, d, lap, d, "", 100 * d, "2021-01-01") for d in (1, 2) for lap in (1, 2, 3)])
+    held = latest_per_key(delivery_rows(DATASETS["lap_times"], raw), DATASETS["lap_times"].keys, ["file_date"])
+    assert shuffles(held.withColumn("n", F.count("lap").over(Window.partitionBy("race_id", "driver_id")))) == 1
