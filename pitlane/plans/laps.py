@@ -89,7 +89,11 @@ def gap_to_leader(spark: SparkSession, root: str, chunk_laps: int = 256) -> Data
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = laps.withColumns({"ms_run": F.sum(F.coalesce("milliseconds", F.lit(0))).over(running),
                                "good_run": F.sum("good").over(running)})
-    elapsed = within.join(offsets, ["race_id", "driver_id", "chunk"]).select(
+    # Joined per driver in a race, as the laps already lie; with the chunk in the key they would be shuffled again.
+    offsets = offsets.groupBy("race_id", "driver_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("chunk", F.struct("ms_before", "good_before")))).alias("before"))
+    elapsed = within.join(offsets, ["race_id", "driver_id"]).withColumn("before", F.col("before")[F.col("chunk")]).select(
+        "race_id", "driver_id", "lap", "ms_run", "good_run", "before.*").select(
         "race_id", "driver_id", "lap",
         F.when(F.col("good_before") + F.col("good_run") == F.col("lap"),
                (F.col("ms_before") + F.col("ms_run")).cast("bigint")).alias("elapsed_ms"))

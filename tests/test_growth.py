@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import latest_per_key
-from pitlane.plans import analysis
+from pitlane.plans import analysis, laps
 from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
 from pitlane.sources.schemas import DATASETS
@@ -62,7 +62,12 @@ def shuffles(frame):
     return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
-def test_laps_are_shuffled_once_for_loading_and_for_steps_per_driver(spark):
+def test_laps_are_shuffled_once_for_loading_and_for_steps_per_driver(spark, monkeypatch):
     raw = lap_rows(spark, [(1, d, lap, d, "", 100 * d, "2021-01-01") for d in (1, 2) for lap in (1, 2, 3)])
     held = latest_per_key(delivery_rows(DATASETS["lap_times"], raw), DATASETS["lap_times"].keys, ["file_date"])
     assert shuffles(held.withColumn("n", F.count("lap").over(Window.partitionBy("race_id", "driver_id")))) == 1
+    monkeypatch.setattr(laps, "_laps", lambda *_: held)
+    gaps = laps.gap_to_leader(spark, "", chunk_laps=2)
+    # Once for the laps, once for the totals behind them (the same shuffle, used again) and once to find the leader.
+    assert shuffles(gaps) == 3
+    assert sorted((r.driver_id, r.lap, r.elapsed_ms, r.gap_ms) for r in gaps.collect()) == [(d, lap, 100 * d * lap, 100 * (d - 1) * lap) for d in (1, 2) for lap in (1, 2, 3)]
