@@ -9,6 +9,7 @@ from pitlane.operators.changes import latest_per_key
 from pitlane.plans import analysis, laps
 from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
+from pitlane.sources.files import read_dataset, write_dataset
 from pitlane.sources.schemas import DATASETS
 from pitlane.sources.warehouse import Warehouse
 from pitlane.streaming import deliveries
@@ -71,3 +72,12 @@ def test_laps_are_shuffled_once_for_loading_and_for_steps_per_driver(spark, monk
     # Once for the laps, once for the totals behind them (the same shuffle, used again) and once to find the leader.
     assert shuffles(gaps) == 3
     assert sorted((r.driver_id, r.lap, r.elapsed_ms, r.gap_ms) for r in gaps.collect()) == [(d, lap, 100 * d * lap, 100 * (d - 1) * lap) for d in (1, 2) for lap in (1, 2, 3)]
+
+
+def test_source_files_are_compressed(spark):
+    path = new_work_dir(spark, "compressed")
+    raw = lap_rows(spark, [(1, 1, lap, 1, "1:02", 100, "2021-01-01") for lap in range(50)])
+    write_dataset(raw, path, "lap_times")
+    files = {r.name for r in read_dataset(spark, path, "lap_times").select("_metadata.file_name").distinct().toDF("name").collect()}
+    assert len(files) == 2 and all(name.endswith(".csv.gz") for name in files)
+    assert sorted(read_dataset(spark, path, "lap_times").collect()) == sorted(raw.drop("file_date").collect())
