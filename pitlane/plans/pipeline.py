@@ -189,12 +189,30 @@ def completed_deliveries(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return wh.read("processed", LEDGER, schema)
 
 
+def _with_repeated_laps(laps: DataFrame) -> DataFrame:
+    """The rows of every run of 64 laps in which a delivery holds one lap of a driver more than once.
+
+    A run holds a lap twice exactly when it has more rows than distinct laps, which one bit per lap counts. These
+    counts combine before the shuffle, so that only the few rows in question are grouped whole.
+    """
+    run = ["file_date", "race_id", "driver_id", "run"]
+    laps = laps.withColumn("run", F.floor(F.col("lap") / 64))
+    seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, pmod(lap, 64))")))
+    repeated = laps.groupBy(*run).agg(F.count(F.lit(1)).alias("rows"), seen.alias("laps")).filter("rows > laps").select(*run)
+    # Written first, so that its size is known and the laps need no shuffle to be joined with it.
+    path = new_work_dir(laps.sparkSession, "repeated-laps")
+    repeated.write.parquet(path)
+    return laps.join(laps.sparkSession.read.schema(repeated.schema).parquet(path), run, "left_semi").drop("run")
+
+
 def conflicting_deliveries(dataset: str, raw: DataFrame) -> set[str]:
     """Dates of the deliveries that hold differing rows for one merge key, which makes their load fail."""
     if dataset not in ("pit_stops", "lap_times", "qualifying"):
         return set()
     spec = DATASETS[dataset]
     shaped = shape(spec, raw)
+    if dataset == "lap_times":
+        shaped = _with_repeated_laps(shaped)
     rest = F.struct(*[c for c in shaped.columns if c not in ("file_date", *spec.keys)])
     bad = shaped.groupBy("file_date", *spec.keys).agg(F.min(rest).alias("lo"), F.max(rest).alias("hi")).filter(~F.col("lo").eqNullSafe(F.col("hi")))
     return {r.file_date for r in bad.select("file_date").distinct().collect()}

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import latest_per_key
-from pitlane.plans import analysis, laps
+from pitlane.plans import analysis, laps, pipeline, processed
 from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
 from pitlane.sources.files import read_dataset, write_dataset
@@ -74,6 +74,15 @@ def test_laps_are_shuffled_once_for_loading_and_for_steps_per_driver(spark, monk
     assert sorted((r.driver_id, r.lap, r.elapsed_ms, r.gap_ms) for r in gaps.collect()) == [(d, lap, 100 * d * lap, 100 * (d - 1) * lap) for d in (1, 2) for lap in (1, 2, 3)]
 
 
+def test_only_runs_with_a_repeated_lap_are_searched_for_conflicts(spark):
+    rows = [(1, 1, lap, 1, "", 100, date) for lap in (-3, 1, 63, 64, 65, 130) for date in ("2021-01-01", "2021-02-02", "2021-03-03")]
+    # Made up for the test: one delivery repeats a lap, another holds it with another time.
+    raw = lap_rows(spark, [*rows, (1, 1, 64, 1, "", 100, "2021-02-02"), (1, 1, 130, 1, "", 999, "2021-03-03")])
+    assert pipeline.conflicting_deliveries("lap_times", raw) == {"2021-03-03"}
+    searched = pipeline._with_repeated_laps(processed.shape(DATASETS["lap_times"], raw))
+    assert sorted((r.file_date, r.lap) for r in searched.collect()) == [("2021-02-02", 64), ("2021-02-02", 64), ("2021-02-02", 65), ("2021-03-03", 130), ("2021-03-03", 130)]
+
+
 def test_source_files_are_compressed(spark):
     path = new_work_dir(spark, "compressed")
     raw = lap_rows(spark, [(1, 1, lap, 1, "1:02", 100, "2021-01-01") for lap in range(50)])
