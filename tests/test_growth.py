@@ -80,7 +80,7 @@ def test_only_runs_with_a_repeated_lap_are_searched_for_conflicts(spark):
     raw = lap_rows(spark, [*rows, (1, 1, 64, 1, "", 100, "2021-02-02"), (1, 1, 130, 1, "", 999, "2021-03-03")])
     assert pipeline.conflicting_deliveries("lap_times", raw) == {"2021-03-03"}
     searched = pipeline._with_repeated_laps(processed.shape(DATASETS["lap_times"], raw))
-    assert sorted((r.file_date, r.lap) for r in searched.collect()) == [("2021-02-02", 64), ("2021-02-02", 64), ("2021-02-02", 65), ("2021-03-03", 130), ("2021-03-03", 130)]
+    assert sorted((r.file_date, r.lap) for r in searched.collect()) == [("2021-02-02", 64), ("2021-02-02", 64), ("2021-03-03", 130), ("2021-03-03", 130)]
 
 
 def test_source_files_are_compressed(spark):
@@ -90,3 +90,17 @@ def test_source_files_are_compressed(spark):
     files = {r.name for r in read_dataset(spark, path, "lap_times").select("_metadata.file_name").distinct().toDF("name").collect()}
     assert len(files) == 2 and all(name.endswith(".csv.gz") for name in files)
     assert sorted(read_dataset(spark, path, "lap_times").collect()) == sorted(raw.drop("file_date").collect())
+
+
+def test_only_rows_that_another_may_replace_are_shuffled_for_a_load(spark):
+    # Made up for the test: lap 2 is resent, lap 3 comes three times, so that its whole run counts as repeated.
+    rows = [(1, 1, 1, 1, "", 100, "a"), (1, 1, 2, 1, "", 100, "a"), (1, 1, 2, 1, "", 90, "b"), (2, 1, 3, 1, "", 1, "a"), (2, 1, 3, 1, "", 2, "b"), (2, 1, 3, 1, "", 3, "c"), (2, 1, 4, 1, "", 4, "a"), (2, 1, 70, 1, "", 5, "a")]
+    once, again = processed.split_repeated(DATASETS["lap_times"], lap_rows(spark, rows))
+    assert sorted((r.raceId, r.lap) for r in once.collect()) == [(1, 1), (2, 70)]
+    assert sorted((r.raceId, r.lap) for r in again.collect()) == [(1, 2), (1, 2), (2, 3), (2, 3), (2, 3), (2, 4)]
+    assert shuffles(once) == 0
+    wh = Warehouse(spark, new_work_dir(spark, "merged-laps"))
+    for date in ("b", "c", "a"):  # the oldest delivery comes last and replaces nothing
+        pipeline.merge_raw(spark, wh, "lap_times", lap_rows(spark, [r for r in rows if r[-1] == date]))
+    held = pipeline.stored(spark, wh, "lap_times").select("race_id", "lap", "milliseconds", "file_date").collect()
+    assert sorted(map(tuple, held)) == [(1, 1, 100, "a"), (1, 2, 90, "b"), (2, 3, 3, "c"), (2, 4, 4, "a"), (2, 70, 5, "a")]
