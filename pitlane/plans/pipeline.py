@@ -413,6 +413,19 @@ def race_results_archive_append(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("presentation", "race_results_archive", batches.schema)
 
 
+def replace_races(wh: Warehouse, table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of their races in a stored table; all other races keep theirs.
+
+    Races are stored in ranges, since a folder for each one would hold a few kilobytes.
+    """
+    rows, stored_before = with_race_range(rows), wh.exists("processed", table)
+    if stored_before:
+        rows = wh.stage(rows, f"{table}-batch")
+        old = in_partitions(wh.read("processed", table, rows.schema), STORAGE_PARTITION, partition_values(rows, STORAGE_PARTITION))
+        rows = old.join(rows.select("race_id").distinct(), "race_id", "left_anti").unionByName(rows)
+    wh.overwrite_partitions(rows, "processed", table, STORAGE_PARTITION, staged=stored_before)
+
+
 def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Results loaded by replacing whole race partitions: each race holds the rows of the newest
     delivery that carried it (all of them, repeats kept)."""
@@ -422,8 +435,8 @@ def overwrite_partitions(spark: SparkSession, root: str) -> DataFrame:
         F.col("resultId").alias("result_id"), F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
         F.col("constructorId").alias("constructor_id"), "position", "points", "file_date")
     wh = new_warehouse(spark, "partition-replace")
-    wh.overwrite_partitions(rows, "processed", "results_by_race", "race_id", staged=False)
-    return wh.read("processed", "results_by_race", rows.schema)
+    replace_races(wh, "results_by_race", rows)
+    return wh.read("processed", "results_by_race").select(*rows.columns)
 
 
 def ingest_dataset(spark: SparkSession, root: str, dataset: str, up_to: str | None = None, file_date: str = "2021-03-21",

@@ -104,3 +104,12 @@ def test_only_rows_that_another_may_replace_are_shuffled_for_a_load(spark):
         pipeline.merge_raw(spark, wh, "lap_times", lap_rows(spark, [r for r in rows if r[-1] == date]))
     held = pipeline.stored(spark, wh, "lap_times").select("race_id", "lap", "milliseconds", "file_date").collect()
     assert sorted(map(tuple, held)) == [(1, 1, 100, "a"), (1, 2, 90, "b"), (2, 3, 3, "c"), (2, 4, 4, "a"), (2, 70, 5, "a")]
+
+
+def test_replaced_races_share_folders_and_leave_other_races_alone(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "replaced-races"))
+    pipeline.replace_races(wh, "by_race", spark.createDataFrame([(race, 1) for race in range(40)], "race_id long, result_id long"))
+    pipeline.replace_races(wh, "by_race", spark.createDataFrame([(3, 2), (3, 2)], "race_id long, result_id long"))
+    table = wh.read("processed", "by_race")
+    assert sorted((r.race_id, r.result_id) for r in table.collect()) == sorted([(race, 1) for race in range(40) if race != 3] + [(3, 2)] * 2)
+    assert len({name.rsplit("/", 2)[1] for name in table.inputFiles()}) == 1
