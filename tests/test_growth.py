@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import latest_per_key
-from pitlane.plans import analysis, laps, pipeline, processed
+from pitlane.plans import analysis, laps, pipeline, processed, tables
 from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
 from pitlane.sources.files import read_dataset, write_dataset
@@ -113,3 +113,10 @@ def test_replaced_races_share_folders_and_leave_other_races_alone(spark):
     table = wh.read("processed", "by_race")
     assert sorted((r.race_id, r.result_id) for r in table.collect()) == sorted([(race, 1) for race in range(40) if race != 3] + [(3, 2)] * 2)
     assert len({name.rsplit("/", 2)[1] for name in table.inputFiles()}) == 1
+
+
+def test_all_delivery_files_are_compressed(spark, data_dir):
+    path = new_work_dir(spark, "compressed-deliveries")
+    tables.write_all_deliveries(spark, f"{data_dir}/sf0.001", path)
+    for dataset in ("results", "pit_stops", "lap_times", "qualifying"):
+        assert all(name.endswith(".gz") for name in spark.read.text(f"{path}/{DATASETS[dataset].file_name}").inputFiles())
