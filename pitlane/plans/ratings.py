@@ -103,7 +103,8 @@ def top_ten_finish_model(spark: SparkSession, root: str, last_training_season: i
         OneHotEncoder(inputCols=["team_idx"], outputCols=["team_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["grid_f", "pit_start", "quali_f", "no_quali", "season", "driver_rate", "driver_exp",
                                    "team_rate", "team_exp", "team_vec"], outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0),
+        # Every step of the fit adds up one sum per team; a deep tree adds them on the executors and leaves few for the driver.
+        LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0, aggregationDepth=8),
     ])
     model = pipeline.fit(train)
     return model.transform(score).select("result_id", "race_id",

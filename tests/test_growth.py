@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import latest_per_key
-from pitlane.plans import analysis, laps, pipeline, processed, tables
+from pitlane.plans import analysis, laps, pipeline, processed, ratings, tables
 from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
 from pitlane.sources.files import read_dataset, write_dataset
@@ -120,3 +121,10 @@ def test_all_delivery_files_are_compressed(spark, data_dir):
     tables.write_all_deliveries(spark, f"{data_dir}/sf0.001", path)
     for dataset in ("results", "pit_stops", "lap_times", "qualifying"):
         assert all(name.endswith(".gz") for name in spark.read.text(f"{path}/{DATASETS[dataset].file_name}").inputFiles())
+
+
+def test_sums_of_the_finish_model_are_added_up_on_the_executors(spark, data_dir, monkeypatch):
+    depths, fit = [], LogisticRegression._fit
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, rows: depths.append(self.getAggregationDepth()) or fit(self, rows))
+    ratings.top_ten_finish_model(spark, f"{data_dir}/sf0.001")
+    assert depths and depths[0] > 2
