@@ -153,6 +153,11 @@ def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
 SENT_KEYS = 20_000_000
 
 
+def sent(keys: DataFrame) -> DataFrame:
+    """``keys``, sent to every executor in a join unless they are too many."""
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 def split_by_keys(rows: DataFrame, listed: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose key is not in ``listed``, and all others: those that may be, and those with a missing key.
 
@@ -163,8 +168,6 @@ def split_by_keys(rows: DataFrame, listed: DataFrame, keys) -> tuple[DataFrame,
     path = new_work_dir(spark, "listed-keys")
     listed.select(F.xxhash64(*keys).alias("__key"), F.lit(True).alias("__listed")).distinct().write.parquet(path)
     hashes = spark.read.schema("__key long, __listed boolean").parquet(path)
-    if hashes.count() <= SENT_KEYS:
-        hashes = F.broadcast(hashes)
-    marked = rows.withColumn("__key", F.xxhash64(*keys)).join(hashes, "__key", "left")
+    marked = rows.withColumn("__key", F.xxhash64(*keys)).join(sent(hashes), "__key", "left")
     found = F.col("__listed").isNotNull() | ~_all_not_null(keys)
     return marked.filter(~found).select(*rows.columns), marked.filter(found).select(*rows.columns)

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitlane.functions.columns import key_text
-from pitlane.plans.processed import LINEAGE, delivery_writes, processed
+from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage, key_text
+from pitlane.operators.changes import sent
+from pitlane.plans.processed import LINEAGE, delivery_rows, delivery_writes, lineage_last, processed, shape, split_repeated
 from pitlane.sources.archive import read_raw
-from pitlane.sources.schemas import FACTS
+from pitlane.sources.schemas import DATASETS, FACTS
 
 
 def audit_batch_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,57 +101,54 @@ REFERENCES = {"raceId": ("races", "unknown_race"), "driverId": ("drivers", "unkn
               "constructorId": ("constructors", "unknown_constructor")}
 
 
-def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols) -> object:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def checked_rows(spark: SparkSession, root: str, file_date: str | None, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """The fact rows of delivery ``file_date`` with ``rules``, the rules that each of them fails; with None every delivery is checked on its own.
 
-
-def validation_failures(spark: SparkSession, root: str, file_date: str | None, dataset: str) -> DataFrame:
-    """One row per (fact row of delivery ``file_date``, failed rule) for one dataset; with None every delivery is checked on its own.
-
-    Columns: the raw row's columns plus ``rule``; a row may fail several rules. All rules are
-    evaluated in one pass over the delivery: reference checks are left joins to the dimension
-    ids, repeats number each copy of an identical row, and conflicts compare the smallest and
-    largest row of each merge key; the failed rules of a row are then exploded into rows.
+    Only rows that share their merge key can repeat or contradict each other. The first part are those that share it with no
+    other row; they are checked where they lie. The second part is grouped: repeats number each copy of an identical row,
+    and conflicts compare the smallest and largest row of each merge key. References are looked up in the dimension ids.
     """
-    rows = read_raw(spark, root, dataset, file_date=file_date)
-    cols = rows.columns
-    keys = MERGE_KEY_COLUMNS[dataset]
-    rest = [c for c in cols if c not in keys]
-    flagged = rows
+    once, again = split_repeated(DATASETS[dataset], read_raw(spark, root, dataset, file_date=file_date), ("file_date",))
+    cols, keys = once.columns, MERGE_KEY_COLUMNS[dataset]
     checks = [(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NULL_KEY_COLUMNS[dataset]]), "null_key")]
+    references = []
     for col, (dim, rule) in REFERENCES.items():
-        if col not in cols:
-            continue
-        known = read_raw(spark, root, dim).select(F.col(col).alias(f"__known_{col}")).distinct()
-        flagged = flagged.join(known, flagged[col] == known[f"__known_{col}"], "left")
-        checks.append((F.col(col).isNotNull() & F.col(f"__known_{col}").isNull(), rule))
-    copy_no = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1)))
-    by_key = Window.partitionBy("file_date", *keys)
-    row = F.struct(*rest)
-    flagged = flagged.withColumns({"__copy": copy_no, "__lo": F.min(row).over(by_key), "__hi": F.max(row).over(by_key)})
-    checks.append((F.col("__copy") > 1, "repeated_row"))
-    checks.append((~F.col("__lo").eqNullSafe(F.col("__hi")), "conflicting_key"))
-    rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
-    return flagged.select(*cols, F.explode(rules).alias("rule"))
+        if col in cols:
+            references.append((col, sent(read_raw(spark, root, dim).select(F.col(col).alias(f"__known_{col}")).distinct())))
+            checks.append((F.col(col).isNotNull() & F.col(f"__known_{col}").isNull(), rule))
+
+    def with_rules(rows: DataFrame, more: list) -> DataFrame:
+        for col, known in references:
+            rows = rows.join(known, rows[col] == known[f"__known_{col}"], "left")
+        failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks + more]))
+        return rows.select(*cols, failed.alias("rules"))
+
+    by_key, row = Window.partitionBy("file_date", *keys), F.struct(*[c for c in cols if c not in keys])
+    again = again.withColumns({"__copy": F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1))),
+                               "__lo": F.min(row).over(by_key), "__hi": F.max(row).over(by_key)})
+    return with_rules(once, []), with_rules(again, [(F.col("__copy") > 1, "repeated_row"), (~F.col("__lo").eqNullSafe(F.col("__hi")), "conflicting_key")])
+
+
+def failures(checked: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """One row per (checked row, failed rule): the raw row's columns plus ``rule``."""
+    both = checked[0].unionByName(checked[1])
+    return both.select("*", F.explode("rules").alias("rule")).drop("rules")
 
 
 def validate_delivery(spark: SparkSession, root: str, file_date: str = "2021-03-21") -> DataFrame:
     """Quarantine report for one delivery: (file_date, dataset, merge-key text, failed rule)."""
     out = None
     for name in FACTS:
-        f = validation_failures(spark, root, file_date, name).select(
+        f = failures(checked_rows(spark, root, file_date, name)).select(
             F.lit(file_date).alias("file_date"), F.lit(name).alias("dataset"),
             key_text(MERGE_KEY_COLUMNS[name]).alias("row_key"), "rule")
         out = f if out is None else out.unionByName(f)
     return out
 
 
-def passing_rows(spark: SparkSession, root: str, file_date: str, dataset: str) -> DataFrame:
-    """The delivery's rows of ``dataset`` that fail no rule (identical repeats collapse to one copy)."""
-    rows = read_raw(spark, root, dataset, file_date=file_date)
-    bad = validation_failures(spark, root, file_date, dataset).filter(F.col("rule") != "repeated_row") \
-        .drop("rule").distinct()
-    return rows.distinct().subtract(bad)
+def passing(checked: DataFrame) -> DataFrame:
+    """The checked rows that fail no rule; of identical rows the first one passes."""
+    return checked.filter(F.size("rules") == 0).drop("rules")
 
 
 def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data_source: str | None = None,
@@ -161,17 +159,15 @@ def quarantine_and_load(spark: SparkSession, root: str, wh, file_date: str, data
     The quarantine table is partitioned by delivery date; a row keeps its full raw content as JSON
     text next to the dataset, the merge-key text and the failed rule.
     """
-    from pitlane.functions.columns import DEFAULT_DATA_SOURCE, add_lineage
     from pitlane.plans.pipeline import merge_fact_batch
-    from pitlane.plans.processed import delivery_rows, lineage_last
-    from pitlane.sources.schemas import DATASETS
 
-    quarantine(spark, root, wh, file_date)
-    for name in FACTS:
+    checked = {name: checked_rows(spark, root, file_date, name) for name in FACTS}
+    store_failures(wh, checked)
+    for name, (once, again) in checked.items():
         spec = DATASETS[name]
-        good = passing_rows(spark, root, file_date, name)
-        rows = delivery_rows(spec, good)
-        merge_fact_batch(spark, wh, name, lineage_last(add_lineage(rows, data_source or DEFAULT_DATA_SOURCE, None, clock)))
+        single, cleaned = [lineage_last(add_lineage(rows, data_source or DEFAULT_DATA_SOURCE, None, clock))
+                           for rows in (shape(spec, passing(once)), delivery_rows(spec, passing(again)))]
+        merge_fact_batch(spark, wh, name, cleaned, single=single)
     return quarantined(wh).filter(F.col("file_date") == file_date).groupBy("dataset", "rule").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -220,9 +216,14 @@ RULES = ("null_key", "unknown_race", "unknown_driver", "unknown_constructor", "r
 
 def quarantine(spark: SparkSession, root: str, wh, file_date: str | None = None) -> None:
     """Store the failing rows of one delivery, or of every one, in the quarantine table, in place of those stored before."""
+    store_failures(wh, {name: checked_rows(spark, root, file_date, name) for name in FACTS})
+
+
+def store_failures(wh, checked: dict[str, tuple[DataFrame, DataFrame]]) -> None:
+    """Store the failing rows of checked datasets in the quarantine table, in place of those stored before."""
     parts = []
-    for name in FACTS:
-        failed = validation_failures(spark, root, file_date, name)
+    for name, rows in checked.items():
+        failed = failures(rows)
         row = F.to_json(F.struct(*[c for c in failed.columns if c not in ("rule", "file_date")]))
         parts.append(failed.select(F.lit(name).alias("dataset"), key_text(MERGE_KEY_COLUMNS[name]).alias("row_key"), "rule", row.alias("row"), "file_date"))
     wh.overwrite_partitions(reduce(DataFrame.unionByName, parts), "processed", "_quarantine", "file_date", staged=False)

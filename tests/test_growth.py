@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.changes import latest_per_key
-from pitlane.plans import analysis, laps, pipeline, processed, ratings, tables
+from pitlane.plans import analysis, laps, pipeline, processed, quality, ratings, tables
 from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
 from pitlane.sources.files import read_dataset, write_dataset
@@ -128,3 +128,18 @@ def test_sums_of_the_finish_model_are_added_up_on_the_executors(spark, data_dir,
     monkeypatch.setattr(LogisticRegression, "_fit", lambda self, rows: depths.append(self.getAggregationDepth()) or fit(self, rows))
     ratings.top_ten_finish_model(spark, f"{data_dir}/sf0.001")
     assert depths and depths[0] > 2
+
+
+def test_only_rows_that_share_a_key_are_grouped_for_validation(spark):
+    root = new_work_dir(spark, "checked-laps")
+    rows = [(1, 7, lap, 1, "", 90, "2021-01-01") for lap in range(1, 200)] + [(1, 7, 5, 1, "", 90, "2021-01-01"), (1, 7, 6, 2, "", 91, "2021-01-01"), (9, 7, 1, 1, "", 90, "2021-01-01")]
+    lap_rows(spark, rows).write.parquet(f"{root}/raw_lap_times.parquet")
+    spark.createDataFrame([(1,)], "raceId long").write.parquet(f"{root}/raw_races.parquet")
+    spark.createDataFrame([(7,)], "driverId long").write.parquet(f"{root}/raw_drivers.parquet")
+    once, again = quality.checked_rows(spark, root, "2021-01-01", "lap_times")
+    assert (once.count(), again.count()) == (198, 4)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "SortMergeJoin" not in plan
+    found = sorted((r.raceId, r.lap, r.rule) for r in quality.failures((once, again)).collect())
+    assert found == [(1, 5, "repeated_row"), (1, 6, "conflicting_key"), (1, 6, "conflicting_key"), (9, 1, "unknown_race")]
+    assert quality.passing(once).count() == 197 and [r.lap for r in quality.passing(again).collect()] == [5]
