@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pitlane.operators import graph
 from pitlane.operators.changes import latest_per_key
 from pitlane.plans import analysis, laps, pipeline, processed, quality, ratings, tables
 from pitlane.plans.processed import delivery_rows
@@ -143,3 +144,28 @@ def test_only_rows_that_share_a_key_are_grouped_for_validation(spark):
     found = sorted((r.raceId, r.lap, r.rule) for r in quality.failures((once, again)).collect())
     assert found == [(1, 5, "repeated_row"), (1, 6, "conflicting_key"), (1, 6, "conflicting_key"), (9, 1, "unknown_race")]
     assert quality.passing(once).count() == 197 and [r.lap for r in quality.passing(again).collect()] == [5]
+
+
+def test_races_stay_in_place_while_drivers_are_ranked(spark, monkeypatch):
+    races = {race: [(race * step) % 11 for step in range(1, 8)] for race in range(1, 9)}
+    rows = spark.createDataFrame([(race, driver, at) for race, order in races.items() for at, driver in enumerate(order)], "race long, driver long, position int")
+    placed, keep = [], graph._checkpoint_in_place
+    monkeypatch.setattr(graph, "_checkpoint_in_place", lambda df: placed.append(keep(df)) or placed[-1])
+    scores = {r.driver: r.score for r in graph.finishing_order_rank(rows, "race", "driver", "position").collect()}
+    ranked = placed[0].withColumn("total", F.sum("pos").over(Window.partitionBy("race").orderBy("pos")))
+    assert "Exchange" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+    ahead = defaultdict(lambda: defaultdict(int))
+    for order in races.values():
+        for at, driver in enumerate(order):
+            for better in order[:at]:
+                ahead[driver][better] += 1
+    want = dict.fromkeys(scores, 1 / len(scores))
+    for _ in range(300):
+        free = sum(want[d] for d in want if not ahead[d])
+        new = dict.fromkeys(want, 0.15 / len(want) + 0.85 * free / len(want))
+        for driver, betters in ahead.items():
+            for better, times in betters.items():
+                new[better] += 0.85 * want[driver] * times / sum(betters.values())
+        want = new
+    assert all(abs(scores[d] - want[d]) < 1e-9 for d in want) and len(scores) == 10
