@@ -22,6 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._found: set[tuple[str, str]] = set()
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -36,8 +37,12 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def exists(self, layer: str, table: str) -> bool:
+        """Whether the table is stored. Looking lists all its folders, so a table once found, which no job removes, is not looked for again."""
+        if (layer, table) in self._found:
+            return True
         try:
             self.spark.read.parquet(self.path(layer, table)).schema
+            self._found.add((layer, table))
             return True
         except AnalysisException:
             return False

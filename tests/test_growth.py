@@ -169,3 +169,12 @@ def test_races_stay_in_place_while_drivers_are_ranked(spark, monkeypatch):
                 new[better] += 0.85 * want[driver] * times / sum(betters.values())
         want = new
     assert all(abs(scores[d] - want[d]) < 1e-9 for d in want) and len(scores) == 10
+
+
+def test_folders_of_a_stored_table_are_listed_once_to_find_it(spark, monkeypatch):
+    wh = Warehouse(spark, new_work_dir(spark, "found-once"))
+    assert not wh.exists("processed", "laps")
+    wh.overwrite(spark.range(3), "processed", "laps")
+    assert wh.exists("processed", "laps")
+    monkeypatch.setattr(wh, "spark", None)
+    assert wh.exists("processed", "laps")
