@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import graph
 from pitlane.operators.changes import latest_per_key
-from pitlane.plans import analysis, laps, pipeline, processed, quality, ratings, tables
+from pitlane.plans import analysis, delivery_effects, laps, pipeline, processed, quality, ratings, tables
 from pitlane.plans.processed import delivery_rows
 from pitlane.session import new_work_dir
 from pitlane.sources.files import read_dataset, write_dataset
@@ -178,3 +178,12 @@ def test_folders_of_a_stored_table_are_listed_once_to_find_it(spark, monkeypatch
     assert wh.exists("processed", "laps")
     monkeypatch.setattr(wh, "spark", None)
     assert wh.exists("processed", "laps")
+
+
+def test_only_rows_that_a_load_wrote_are_compared(spark):
+    before = spark.createDataFrame([(1, 90, "a"), (2, 80, "a"), (3, 70, "a"), (None, 1, "a")], "lap int, ms int, file_date string")
+    after = spark.createDataFrame([(1, 90, "a"), (2, 81, "b"), (3, 70, "b"), (4, 60, "b"), (None, 1, "a")], "lap int, ms int, file_date string")
+    written = after.filter("file_date = 'b'")
+    assert delivery_effects.count_changes(before, after, written, ["lap"]) == delivery_effects.count_changes(before, after) == (2, 1)
+    # A row that the load did not write is left out, even where the two sides were made to differ.
+    assert delivery_effects.count_changes(before.withColumn("ms", F.expr("if(lap = 1, 0, ms)")), after, written, ["lap"]) == (2, 1)
