@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlane.llm.membership import maybe_among
+from pitlane.llm.membership import split_by_membership
 from pitlane.llm.naming import sorted_names
 from pitlane.llm.tables import WORD_BREAKS, keep, read_corpus, settle
 
@@ -82,7 +82,7 @@ def remove_line_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", r
     One row per input row. NULL counts as an empty text, which is one empty line.
     """
     runs = settle("line-runs", lambda: repeated_runs(docs, key, text, run_lines, run_words))
-    rows, concerned = _documents(docs, key, text), maybe_among(runs, DOCUMENT)
+    concerned, others = split_by_membership(_documents(docs, key, text), runs, DOCUMENT)
     lines = F.split("text", "\n")
 
     def stays(_: Column, i: Column) -> Column:
@@ -91,8 +91,8 @@ def remove_line_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", r
     own, none = F.when(~F.col("missing"), F.col("key")).alias(key), F.array().cast(runs.schema["runs"].dataType)
     left = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n"))
     # Only texts that may lose lines go through the join.
-    cut = rows.filter(concerned(*DOCUMENT)).join(runs, DOCUMENT, "left").select(own, left.alias(text), F.size(lines).alias("n_lines"), F.coalesce("runs", none).alias("runs"))
-    return rows.filter(~concerned(*DOCUMENT)).select(own, F.col("text").alias(text), F.size(lines).alias("n_lines"), none.alias("runs")).unionByName(cut)
+    cut = concerned.join(runs, DOCUMENT, "left").select(own, left.alias(text), F.size(lines).alias("n_lines"), F.coalesce("runs", none).alias("runs"))
+    return others.select(own, F.col("text").alias(text), F.size(lines).alias("n_lines"), none.alias("runs")).unionByName(cut)
 
 
 def documents_without_line_runs(spark: SparkSession, folder: str) -> DataFrame:

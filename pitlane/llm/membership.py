@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the test (8 MB), whatever the number of rows.
+from pitlane.llm.tables import keep
+
+#: Bits of the test, whatever the number of rows. They are sent to every executor as a table of at most a million words.
 BITS = 1 << 26
 
 
@@ -17,22 +15,18 @@ def _bit(columns: list[Column]) -> Column:
     return F.pmod(F.xxhash64(F.lit(11), *columns), F.lit(BITS))
 
 
-def maybe_among(rows: DataFrame, columns: list[str]) -> Callable[..., Column]:
-    """A condition on columns like ``columns``: false only for values that no row of ``rows`` holds.
+def _mask(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bit, F.lit(64)).cast("int"))
+
+
+def split_by_membership(docs: DataFrame, rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``docs`` whose values of ``columns`` may be among those of ``rows``, and all others.
 
-    It is a Bloom filter with one hash function. With far fewer rows than bits it is nearly always right; with very
-    many it is true for more and more values, so whatever it lets through has to be joined as without it.
+    It is a Bloom filter with one hash function. With far fewer rows than bits the first part is nearly always right; with very
+    many it holds more and more of ``docs``, so it has to be joined with ``rows`` as without the test.
     """
     bit = _bit([F.col(c) for c in columns])
-    words = rows.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bit, F.lit(64)).cast("int")).alias("mask")) \
-        .groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()
-    bits = np.zeros(BITS // 64, dtype=np.int64)
-    bits[words.column("word").to_numpy()] = words.column("mask").to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(bits)
-
-    @F.pandas_udf("boolean")
-    def holds(place: pd.Series) -> pd.Series:
-        at = place.to_numpy()
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
-
-    return lambda *values: holds(_bit([F.col(v) if isinstance(v, str) else v for v in values]))
+    words = keep(rows.select(F.shiftright(bit, 6).alias("__word"), _mask(bit).alias("__mask")).groupBy("__word").agg(F.bit_or("__mask").alias("__mask")), "membership")
+    marked = docs.withColumn("__word", F.shiftright(bit, 6)).join(F.broadcast(words), "__word", "left")
+    found = F.coalesce(F.col("__mask").bitwiseAND(_mask(bit)) != 0, F.lit(False))
+    return marked.filter(found).select(*docs.columns), marked.filter(~found).select(*docs.columns)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlane.llm.components import components
-from pitlane.llm.membership import maybe_among
+from pitlane.llm.membership import split_by_membership
 from pitlane.llm.shingles import mix, shingle_sets
 from pitlane.llm.tables import keep, read_corpus, settle
 
@@ -125,7 +125,7 @@ def _full_sets(source: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.binary()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "shingles"])
 
-    return keep(source.filter(maybe_among(wanted, ["key"])("key")).mapInArrow(run, "set_id binary, shingles binary").dropDuplicates(["set_id"]), "full-sets")
+    return keep(split_by_membership(source, wanted, ["key"])[0].mapInArrow(run, "set_id binary, shingles binary").dropDuplicates(["set_id"]), "full-sets")
 
 
 def _could_link(pairs: DataFrame, block: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source")
 
 def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``; NULL languages and sources are groups of their own."""
-    limits = thresholds(measured, lang, source).withColumnsRenamed({"lang": "__lang", "source": "__source"})
+    # Stored first, so that Spark knows how few rows they are and joins them without moving the documents.
+    limits = keep(thresholds(measured, lang, source), "limits").withColumnsRenamed({"lang": "__lang", "source": "__source"})
     joined = measured.join(limits, F.col(lang).eqNullSafe(F.col("__lang")) & F.col(source).eqNullSafe(F.col("__source")))
     out_of_line = F.lit(False)
     for name, rate in rates().items():
