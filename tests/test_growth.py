@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators import graph
@@ -187,3 +187,23 @@ def test_only_rows_that_a_load_wrote_are_compared(spark):
     assert delivery_effects.count_changes(before, after, written, ["lap"]) == delivery_effects.count_changes(before, after) == (2, 1)
     # A row that the load did not write is left out, even where the two sides were made to differ.
     assert delivery_effects.count_changes(before.withColumn("ms", F.expr("if(lap = 1, 0, ms)")), after, written, ["lap"]) == (2, 1)
+
+
+def test_stored_partitions_are_written_without_sorting_their_rows(spark, monkeypatch):
+    folder, rows = new_work_dir(spark, "unsorted"), spark.range(200).selectExpr("id", "id % 7 as part")
+    spark.sql(f"CREATE TABLE unsorted_parts (id long, part long) USING parquet PARTITIONED BY (part) LOCATION '{folder}/plan'")
+    plans, write = [], DataFrameWriter.parquet
+
+    def planned(writer, path):
+        plans.append(spark.sql("EXPLAIN INSERT INTO unsorted_parts SELECT id, id % 7 FROM range(200)").first()[0])
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", planned)
+    wh = Warehouse(spark, folder)
+    wh.overwrite(rows, "processed", "numbers", "part")
+    wh.overwrite_partitions(rows.filter("part = 3").withColumn("id", -F.col("id")), "processed", "numbers", "part", staged=False)
+    assert len(plans) == 2 and not any("Sort [" in plan for plan in plans)
+    # Other writes of the session are planned as before.
+    assert "Sort [" in spark.sql("EXPLAIN INSERT INTO unsorted_parts SELECT id, id % 7 FROM range(200)").first()[0]
+    assert sorted(r.id for r in wh.read("processed", "numbers").collect()) == sorted(-i if i % 7 == 3 else i for i in range(200))
+    spark.sql("DROP TABLE unsorted_parts")
